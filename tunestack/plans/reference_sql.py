@@ -538,7 +538,6 @@ def _q() -> dict[str, str]:
     q["song_key_distribution"] = s(
         "SELECT sk.key_alpha AS song_key, t.mode, count(*)::BIGINT AS tracks, count(*) FILTER (WHERE t.explicit)::BIGINT "
         "AS explicit_tracks FROM dim_track t LEFT JOIN song_keys sk ON t.key = sk.key GROUP BY ALL", ["dim_track"])
-    q["insert_new_tracks"] = None  # cut-off variants of the dimension; compared in tests by law
     q["lookup_batches"] = s(
         f"WITH refs AS ({_REFS}), miss AS ({_MISSING}) SELECT kind, ((n - 1) // CASE kind WHEN 'track' THEN 50 "
         "WHEN 'features' THEN 100 WHEN 'artist' THEN 50 ELSE 20 END + 1)::INTEGER AS batch_no, "
@@ -553,7 +552,6 @@ def _q() -> dict[str, str]:
         "WHEN 'artist' THEN (SELECT count(*) FROM dim_track t WHERE t.artist_id = m.id) "
         "ELSE (SELECT count(*) FROM dim_track t WHERE t.album_id = m.id) END::BIGINT AS \"references\" FROM miss m",
         ["chart_rows", "play_elements", "dim_track", "features_flat", "dim_artist", "dim_album"])
-    q["append_new_plays"] = None
     q["late_snapshots"] = s(
         "WITH l AS (SELECT listener_id, time_range, fetched_at AS snapshot_at, min(landed_at) AS landed_at FROM pages_ok "
         "GROUP BY ALL), s AS (SELECT * FROM l WHERE EXISTS (SELECT 1 FROM chart_rows c WHERE "
@@ -561,9 +559,57 @@ def _q() -> dict[str, str]:
         "SELECT a.listener_id, a.time_range, a.snapshot_at, a.landed_at, max(b.snapshot_at) AS overtaken_by FROM s a "
         "JOIN s b ON a.listener_id = b.listener_id AND a.time_range = b.time_range AND b.snapshot_at > a.snapshot_at "
         "AND b.landed_at < a.landed_at GROUP BY ALL", ["pages_ok", "chart_rows"])
-    q["changed_slots"] = None
-    q["new_versions"] = None
-    q["approx_heavy_hitter_tracks"] = None
+    prior = (
+        "WITH st AS (SELECT * FROM latest), pa AS (SELECT * FROM accepted a WHERE NOT EXISTS (SELECT 1 FROM st "
+        "WHERE st.listener_id = a.listener_id AND st.time_range = a.time_range AND st.snapshot_at = a.snapshot_at)), "
+        "pk AS (SELECT * FROM (SELECT *, lag(track_id) OVER (PARTITION BY listener_id, time_range, rank ORDER BY snapshot_at) "
+        "AS prev FROM pa) WHERE prev IS NULL OR prev <> track_id), "
+        "pv AS (SELECT listener_id, track_id, rank, time_range, nxt IS NULL AS is_current, snapshot_at AS valid_from, "
+        f"coalesce(nxt, {_OPEN}) AS valid_to FROM (SELECT *, lead(snapshot_at) OVER (PARTITION BY listener_id, time_range, rank "
+        "ORDER BY snapshot_at) AS nxt FROM pk)), "
+        "prior AS (SELECT * FROM pv QUALIFY valid_from = min(valid_from) OVER (PARTITION BY listener_id, time_range, rank, track_id)) "
+    )
+    q["changed_slots"] = s(
+        prior + "SELECT p.listener_id, p.time_range, p.rank, p.track_id AS old_track_id, p.valid_from AS old_valid_from, "
+        "st.track_id AS new_track_id, st.snapshot_at AS expire_at FROM prior p JOIN st ON p.listener_id = st.listener_id "
+        "AND p.time_range = st.time_range AND p.rank = st.rank WHERE p.is_current AND p.track_id <> st.track_id",
+        ["latest", "accepted"])
+    q["new_versions"] = s(
+        prior + "SELECT st.listener_id, st.time_range, st.rank, st.track_id, st.snapshot_at, EXISTS (SELECT 1 FROM prior p "
+        "WHERE p.listener_id = st.listener_id AND p.time_range = st.time_range AND p.rank = st.rank "
+        "AND p.track_id = st.track_id) AS blocked FROM st WHERE NOT EXISTS (SELECT 1 FROM prior p WHERE p.is_current "
+        "AND p.listener_id = st.listener_id AND p.time_range = st.time_range AND p.rank = st.rank AND p.track_id = st.track_id)",
+        ["latest", "accepted"])
+    q["refresh_charts"] = q["chart_history_backfill"]
+    q["refresh_plays"] = s("SELECT * FROM plays", ["plays"])
+    q["nightly_refresh"] = q["top_50_report"]
+    q["load_dimensions"] = s(
+        "SELECT 'dim_track' AS \"table\", (SELECT count(*) FROM dim_track)::BIGINT AS rows UNION ALL "
+        "SELECT 'dim_artist', (SELECT count(*) FROM dim_artist)::BIGINT UNION ALL "
+        "SELECT 'dim_album', (SELECT count(*) FROM dim_album)::BIGINT", ["dim_track", "dim_artist", "dim_album"])
+    first = "QUALIFY row_number() OVER (PARTITION BY track_id ORDER BY fetched_at, response_id, position) = 1"
+    dim = (
+        "SELECT t.track_id, t.artist_ids[1] AS artist_id, t.artist_ids, t.name, t.duration_ms, t.explicit, t.popularity, "
+        "t.album_id, " + ", ".join(f"f.{n}" for n, _ in _FEATURES) + " FROM (SELECT * FROM tracks_flat WHERE track_id IS NOT "
+        "NULL AND fetched_at {op} TIMESTAMP '2025-01-01 00:00:00' " + first + ") t LEFT JOIN (SELECT * FROM features_flat WHERE "
+        "track_id IS NOT NULL AND fetched_at {op} TIMESTAMP '2025-01-01 00:00:00' " + first + ") f USING (track_id)"
+    )
+    q["insert_new_tracks"] = s(
+        f"WITH target AS ({dim.format(op='<')}), batch AS ({dim.format(op='>=')}) "
+        "SELECT * FROM batch WHERE track_id NOT IN (SELECT track_id FROM target)", ["tracks_flat", "features_flat"])
+    q["append_new_plays"] = s(
+        "WITH cut AS (SELECT TIMESTAMP '2025-01-01 00:00:00' AS c), "
+        "old_ids AS (SELECT DISTINCT response_id FROM play_polls, cut WHERE landed_at < c), "
+        "old_el AS (SELECT e.* FROM play_elements e WHERE e.response_id IN (SELECT response_id FROM old_ids)), "
+        "new_el AS (SELECT e.* FROM play_elements e WHERE e.response_id NOT IN (SELECT response_id FROM old_ids) "
+        "AND e.response_id IN (SELECT response_id FROM play_polls, cut WHERE landed_at >= c)), "
+        "existing AS (SELECT DISTINCT listener_id, track_id, played_at FROM old_el WHERE track_id IS NOT NULL "
+        "AND played_at IS NOT NULL) "
+        "SELECT DISTINCT listener_id, track_id, played_at FROM new_el n WHERE track_id IS NOT NULL AND played_at IS NOT NULL "
+        "AND NOT EXISTS (SELECT 1 FROM existing x WHERE x.listener_id = n.listener_id AND x.track_id = n.track_id "
+        "AND x.played_at = n.played_at) "
+        "UNION ALL SELECT listener_id, track_id, played_at FROM new_el WHERE track_id IS NULL OR played_at IS NULL",
+        ["play_elements"])
     return {k: v for k, v in q.items() if v is not None}
 
 
