@@ -19,21 +19,23 @@ PAGE_KEY = ["listener_id", "time_range", "fetched_at", "page_offset"]
 
 
 def _explode(df: DataFrame, keep: list[str]) -> DataFrame:
-    return df.select(*keep, F.posexplode("entries").alias("_pos", "e")).withColumn(
-        "position", (F.col("_pos") + 1).cast("int")
-    )
+    # The outer generator keeps Spark from inferring a size filter that would
+    # repeat the JSON parse; responses without entries give one empty row,
+    # dropped here.
+    rows = df.select(*keep, F.posexplode_outer("entries").alias("_pos", "e"))
+    return rows.where(F.col("_pos").isNotNull()).withColumn("position", (F.col("_pos") + 1).cast("int"))
 
 
 def flatten_top_tracks(pages: DataFrame) -> DataFrame:
     """Chart pages to (listener_id, time_range, snapshot_at, rank, track_id).
 
     Rank is absolute: ``page_offset`` plus the 1-based position in the page.
-    When two distinct responses claim the same page of one snapshot, the one
-    with the smaller response_id wins.
+    When two distinct well-formed responses claim the same page of one
+    snapshot, the one with the smaller response_id wins; malformed responses
+    (NULL ``entries``) lose to any well-formed one.
     """
-    page = pages.groupBy(*PAGE_KEY).agg(
-        F.min_by(F.col("entries"), F.col("response_id")).alias("entries")
-    )
+    pick = F.struct(F.col("entries").isNull(), F.col("response_id"))
+    page = pages.groupBy(*PAGE_KEY).agg(F.min_by(F.col("entries"), pick).alias("entries"))
     return _explode(page, PAGE_KEY).select(
         "listener_id",
         "time_range",

@@ -20,11 +20,21 @@ PLAY_KEY = ["listener_id", "track_id", "played_at"]
 
 
 def dedupe_plays(elements: DataFrame) -> DataFrame:
-    """Play elements to the play log: matched plays once, unmatchable ones per element."""
-    known = F.col("track_id").isNotNull() & F.col("played_at").isNotNull()
-    matched = elements.where(known).select(*PLAY_KEY).distinct()
-    unmatched = elements.where(~known).select(*PLAY_KEY)
-    return matched.unionByName(unmatched)
+    """Play elements to the play log: matched plays once, unmatchable ones per element.
+
+    ``elements`` may hold re-delivered copies of a response: they add nothing
+    to the matched plays, and the unmatched ones are kept once per
+    (response_id, position).  So the raw payloads need no deduplication pass.
+    """
+    unknown = F.col("track_id").isNull() | F.col("played_at").isNull()
+    keyed = elements.select(
+        *PLAY_KEY,
+        F.when(unknown, F.col("response_id")).alias("_response"),
+        F.when(unknown, F.col("position")).alias("_position"),
+    )
+    # One aggregation serves both kinds: matched plays group by the play key
+    # alone, unmatched ones also by the element they came from.
+    return keyed.distinct().select(*PLAY_KEY)
 
 
 def new_plays(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -181,7 +191,10 @@ def _day_links(ordered: DataFrame, gap_minutes: int) -> DataFrame:
 
 def session_rows(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Plays with non-null played_at and the start of the session each belongs to."""
-    ordered = _day_order(plays, gap_minutes)
+    # The ordered plays feed both the per-day links and the rows themselves;
+    # a reliable checkpoint computes them once (the two branches prune
+    # different columns, so Spark could not share the work by itself).
+    ordered = _day_order(plays, gap_minutes).checkpoint()
     links = _day_links(ordered, gap_minutes)
     joined = ordered.join(links, ["listener_id", "day"])
     start = F.when(F.col("_sub") == 1, F.col("head_start")).otherwise(F.col("_sub_start"))

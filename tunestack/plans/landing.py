@@ -31,12 +31,15 @@ class Landing:
     def well_formed(self, table: str, distinct: bool = True) -> DataFrame:
         return landed.well_formed(self.spark, self.root, table, distinct)
 
+    def parsed(self, table: str, distinct: bool = True) -> DataFrame:
+        return landed.parsed(self.spark, self.root, table, distinct)
+
     # ------------------------------------------------------------ charts
     @cached_property
     def chart_rows(self) -> DataFrame:
         """flatten_top_tracks over distinct well-formed chart pages."""
         # Page deduplication also removes re-delivered copies, so no extra pass.
-        return flatten.flatten_top_tracks(self.well_formed("chart_pages", distinct=False))
+        return flatten.flatten_top_tracks(self.parsed("chart_pages", distinct=False))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -56,29 +59,31 @@ class Landing:
 
     @cached_property
     def play_elements(self) -> DataFrame:
-        return flatten.play_elements(self.polls, self.zone)
+        """Elements of distinct well-formed polls."""
+        return flatten.play_elements(self.parsed("play_polls"), self.zone)
 
     @cached_property
     def plays(self) -> DataFrame:
         """The deduplicated play log (listener_id, track_id, played_at)."""
-        return plays.dedupe_plays(self.play_elements)
+        copies = flatten.play_elements(self.parsed("play_polls", distinct=False), self.zone)
+        return plays.dedupe_plays(copies)
 
     # ------------------------------------------------------------ catalogue
     @cached_property
     def tracks(self) -> DataFrame:
-        return flatten.flatten_tracks(self.well_formed("track_lookups"))
+        return flatten.flatten_tracks(self.parsed("track_lookups"))
 
     @cached_property
     def features(self) -> DataFrame:
-        return flatten.flatten_audio_features(self.well_formed("feature_lookups"))
+        return flatten.flatten_audio_features(self.parsed("feature_lookups"))
 
     @cached_property
     def artists(self) -> DataFrame:
-        return flatten.flatten_artists(self.well_formed("artist_lookups"))
+        return flatten.flatten_artists(self.parsed("artist_lookups"))
 
     @cached_property
     def albums(self) -> DataFrame:
-        return flatten.flatten_albums(self.well_formed("album_lookups"))
+        return flatten.flatten_albums(self.parsed("album_lookups"))
 
     @cached_property
     def dim_track(self) -> DataFrame:

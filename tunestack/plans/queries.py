@@ -49,7 +49,7 @@ def flatten_top_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flatten_plays(spark: SparkSession, root: str) -> DataFrame:
-    return flatten.flatten_plays(Landing(spark, root).polls)
+    return flatten.flatten_plays(Landing(spark, root).parsed("play_polls"))
 
 
 def flatten_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,7 @@ def flatten_albums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_release_dates(spark: SparkSession, root: str) -> DataFrame:
-    return flatten.release_date_texts(Landing(spark, root).well_formed("album_lookups"))
+    return flatten.release_date_texts(Landing(spark, root).parsed("album_lookups"))
 
 
 # ---------------------------------------------------------------- dimensions

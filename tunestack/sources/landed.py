@@ -28,12 +28,20 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, table: str, spread: bool = True) -> DataFrame:
     """Read one landed table with its explicit schema.
 
-    A missing table raises, so a run never silently loads nothing.
+    A missing table raises, so a run never silently loads nothing.  With
+    ``spread``, a scan that yields fewer splits than the session's parallelism
+    (a few large row groups) is spread round-robin before the JSON is parsed;
+    a scan of many files is left as it is, with no extra shuffle.
     """
-    return spark.read.schema(schemas.LANDED[table]).parquet(table_path(root, table))
+    df = spark.read.schema(schemas.LANDED[table]).parquet(table_path(root, table))
+    if spread:
+        target = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
+    return df
 
 
 def with_entries(df: DataFrame, table: str) -> DataFrame:
@@ -73,20 +81,31 @@ def with_entries(df: DataFrame, table: str) -> DataFrame:
 
 
 def distinct_responses(df: DataFrame) -> DataFrame:
-    """One row per response: re-delivered copies are identical, so any copy will do."""
-    return df.dropDuplicates(["response_id"])
+    """One row per response.
 
+    Re-delivered copies repeat the whole row, so a distinct over all columns
+    equals one row per response_id, and runs as a hash aggregation.
+    """
+    return df.distinct()
 
-def well_formed(spark: SparkSession, root: str, table: str, distinct: bool = True) -> DataFrame:
-    """Well-formed responses of a landed table with their parsed ``entries``.
 
-    With ``distinct`` the re-delivered copies are removed first, so the JSON is
-    parsed once per response.
+def parsed(spark: SparkSession, root: str, table: str, distinct: bool = True) -> DataFrame:
+    """Responses with ``entries`` parsed, NULL for malformed ones; not filtered.
+
+    Exploding ``entries`` with an outer generator and dropping the empty rows
+    afterwards skips malformed responses while the JSON is parsed once per
+    row (a filter on the parse, or the filter Spark infers for an inner
+    generator, would repeat it).
     """
     df = read_landed(spark, root, table)
     if distinct:
         df = distinct_responses(df)
-    return with_entries(df, table).where(~F.col("malformed")).drop("malformed", "reason", "payload")
+    return with_entries(df, table).drop("malformed", "reason", "payload")
+
+
+def well_formed(spark: SparkSession, root: str, table: str, distinct: bool = True) -> DataFrame:
+    """Well-formed responses of a landed table with their parsed ``entries``."""
+    return parsed(spark, root, table, distinct).where(F.col("entries").isNotNull())
 
 
 def entry_count() -> Column:
