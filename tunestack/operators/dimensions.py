@@ -46,9 +46,17 @@ def primary_artist_ids(dim_track: DataFrame) -> DataFrame:
     return dim_track.select("artist_id").where(F.col("artist_id").isNotNull()).distinct()
 
 
-def build_dim_artist(dim_track: DataFrame, artists: DataFrame) -> DataFrame:
-    """Primary artists only, each from its first fetched version."""
-    first = first_per_key(artists, "artist_id", DIM_ARTIST.fieldNames()[1:])
+def artist_versions(artists: DataFrame) -> DataFrame:
+    """The first fetched version of every looked-up artist, primary or not."""
+    return first_per_key(artists, "artist_id", DIM_ARTIST.fieldNames()[1:])
+
+
+def build_dim_artist(dim_track: DataFrame, artists: DataFrame, first: DataFrame | None = None) -> DataFrame:
+    """Primary artists only, each from its first fetched version.
+
+    ``first`` may pass :func:`artist_versions` already computed.
+    """
+    first = artist_versions(artists) if first is None else first
     return first.join(primary_artist_ids(dim_track), "artist_id", "left_semi").select(
         *DIM_ARTIST.fieldNames()
     )

@@ -25,6 +25,15 @@ class Landing:
         self.root = root
         self.zone = zone
 
+    def pin(self, *names: str) -> "Landing":
+        """Compute the named frames once, to the checkpoint folder, for a job that reads them often.
+
+        Pin base frames before any frame built on them is first used.
+        """
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     def raw(self, table: str) -> DataFrame:
         return landed.read_landed(self.spark, self.root, table)
 
@@ -89,9 +98,13 @@ class Landing:
     def dim_track(self) -> DataFrame:
         return dimensions.build_dim_track(self.tracks, self.features)
 
+    @cached_property
+    def artist_versions(self) -> DataFrame:
+        return dimensions.artist_versions(self.artists)
+
     @cached_property
     def dim_artist(self) -> DataFrame:
-        return dimensions.build_dim_artist(self.dim_track, self.artists)
+        return dimensions.build_dim_artist(self.dim_track, self.artists, self.artist_versions)
 
     @cached_property
     def dim_album(self) -> DataFrame:

@@ -59,6 +59,10 @@ def _fail_on(df: DataFrame, what: str) -> None:
         raise KeyCheckFailed(what)
 
 
+def _written_batch(wh: Warehouse, table: str, commit_id: str, schema: T.StructType) -> DataFrame:
+    return wh.spark.read.schema(schema).parquet(wh.path(table, f"batch={commit_id}"))
+
+
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -88,18 +92,25 @@ def stage_dimensions(wh: Warehouse, lnd: Landing, commit_id: str,
     albums = lnd.dim_album
     if track_ids is not None:
         tracks = tracks.join(track_ids.select("track_id").distinct(), "track_id", "left_semi")
-    add_t = dimensions.insert_if_absent(have_t, tracks, ["track_id"]).cache()
+    wh.write_batch("dim_track", _conform(dimensions.insert_if_absent(have_t, tracks, ["track_id"]), schemas.DIM_TRACK), commit_id)
+    add_t = _written_batch(wh, "dim_track", commit_id, schemas.DIM_TRACK)
     all_t = have_t.unionByName(add_t)
     if track_ids is not None:
         albums = albums.join(all_t.select("album_id").distinct(), "album_id", "left_semi")
-    add_ar = dimensions.insert_if_absent(have_ar, dimensions.build_dim_artist(all_t, lnd.artists), ["artist_id"])
+    add_ar = dimensions.insert_if_absent(have_ar, dimensions.build_dim_artist(all_t, lnd.artists, lnd.artist_versions), ["artist_id"])
     add_al = dimensions.insert_if_absent(have_al, albums, ["album_id"])
-    for name, have, add in (("dim_track", have_t, add_t), ("dim_artist", have_ar, add_ar), ("dim_album", have_al, add_al)):
+    wh.write_batch("dim_artist", _conform(add_ar, schemas.DIM_ARTIST), commit_id)
+    wh.write_batch("dim_album", _conform(add_al, schemas.DIM_ALBUM), commit_id)
+    # Keys are checked on what was written, before anything is committed.
+    checks = []
+    for name, have in (("dim_track", have_t), ("dim_artist", have_ar), ("dim_album", have_al)):
         key = DIMENSIONS[name]
-        _fail_on(dimensions.key_violations(have.select(key).unionByName(add.select(key)), [key]),
-                 f"{name}: duplicate or null {key}")
-        wh.write_batch(name, _conform(add, schemas.WAREHOUSE[name]), commit_id)
-    add_t.unpersist()
+        added = _written_batch(wh, name, commit_id, schemas.WAREHOUSE[name])
+        bad = dimensions.key_violations(have.select(key).unionByName(added.select(key)), [key])
+        checks.append(bad.select(F.lit(name).alias("table")))
+    bad = checks[0].unionByName(checks[1]).unionByName(checks[2]).limit(1).collect()
+    if bad:
+        raise KeyCheckFailed(f"{bad[0]['table']}: duplicate or null key")
 
 
 def dimension_sizes(wh: Warehouse) -> DataFrame:
@@ -128,7 +139,7 @@ def refresh_charts(spark: SparkSession, landing: str, warehouse: str | None = No
     Returns the history as written.
     """
     wh = _warehouse(spark, warehouse)
-    lnd = Landing(spark, landing)
+    lnd = Landing(spark, landing).pin("chart_rows")
     cid = new_id()
     write_quarantine(wh, spark, landing, ["chart_pages"], cid)
     rejected = history.rejected_snapshots(lnd.chart_rows)
@@ -140,14 +151,19 @@ def refresh_charts(spark: SparkSession, landing: str, warehouse: str | None = No
     applied = wh.read_latest("applied_snapshots", APPLIED)
     hist, snaps, changed = advance(prior, applied, lnd.accepted, reentry)
     if changed:
-        hist = _conform(hist, schemas.FACT_CHART)
-        _fail_on(history.current_violations(hist), "fact_top_50: a slot has two current rows")
-        wh.write_version("fact_top_50", hist, cid)
-        wh.write_version("applied_snapshots", _conform(snaps, APPLIED), cid)
+        write_history(wh, hist, snaps, cid)
     wh.commit(cid)
     return wh.read_latest("fact_top_50")
 
 
+def write_history(wh: Warehouse, hist: DataFrame, snaps: DataFrame, commit_id: str) -> None:
+    """Write a new history version and its applied-snapshot list; check it before commit."""
+    wh.write_version("fact_top_50", _conform(hist, schemas.FACT_CHART), commit_id)
+    wh.write_version("applied_snapshots", _conform(snaps, APPLIED), commit_id)
+    written = wh.spark.read.schema(schemas.FACT_CHART).parquet(wh.path("fact_top_50", f"version={commit_id}"))
+    _fail_on(history.current_violations(written), "fact_top_50: a slot has two current rows")
+
+
 # ---------------------------------------------------------------- plays
 
 def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
@@ -162,14 +178,13 @@ def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = Non
     cid = new_id()
     write_quarantine(wh, spark, landing, ["play_polls"], cid)
     ingested = wh.read_batches("ingested_polls", INGESTED)
-    polls = lnd.polls.join(ingested, "response_id", "left_anti").cache()
+    polls = lnd.polls.join(ingested, "response_id", "left_anti").checkpoint()
     batch = plays.dedupe_plays(flatten.play_elements(polls, lnd.zone))
     add = plays.new_plays(wh.read_batches("fact_recently_played"), batch)
     stage_dimensions(wh, lnd, cid, batch.where(F.col("track_id").isNotNull()).select("track_id"))
     wh.write_batch("fact_recently_played", _conform(add, schemas.FACT_PLAYS), cid)
     wh.write_batch("ingested_polls", polls.select("response_id"), cid)
     wh.commit(cid)
-    polls.unpersist()
     return wh.read_batches("fact_recently_played")
 
 
@@ -199,7 +214,7 @@ def nightly_refresh(spark: SparkSession, landing: str, warehouse: str | None = N
         landed.read_landed(spark, landing, t).schema  # a missing table raises here
     wh.write_version("landing_validation", _conform(landed.validate(spark, landing), VALIDATION), cid)
     write_quarantine(wh, spark, landing, landed.PAYLOAD_TABLES, cid)
-    stage_dimensions(wh, Landing(spark, landing), cid)
+    stage_dimensions(wh, Landing(spark, landing).pin("dim_track", "dim_album", "artist_versions"), cid)
     wh.commit(cid)
     refresh_charts(spark, landing, wh.root)
     refresh_plays(spark, landing, wh.root)

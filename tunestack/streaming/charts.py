@@ -1,10 +1,10 @@
 """Streaming chart history: each micro-batch of pages advances fact_top_50.
 
 Pages are kept as they arrive (the landed pages table of the warehouse), so
-a snapshot that lands after newer ones, or whose pages land in different
-batches, can rebuild its (listener, range) history from all its pages.  Only
-the pairs a batch touches are recomputed; the rest of the history is copied
-into the new version.
+the (listener, range) pairs a batch touches are rebuilt in one pass from all
+their pages: a snapshot that lands after newer ones, or whose pages land in
+different batches, ends up in its place in time.  Work per batch follows the
+touched pairs' own history; the rest of the history is carried over.
 """
 
 from __future__ import annotations
@@ -15,50 +15,51 @@ from pyspark.sql import functions as F
 from tunestack import schemas
 from tunestack.operators import flatten, history
 from tunestack.operators.history import PAIR
-from tunestack.plans.chart_store import APPLIED, advance
-from tunestack.plans.pipelines import QUARANTINE, REJECTED, _conform, _fail_on
+from tunestack.plans.chart_store import APPLIED, snapshot_list
+from tunestack.plans.pipelines import QUARANTINE, REJECTED, _conform, write_history
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse
 from tunestack.streaming import batch_commit_id, landed_stream, run_available
 
 
 def fold_page_batch(wh: Warehouse, raw: DataFrame, commit_id: str, reentry: str = "drop") -> None:
+    """Fold one batch of landed pages into a new version of fact_top_50.
+
+    The (listener, range) pairs the batch touches are rebuilt in one pass from
+    all their pages so far, which puts late snapshots and late pages in their
+    place in time; every other pair's history is carried over unchanged.
+    """
     if wh.is_committed(commit_id):
         return
-    parsed = landed.with_entries(raw, "chart_pages")
-    bad = parsed.where(F.col("malformed")).dropDuplicates(["response_id"]).select(
-        F.lit("chart_pages").alias("table"), "response_id", "listener_id", "fetched_at", "reason", "payload"
-    )
-    have_bad = wh.read_batches("quarantine", QUARANTINE).select("table", "response_id")
-    wh.write_batch("quarantine", _conform(bad.join(have_bad, ["table", "response_id"], "left_anti"), QUARANTINE), commit_id)
     wh.write_batch("landed_chart_pages", raw, commit_id)
-
-    pairs = raw.select(*PAIR).distinct().cache()
+    batch = wh.spark.read.schema(schemas.CHART_PAGES).parquet(wh.path("landed_chart_pages", f"batch={commit_id}"))
+    pairs = batch.select(*PAIR).distinct().cache()
     seen = wh.read_batches("landed_chart_pages", schemas.CHART_PAGES).join(pairs, PAIR, "left_semi")
     # the batch itself is not committed yet: add it explicitly
-    pages = landed.with_entries(seen.unionByName(raw), "chart_pages").where(~F.col("malformed"))
-    rows = flatten.flatten_top_tracks(pages.drop("malformed", "reason", "payload"))
-    rejected = history.rejected_snapshots(rows)
+    parsed = landed.with_entries(seen.unionByName(batch), "chart_pages")
+
+    have_bad = wh.read_batches("quarantine", QUARANTINE).select("table", "response_id")
+    bad = landed.with_entries(batch, "chart_pages").where(F.col("malformed")).select(
+        F.lit("chart_pages").alias("table"), "response_id", "listener_id", "fetched_at", "reason", "payload"
+    ).distinct()
+    wh.write_batch("quarantine", _conform(bad.join(have_bad, ["table", "response_id"], "left_anti"), QUARANTINE), commit_id)
+
+    rows = flatten.flatten_top_tracks(parsed.drop("malformed", "reason", "payload")).cache()
     have_rej = wh.read_batches("rejected_snapshots", REJECTED).select(*history.SNAPSHOT)
-    wh.write_batch("rejected_snapshots", _conform(rejected.join(have_rej, history.SNAPSHOT, "left_anti"), REJECTED), commit_id)
+    rejected = history.rejected_snapshots(rows).join(have_rej, history.SNAPSHOT, "left_anti")
+    wh.write_batch("rejected_snapshots", _conform(rejected, REJECTED), commit_id)
 
+    accepted = history.accepted_rows(rows)
+    hist = history.backfill(accepted, reentry)
+    snaps = snapshot_list(accepted)
     prior = wh.read_latest("fact_top_50")
     applied = wh.read_latest("applied_snapshots", APPLIED)
-    accepted = history.accepted_rows(rows)
-    if prior is None:
-        hist, snaps, changed = advance(None, None, accepted, reentry)
-    else:
-        hist, snaps, changed = advance(
-            prior.join(pairs, PAIR, "left_semi"), applied.join(pairs, PAIR, "left_semi"), accepted, reentry
-        )
+    if prior is not None:
         hist = hist.unionByName(prior.join(pairs, PAIR, "left_anti"))
         snaps = snaps.unionByName(applied.join(pairs, PAIR, "left_anti"))
-    if changed:
-        hist = _conform(hist, schemas.FACT_CHART)
-        _fail_on(history.current_violations(hist), "fact_top_50: a slot has two current rows")
-        wh.write_version("fact_top_50", hist, commit_id)
-        wh.write_version("applied_snapshots", _conform(snaps, APPLIED), commit_id)
+    write_history(wh, hist, snaps, commit_id)
     wh.commit(commit_id)
+    rows.unpersist()
     pairs.unpersist()
 
 

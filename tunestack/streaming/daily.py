@@ -31,7 +31,7 @@ def stream_daily_listening(spark: SparkSession, source_dir: str, lookup_root: st
                            checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
     """Run the daily-listening stream over every file now in ``source_dir``."""
     wh = Warehouse(spark, warehouse)
-    lookups = Landing(spark, lookup_root)
+    lookups = Landing(spark, lookup_root).pin("dim_track", "dim_album", "artist_versions")
     dim_track = lookups.dim_track
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,6 +55,7 @@ def stream_daily_listening(spark: SparkSession, source_dir: str, lookup_root: st
         wh.write_version("daily_listening", keep.unionByName(fresh.select(*DAILY.fieldNames())), cid)
         wh.commit(cid)
         touched.unpersist()
+        added.unpersist()
 
     run_available(landed_stream(spark, source_dir, "play_polls", files_per_batch), handle, checkpoint, "stream_daily")
     out = wh.read_latest("daily_listening", DAILY)

@@ -47,7 +47,7 @@ def stream_plays(spark: SparkSession, source_dir: str, lookup_root: str, warehou
     ``lookup_root`` holds the catalogue lookups the dimensions load from.
     """
     wh = Warehouse(spark, warehouse)
-    lookups = Landing(spark, lookup_root)
+    lookups = Landing(spark, lookup_root).pin("dim_track", "dim_album", "artist_versions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         added = ingest_poll_batch(wh, lookups, batch, batch_commit_id("plays", batch_id))
