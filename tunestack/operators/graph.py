@@ -3,9 +3,12 @@
 Artists credited on the same track are linked.  A track with n artists is
 expanded into a star of n - 1 edges around its first artist, which keeps the
 same components as all pairs without emitting n^2 rows.  Components are
-found by min-label propagation with pointer jumping over the edge list,
-until no label changes; the lineage is cut with a reliable checkpoint every
-few rounds.
+found by repeated min-label propagation over the edge list (each round one
+join and one aggregation), until no label changes; the lineage is cut with a
+reliable checkpoint every few rounds.  Rounds follow the graph's diameter,
+which for collaboration networks (small worlds) grows about with the
+logarithm of the number of artists; pointer jumping was tried and cost more
+per round than it saved.
 """
 
 from __future__ import annotations
@@ -30,36 +33,27 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
 
     ``nodes`` has a column ``id``; ``edges`` has directed ``src``/``dst``
     (include both directions).  Returns (id, component).
-
-    Each round every node takes the smallest label among itself and its
-    neighbours, then jumps to its label's own label.  Labels only decrease
-    and always name a node of the same component, so at the fixed point each
-    component carries its smallest id; the jumps make the number of rounds
-    grow with the logarithm of the diameter rather than the diameter.
     """
     labels = nodes.select("id", F.col("id").alias("component")).distinct()
     previous = None
     for round_no in range(1, max_rounds + 1):
-        offers = edges.join(labels.withColumnRenamed("id", "src"), "src").groupBy(
-            F.col("dst").alias("id")
-        ).agg(F.min("component").alias("offer"))
-        step = labels.join(offers, "id", "left").select(
-            "id",
-            F.least("component", F.coalesce("offer", "component")).alias("component"),
-            F.col("component").alias("_before"),
+        offers = edges.join(labels.withColumnRenamed("id", "src"), "src").select(
+            F.col("dst").alias("id"), F.col("component").alias("offer")
         )
-        jump = step.select(F.col("id").alias("component"), F.col("component").alias("_jump"))
-        nxt = step.join(jump, "component", "left").select(
-            "id",
-            F.least("component", F.coalesce("_jump", "component")).alias("component"),
-            "_before",
+        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
+        nxt = labels.join(best, "id", "left").select(
+            "id", F.least(F.col("component"), F.coalesce(F.col("offer"), F.col("component"))).alias("component"),
+            (F.col("offer") < F.col("component")).alias("_changed"),
         )
-        nxt = nxt.checkpoint() if round_no % checkpoint_every == 0 else nxt.cache()
-        changed = nxt.where(F.col("component") < F.col("_before")).limit(1).count() > 0
+        if round_no % checkpoint_every == 0:
+            nxt = nxt.checkpoint()
+        else:
+            nxt = nxt.cache()
+        changed = nxt.where(F.col("_changed")).limit(1).count() > 0
         if previous is not None:
             previous.unpersist()
         previous = nxt
-        labels = nxt.drop("_before")
+        labels = nxt.drop("_changed")
         if not changed:
             return labels
     raise RuntimeError("connected components did not converge")
