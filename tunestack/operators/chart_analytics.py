@@ -286,3 +286,15 @@ def late_snapshots(snapshot_landings: DataFrame) -> DataFrame:
     return rows.where(F.col("overtaken_by") > F.col("snapshot_at")).select(
         *PAIR, "snapshot_at", "landed_at", "overtaken_by"
     )
+
+
+def listener_chart_diversity(history: DataFrame, dim_track: DataFrame, dim_artist: DataFrame) -> DataFrame:
+    """Breadth of each current chart: rows, distinct primary artists and distinct genres."""
+    cur = _current(history).join(dim_track.select("track_id", "artist_id"), "track_id", "left")
+    cur = cur.join(dim_artist.select("artist_id", "genres"), "artist_id", "left")
+    return cur.groupBy(*PAIR).agg(
+        F.count(F.lit(1)).cast("int").alias("tracks"),
+        F.countDistinct("artist_id").cast("int").alias("distinct_artists"),
+        F.size(F.array_distinct(F.flatten(F.collect_list(F.coalesce("genres", F.array().cast("array<string>"))))))
+        .cast("int").alias("distinct_genres"),
+    )

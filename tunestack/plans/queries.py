@@ -303,6 +303,12 @@ def listener_taste_drift(spark: SparkSession, root: str) -> DataFrame:
     return chart_analytics.listener_taste_drift(lnd.history_drop, lnd.dim_track)
 
 
+def listener_chart_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct primary artists and genres in every current chart."""
+    lnd = Landing(spark, root)
+    return chart_analytics.listener_chart_diversity(lnd.history_drop, lnd.dim_track, lnd.dim_artist)
+
+
 def similar_listeners(spark: SparkSession, root: str) -> DataFrame:
     h = Landing(spark, root).history_drop
     sets = h.where(F.col("is_current") & (F.col("time_range") == "long_term")).select(
@@ -363,6 +369,12 @@ def genre_play_share(spark: SparkSession, root: str) -> DataFrame:
     return play_analytics.genre_play_share(lnd.plays, lnd.dim_track, lnd.dim_artist)
 
 
+def artist_play_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each listener's plays per primary artist and their share."""
+    lnd = Landing(spark, root)
+    return play_analytics.artist_play_share(lnd.plays, lnd.dim_track)
+
+
 def dst_merged_plays(spark: SparkSession, root: str) -> DataFrame:
     return play_analytics.dst_merged_plays(Landing(spark, root).play_elements)
 

@@ -580,6 +580,18 @@ def _q() -> dict[str, str]:
         "AND p.track_id = st.track_id) AS blocked FROM st WHERE NOT EXISTS (SELECT 1 FROM prior p WHERE p.is_current "
         "AND p.listener_id = st.listener_id AND p.time_range = st.time_range AND p.rank = st.rank AND p.track_id = st.track_id)",
         ["latest", "accepted"])
+    q["artist_play_share"] = s(
+        "SELECT p.listener_id, t.artist_id, count(*)::BIGINT AS plays, (count(*) / any_value(tot.n))::DOUBLE AS share "
+        "FROM plays p JOIN dim_track t ON p.track_id = t.track_id JOIN (SELECT listener_id, count(*) AS n FROM plays "
+        "GROUP BY ALL) tot ON tot.listener_id = p.listener_id WHERE t.artist_id IS NOT NULL GROUP BY ALL",
+        ["plays", "dim_track"])
+    q["listener_chart_diversity"] = s(
+        f"SELECT {_PAIR}, count(*)::INTEGER AS tracks, count(DISTINCT t.artist_id)::INTEGER AS distinct_artists, "
+        "(SELECT count(DISTINCT g) FROM (SELECT unnest(ar2.genres) AS g FROM hist_drop h2 "
+        "JOIN dim_track t2 ON h2.track_id = t2.track_id JOIN dim_artist ar2 ON t2.artist_id = ar2.artist_id "
+        "WHERE h2.is_current AND h2.listener_id = h.listener_id AND h2.time_range = h.time_range))::INTEGER "
+        "AS distinct_genres FROM hist_drop h LEFT JOIN dim_track t ON h.track_id = t.track_id "
+        "WHERE h.is_current GROUP BY ALL", ["hist_drop", "dim_track", "dim_artist"])
     q["refresh_charts"] = q["chart_history_backfill"]
     q["refresh_plays"] = s("SELECT * FROM plays", ["plays"])
     q["nightly_refresh"] = q["top_50_report"]
