@@ -48,7 +48,11 @@ class Landing:
     def chart_rows(self) -> DataFrame:
         """flatten_top_tracks over distinct well-formed chart pages."""
         # Page deduplication also removes re-delivered copies, so no extra pass.
-        return flatten.flatten_top_tracks(self.parsed("chart_pages", distinct=False))
+        # Hash-partitioning the parsed pages by (listener, range) once serves the
+        # page pick, the snapshot check and the slot windows, whose keys all
+        # extend it; a pair holds one listener's chart history, a bounded group.
+        pages = self.parsed("chart_pages", distinct=False).repartition("listener_id", "time_range")
+        return flatten.flatten_top_tracks(pages)
 
     @cached_property
     def accepted(self) -> DataFrame:
