@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 def global_ordinal(df: DataFrame, order: list[Column], name: str = "n") -> DataFrame:
     """Add ``name``: the 1-based place of each row in ``order`` (a total order)."""
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The numbering and the per-partition counts must see the same partitions:
+    # range boundaries come from sampling, so the sorted rows are checkpointed
+    # once and both read the checkpoint.
+    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     part = sorted_df.withColumn("_pid", F.spark_partition_id())
     local = part.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
