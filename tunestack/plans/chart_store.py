@@ -54,9 +54,8 @@ def advance(prior: DataFrame | None, applied: DataFrame | None, accepted: DataFr
     per_pair = cmp.groupBy(*PAIR).agg(
         F.max(changed | late | unseen_pair).alias("_rebuild"),
         F.max(is_new).alias("_new"),
-    ).where(F.col("_rebuild") | F.col("_new")).cache()
+    ).where(F.col("_rebuild") | F.col("_new")).checkpoint()
     if per_pair.limit(1).count() == 0:
-        per_pair.unpersist()
         return prior, applied, False
 
     rebuild = per_pair.where("_rebuild").select(*PAIR)
@@ -67,7 +66,7 @@ def advance(prior: DataFrame | None, applied: DataFrame | None, accepted: DataFr
     fresh = accepted.join(fold, PAIR, "left_semi").join(applied.select(*SNAPSHOT), SNAPSHOT, "left_anti")
     fresh = fresh.withColumn(
         "_k", F.dense_rank().over(Window.partitionBy(*PAIR).orderBy("snapshot_at"))
-    ).cache()
+    ).checkpoint()
     steps = fresh.agg(F.max("_k")).first()[0] or 0
     folded = prior.join(fold, PAIR, "left_semi")
     for k in range(1, steps + 1):
