@@ -155,7 +155,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, id_col: str = "do
                 held = np.unique(np.searchsorted(offsets - offsets[0], np.flatnonzero(anchor[data]), "right") - 1)
                 some = texts.take(pa.array(held)).to_pylist()
                 base, added = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
-                extra = tagged_spans(tagger, some) if tagger else [[[] for _ in KINDS] for _ in some]
+                extra = tagged_spans(tagger, some) if tagger and some else [[[] for _ in KINDS] for _ in some]
                 for i, text, more in zip(held.tolist(), some, extra, strict=True):
                     spans = pattern_spans(text)
                     taken = [s for own in spans for s in own]
