@@ -93,7 +93,10 @@ def train_tagger(docs: DataFrame, text_col: str = "text", sample: int = 500, lon
     text = F.col(text_col)
     rows = docs.select(text.alias("text")).where(text.rlike("[0-9@]") & (F.octet_length(text) <= longest))
     chars, tags = [], []
-    for (text,) in rows.orderBy(F.xxhash64("text"), "text").limit(sample).collect():
+    # Hashes pick the sample, so that no task sends more texts than are used.
+    place = F.xxhash64("text")
+    last = rows.select(place.alias("place")).distinct().orderBy("place").limit(sample).agg(F.max("place")).first()[0]
+    for (text,) in rows.where(place <= F.lit(last)).distinct().collect() if last is not None else ():
         own = np.zeros(len(text) + WINDOW + STEP, np.int64)
         for kind, spans in enumerate(pattern_spans(text), 1):
             for a, b in spans:
