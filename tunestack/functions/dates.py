@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_RELEASE_TEXT = r"^\d{4}(-\d{2}(-\d{2})?)?$"
+_RELEASE_TEXT = r"\A\d{4}(-\d{2}(-\d{2})?)?\z"
 
 
 def parse_release_date(text: Column) -> Column:

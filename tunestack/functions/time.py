@@ -23,7 +23,7 @@ def open_end() -> Column:
     return F.lit(OPEN_END_TEXT).cast("timestamp_ntz")
 
 # ISO-8601 date-time text that names its offset; text without one is not an instant.
-_INSTANT_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+_INSTANT_TEXT = r"\A\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 
 def instant_seconds(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Advancing the stored chart history with newly accepted snapshots.
 
 The stored history comes with the list of snapshots already applied (one row
-per snapshot with its row count).  For each (listener, range) pair:
+per snapshot with its row count and a digest of its ranked tracks).  For each (listener, range) pair:
 
 * a pair never seen before is built in one pass (:func:`history.backfill`);
 * a pair whose new snapshots are all newer than what it has applied gets
@@ -28,11 +28,13 @@ APPLIED = T.StructType([
     T.StructField("time_range", T.StringType()),
     T.StructField("snapshot_at", T.TimestampNTZType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("digest", T.LongType()),
 ])
 
 
 def snapshot_list(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    return accepted.groupBy(*SNAPSHOT).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"), F.bit_xor(F.xxhash64("rank", "track_id")).alias("digest"))
 
 
 def advance(prior: DataFrame | None, applied: DataFrame | None, accepted: DataFrame,
@@ -43,7 +45,7 @@ def advance(prior: DataFrame | None, applied: DataFrame | None, accepted: DataFr
         return history.backfill(accepted, reentry), snaps, True
 
     cmp = snaps.alias("s").join(applied.alias("a"), SNAPSHOT, "full").select(
-        *SNAPSHOT, F.col("s.rows").alias("now"), F.col("a.rows").alias("was")
+        *SNAPSHOT, *[F.when(F.col(f"{t}.rows").isNotNull(), F.struct(f"{t}.rows", f"{t}.digest")).alias(n) for t, n in (("s", "now"), ("a", "was"))]
     )
     last = applied.groupBy(*PAIR).agg(F.max("snapshot_at").alias("_last"))
     cmp = cmp.join(last, PAIR, "left")

@@ -113,6 +113,12 @@ def stage_dimensions(wh: Warehouse, lnd: Landing, commit_id: str,
         raise KeyCheckFailed(f"{bad[0]['table']}: duplicate or null key")
 
 
+def played_tracks(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Tracks of the play log and of a new batch; a lookup may land long after its play."""
+    every = wh.read_batches("fact_recently_played").select("track_id").unionByName(batch.select("track_id"))
+    return every.where(F.col("track_id").isNotNull()).distinct()
+
+
 def dimension_sizes(wh: Warehouse) -> DataFrame:
     parts = [wh.read_batches(t).select(F.lit(t).alias("table"), F.lit(1).alias("_one")) for t in DIMENSIONS]
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -133,15 +139,16 @@ def load_dimensions(spark: SparkSession, landing: str, warehouse: str | None = N
 # ---------------------------------------------------------------- charts
 
 def refresh_charts(spark: SparkSession, landing: str, warehouse: str | None = None,
-                   reentry: str = "drop") -> DataFrame:
-    """Chart job: quarantine, reject null-id snapshots, load dimensions, advance fact_top_50.
+                   reentry: str = "drop", source: Landing | None = None) -> DataFrame:
+    """Chart job: quarantine, stage the latest snapshots, reject null-id ones, load dimensions, advance fact_top_50.
 
     Returns the history as written.
     """
     wh = _warehouse(spark, warehouse)
-    lnd = Landing(spark, landing).pin("chart_rows")
+    lnd = (source or Landing(spark, landing)).pin("chart_rows")
     cid = new_id()
     write_quarantine(wh, spark, landing, ["chart_pages"], cid)
+    wh.write_version("fact_top_50_stage", _conform(history.stage(history.latest_snapshots(lnd.accepted)), schemas.FACT_CHART), cid)
     rejected = history.rejected_snapshots(lnd.chart_rows)
     seen = wh.read_batches("rejected_snapshots", REJECTED).select(*history.SNAPSHOT)
     wh.write_batch("rejected_snapshots", _conform(rejected.join(seen, history.SNAPSHOT, "left_anti"), REJECTED), cid)
@@ -166,7 +173,7 @@ def write_history(wh: Warehouse, hist: DataFrame, snaps: DataFrame, commit_id: s
 
 # ---------------------------------------------------------------- plays
 
-def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = None, source: Landing | None = None) -> DataFrame:
     """Play job: quarantine, append unseen plays to fact_recently_played, load dimensions.
 
     Responses already ingested are skipped whole, so a rerun adds nothing and
@@ -174,14 +181,14 @@ def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = Non
     whole fact as written.
     """
     wh = _warehouse(spark, warehouse)
-    lnd = Landing(spark, landing)
+    lnd = source or Landing(spark, landing)
     cid = new_id()
     write_quarantine(wh, spark, landing, ["play_polls"], cid)
     ingested = wh.read_batches("ingested_polls", INGESTED)
     polls = lnd.polls.join(ingested, "response_id", "left_anti").checkpoint()
     batch = plays.dedupe_plays(flatten.play_elements(polls, lnd.zone))
     add = plays.new_plays(wh.read_batches("fact_recently_played"), batch)
-    stage_dimensions(wh, lnd, cid, batch.where(F.col("track_id").isNotNull()).select("track_id"))
+    stage_dimensions(wh, lnd, cid, played_tracks(wh, batch))
     wh.write_batch("fact_recently_played", _conform(add, schemas.FACT_PLAYS), cid)
     wh.write_batch("ingested_polls", polls.select("response_id"), cid)
     wh.commit(cid)
@@ -191,7 +198,11 @@ def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = Non
 # ---------------------------------------------------------------- report
 
 def publish_report(spark: SparkSession, landing: str, wh: Warehouse, view: str = "top_50") -> DataFrame:
-    """The report over the written warehouse tables, published as a temp view."""
+    """The report over the written warehouse tables.
+
+    It is kept as the warehouse table ``view``, which any session can read, and
+    registered in this session under the same name.
+    """
     hist = wh.read_latest("fact_top_50")
     if hist is None:
         hist = spark.createDataFrame([], schemas.FACT_CHART)
@@ -199,6 +210,10 @@ def publish_report(spark: SparkSession, landing: str, wh: Warehouse, view: str =
     out = report.top_50_report(
         hist, wh.read_batches("dim_track"), wh.read_batches("dim_artist"), wh.read_batches("dim_album"), song_keys
     )
+    cid = new_id()
+    wh.write_version(view, out, cid)
+    wh.commit(cid)
+    out = wh.read_latest(view, out.schema)
     out.createOrReplaceTempView(view)
     return out
 
@@ -214,8 +229,9 @@ def nightly_refresh(spark: SparkSession, landing: str, warehouse: str | None = N
         landed.read_landed(spark, landing, t).schema  # a missing table raises here
     wh.write_version("landing_validation", _conform(landed.validate(spark, landing), VALIDATION), cid)
     write_quarantine(wh, spark, landing, landed.PAYLOAD_TABLES, cid)
-    stage_dimensions(wh, Landing(spark, landing).pin("dim_track", "dim_album", "artist_versions"), cid)
+    lnd = Landing(spark, landing).pin("dim_track", "dim_album", "artist_versions")
+    stage_dimensions(wh, lnd, cid)
     wh.commit(cid)
-    refresh_charts(spark, landing, wh.root)
-    refresh_plays(spark, landing, wh.root)
+    refresh_charts(spark, landing, wh.root, source=lnd)
+    refresh_plays(spark, landing, wh.root, source=lnd)
     return publish_report(spark, landing, wh)

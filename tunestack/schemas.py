@@ -49,7 +49,6 @@ TOP_ARRAY = {
     "album_lookups": "albums",
 }
 
-CORRUPT = "_corrupt_record"
 
 # ---------------------------------------------------------------- payloads
 ID_ONLY = _struct(("id", S))
@@ -92,7 +91,7 @@ def payload_schema(table: str) -> T.DataType:
     name = TOP_ARRAY[table]
     if name is None:
         return element
-    return _struct((name, element), (CORRUPT, S))
+    return _struct((name, element))
 
 
 # ---------------------------------------------------------------- warehouse tables

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tunestack import schemas
 
+# JSON has double quotes only.
+STRICT = {"allowSingleQuotes": "false"}
+
 PAYLOAD_TABLES = [
     "chart_pages",
     "play_polls",
@@ -28,20 +31,12 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_landed(spark: SparkSession, root: str, table: str, spread: bool = True) -> DataFrame:
+def read_landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Read one landed table with its explicit schema.
 
-    A missing table raises, so a run never silently loads nothing.  With
-    ``spread``, a scan that yields fewer splits than the session's parallelism
-    (a few large row groups) is spread round-robin before the JSON is parsed;
-    a scan of many files is left as it is, with no extra shuffle.
+    A missing table raises, so a run never silently loads nothing.
     """
-    df = spark.read.schema(schemas.LANDED[table]).parquet(table_path(root, table))
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+    return spark.read.schema(schemas.LANDED[table]).parquet(table_path(root, table))
 
 
 def with_entries(df: DataFrame, table: str) -> DataFrame:
@@ -49,22 +44,21 @@ def with_entries(df: DataFrame, table: str) -> DataFrame:
 
     Adds ``entries`` (array of the table's element struct, NULL when malformed),
     ``malformed`` (boolean) and ``reason`` ('null' or 'invalid', NULL when fine).
+    Only syntax and the top-level array decide: a value of an unexpected type
+    becomes NULL and leaves its entry and response in place.
     """
     payload = F.col("payload")
     name = schemas.TOP_ARRAY[table]
     if name is None:
-        parsed = F.from_json(payload, schemas.payload_schema(table))
+        parsed = F.from_json(payload, schemas.payload_schema(table), STRICT)
         # A JSON object would be read as a one-element array; require a real array.
         bad = F.json_array_length(payload).isNull() | parsed.isNull()
         entries = parsed
     else:
-        parsed = F.from_json(
-            payload,
-            schemas.payload_schema(table),
-            {"columnNameOfCorruptRecord": schemas.CORRUPT},
-        )
-        entries = parsed.getField(name)
-        bad = parsed.getField(schemas.CORRUPT).isNotNull() | entries.isNull()
+        entries = F.from_json(payload, schemas.payload_schema(table), STRICT).getField(name)
+        # As the only element of an array, the payload must be one whole JSON value.
+        whole = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
+        bad = F.coalesce(whole != 1, F.lit(True)) | entries.isNull()
     malformed = payload.isNull() | bad
     reason = F.when(payload.isNull(), F.lit("null")).when(bad, F.lit("invalid"))
     return (

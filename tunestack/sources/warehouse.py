@@ -10,7 +10,9 @@ Several tables are written under one id and become visible together only when
 the commit marker ``_commits/<id>`` exists, written after all their data.  A
 run stopped half-way leaves an uncommitted id that readers ignore and a rerun
 overwrites; a committed id is never written again.  Ids are zero-padded
-nanosecond clock readings, so their text order is their time order.
+nanosecond clock readings, so their text order is their time order, whoever
+writes.  A commit may also name its source, such as one micro-batch of one
+stream, which lets a retried source find out that it is done.
 """
 
 from __future__ import annotations
@@ -48,14 +50,21 @@ class Warehouse:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(p))
 
     def committed(self) -> set[str]:
-        return set(self._children(self.path("_commits")))
+        return {name.split(".")[0] for name in self._children(self.path("_commits"))}
 
-    def is_committed(self, commit_id: str) -> bool:
-        return self._fs.exists(self._Path(self.path("_commits", commit_id)))
+    def committed_as(self, source: str) -> str | None:
+        """The id under which ``source`` was committed, or None."""
+        done = (name.split(".", 1) for name in self._children(self.path("_commits")) if "." in name)
+        return next((commit_id for commit_id, own in done if own == source), None)
 
-    def commit(self, commit_id: str) -> None:
+    def commit(self, commit_id: str, source: str | None = None) -> None:
         """Make every folder written under ``commit_id`` visible at once."""
-        self._fs.create(self._Path(self.path("_commits", commit_id)), True).close()
+        name = f"{commit_id}.{source}" if source else commit_id
+        self._fs.create(self._Path(self.path("_commits", name)), True).close()
+
+    def batch_ids(self, table: str) -> list[str]:
+        """Ids of the committed batches of an append table, oldest first."""
+        return self._ids(table, "batch=")
 
     # ------------------------------------------------------------ writing
     def write_batch(self, table: str, df: DataFrame, commit_id: str) -> None:
@@ -75,10 +84,10 @@ class Warehouse:
     def _empty(self, schema: T.StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
-    def read_batches(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """All committed batches of an append table."""
+    def read_batches(self, table: str, schema: T.StructType | None = None, ids: list[str] | None = None) -> DataFrame:
+        """All committed batches of an append table, or those of ``ids``."""
         schema = schema or schemas.WAREHOUSE[table]
-        ids = self._ids(table, "batch=")
+        ids = self.batch_ids(table) if ids is None else ids
         if not ids:
             return self._empty(schema)
         return self.spark.read.schema(schema).parquet(*[self.path(table, f"batch={i}") for i in ids])

@@ -3,8 +3,9 @@
 Every job reads its landed table as a file stream (files are taken in the
 order they arrive, which is landing order) and folds each micro-batch into
 the warehouse in ``foreachBatch`` with the same operators as the batch jobs.
-A micro-batch commits under an id derived from its batch id, so a batch
-retried after a failure is written once; the stream's checkpoint records
+A micro-batch commits with its source: an identity kept in the stream's
+checkpoint and the batch's number.  A batch retried after a failure is therefore
+written once, and a new checkpoint starts anew.  The checkpoint also records
 which files were read, so a stopped stream resumes where it stopped.  No
 watermark is used: the warehouse itself is the state, so nothing is ever
 expired for lateness.
@@ -12,6 +13,8 @@ expired for lateness.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,5 +42,17 @@ def run_available(df: DataFrame, handler, checkpoint: str, name: str) -> Streami
     return query
 
 
-def batch_commit_id(stream: str, batch_id: int) -> str:
-    return f"{stream}-{batch_id:012d}"
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the stream that owns ``checkpoint``, made on its first start."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{checkpoint.rstrip('/')}/identity")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder) and (names := [s.getPath().getName() for s in fs.listStatus(folder)]):
+        return min(names)
+    name = uuid.uuid4().hex
+    fs.create(jvm.org.apache.hadoop.fs.Path(folder, name), True).close()
+    return name
+
+
+def batch_source(stream: str, identity: str, batch_id: int) -> str:
+    return f"{stream}-{identity}-{batch_id}"

@@ -18,19 +18,20 @@ from tunestack.operators.history import PAIR
 from tunestack.plans.chart_store import APPLIED, snapshot_list
 from tunestack.plans.pipelines import QUARANTINE, REJECTED, _conform, write_history
 from tunestack.sources import landed
-from tunestack.sources.warehouse import Warehouse
-from tunestack.streaming import batch_commit_id, landed_stream, run_available
+from tunestack.sources.warehouse import Warehouse, new_id
+from tunestack.streaming import batch_source, landed_stream, run_available, stream_identity
 
 
-def fold_page_batch(wh: Warehouse, raw: DataFrame, commit_id: str, reentry: str = "drop") -> None:
+def fold_page_batch(wh: Warehouse, raw: DataFrame, source: str, reentry: str = "drop") -> None:
     """Fold one batch of landed pages into a new version of fact_top_50.
 
     The (listener, range) pairs the batch touches are rebuilt in one pass from
     all their pages so far, which puts late snapshots and late pages in their
     place in time; every other pair's history is carried over unchanged.
     """
-    if wh.is_committed(commit_id):
+    if wh.committed_as(source):
         return
+    commit_id = new_id()
     wh.write_batch("landed_chart_pages", raw, commit_id)
     batch = wh.spark.read.schema(schemas.CHART_PAGES).parquet(wh.path("landed_chart_pages", f"batch={commit_id}"))
     pairs = batch.select(*PAIR).distinct().cache()
@@ -58,18 +59,20 @@ def fold_page_batch(wh: Warehouse, raw: DataFrame, commit_id: str, reentry: str
         hist = hist.unionByName(prior.join(pairs, PAIR, "left_anti"))
         snaps = snaps.unionByName(applied.join(pairs, PAIR, "left_anti"))
     write_history(wh, hist, snaps, commit_id)
-    wh.commit(commit_id)
+    wh.commit(commit_id, source)
     rows.unpersist()
     pairs.unpersist()
 
 
 def stream_charts(spark: SparkSession, source_dir: str, warehouse: str, checkpoint: str,
-                  files_per_batch: int | None = 1, reentry: str = "drop") -> DataFrame:
+                  files_per_batch: int | None = None, reentry: str = "drop") -> DataFrame:
     """Run the chart stream over every file now in ``source_dir``; returns the history."""
     wh = Warehouse(spark, warehouse)
 
+    identity = stream_identity(spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold_page_batch(wh, batch, batch_commit_id("charts", batch_id), reentry)
+        fold_page_batch(wh, batch, batch_source("charts", identity, batch_id), reentry)
 
     run_available(landed_stream(spark, source_dir, "chart_pages", files_per_batch), handle, checkpoint, "stream_charts")
     out = wh.read_latest("fact_top_50")

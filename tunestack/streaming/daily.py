@@ -1,7 +1,8 @@
 """Daily listening kept current while play polls stream in.
 
 Each micro-batch appends its unseen plays to the play log (as the play
-stream does) and recomputes only the (listener, day) rows those plays touch,
+stream does) and recomputes only the (listener, day) rows touched by log
+batches that the daily table has not taken in yet, whoever wrote them,
 from the play log itself, so a late play updates the day it belongs to and a
 repeated play changes nothing.  The daily table is versioned: the new
 version is the untouched rows of the previous one plus the recomputed rows.
@@ -15,8 +16,8 @@ from pyspark.sql import types as T
 
 from tunestack.operators import play_analytics
 from tunestack.plans.landing import Landing
-from tunestack.sources.warehouse import Warehouse
-from tunestack.streaming import batch_commit_id, landed_stream, run_available
+from tunestack.sources.warehouse import Warehouse, new_id
+from tunestack.streaming import batch_source, landed_stream, run_available, stream_identity
 from tunestack.streaming.plays import ingest_poll_batch
 
 DAILY = T.StructType([
@@ -24,26 +25,31 @@ DAILY = T.StructType([
     T.StructField("plays", T.LongType()), T.StructField("distinct_tracks", T.LongType()),
     T.StructField("listened_ms", T.LongType()), T.StructField("unknown_tracks", T.LongType()),
 ])
+TAKEN = T.StructType([T.StructField("log_batch", T.StringType())])
 DAY = ["listener_id", "play_date"]
 
 
 def stream_daily_listening(spark: SparkSession, source_dir: str, lookup_root: str, warehouse: str,
-                           checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                           checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the daily-listening stream over every file now in ``source_dir``."""
     wh = Warehouse(spark, warehouse)
     lookups = Landing(spark, lookup_root).pin("dim_track", "dim_album", "artist_versions")
     dim_track = lookups.dim_track
 
+    identity = stream_identity(spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cid = batch_commit_id("daily", batch_id)
-        if wh.is_committed(cid):
+        source = batch_source("daily", identity, batch_id)
+        if wh.committed_as(source):
             return
-        log_id = batch_commit_id("daily-log", batch_id)
-        added = ingest_poll_batch(wh, lookups, batch, log_id)
-        if added is None:  # the log part committed before a stop: take it from the log
-            added = wh.spark.read.schema("listener_id long, track_id string, played_at timestamp_ntz").parquet(
-                wh.path("fact_recently_played", f"batch={log_id}")
-            )
+        cid = new_id()
+        added = ingest_poll_batch(wh, lookups, batch, batch_source("daily-log", identity, batch_id))
+        if added is not None:
+            added.unpersist()
+        # One row for each log batch ever written, so both lists stay short.
+        taken = {r["log_batch"] for r in wh.read_batches("daily_log_batches", TAKEN).collect()}
+        fresh_ids = [i for i in wh.batch_ids("fact_recently_played") if i not in taken]
+        added = wh.read_batches("fact_recently_played", ids=fresh_ids)
         touched = added.where(F.col("played_at").isNotNull()).select(
             "listener_id", F.to_date("played_at").alias("play_date")
         ).distinct().cache()
@@ -53,9 +59,9 @@ def stream_daily_listening(spark: SparkSession, source_dir: str, lookup_root: st
         prev = wh.read_latest("daily_listening", DAILY)
         keep = prev.join(touched, DAY, "left_anti") if prev is not None else spark.createDataFrame([], DAILY)
         wh.write_version("daily_listening", keep.unionByName(fresh.select(*DAILY.fieldNames())), cid)
-        wh.commit(cid)
+        wh.write_batch("daily_log_batches", spark.createDataFrame([(i,) for i in fresh_ids], TAKEN), cid)
+        wh.commit(cid, source)
         touched.unpersist()
-        added.unpersist()
 
     run_available(landed_stream(spark, source_dir, "play_polls", files_per_batch), handle, checkpoint, "stream_daily")
     out = wh.read_latest("daily_listening", DAILY)

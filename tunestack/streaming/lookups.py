@@ -27,8 +27,8 @@ from tunestack import schemas
 from tunestack.operators import dimensions, flatten
 from tunestack.plans.pipelines import QUARANTINE, _conform
 from tunestack.sources import landed
-from tunestack.sources.warehouse import Warehouse
-from tunestack.streaming import batch_commit_id, run_available
+from tunestack.sources.warehouse import Warehouse, new_id
+from tunestack.streaming import batch_source, run_available, stream_identity
 
 LOOKUP_TABLES = ["track_lookups", "feature_lookups", "artist_lookups", "album_lookups"]
 BASE = [c for c in schemas.DIM_TRACK.fieldNames() if c not in schemas.FEATURE_NAMES]
@@ -49,9 +49,10 @@ def dim_track_view(wh: Warehouse) -> DataFrame:
     return base.join(feats, "track_id", "left").select(*schemas.DIM_TRACK.fieldNames())
 
 
-def fold_lookup_batch(wh: Warehouse, batch: DataFrame, commit_id: str) -> None:
-    if wh.is_committed(commit_id):
+def fold_lookup_batch(wh: Warehouse, batch: DataFrame, source: str) -> None:
+    if wh.committed_as(source):
         return
+    commit_id = new_id()
     parsed = {t: _well_formed(batch, t) for t in LOOKUP_TABLES}
     bad = reduce(DataFrame.unionByName, [
         p.where(F.col("malformed")).select(
@@ -93,12 +94,12 @@ def fold_lookup_batch(wh: Warehouse, batch: DataFrame, commit_id: str) -> None:
     wh.write_batch("artist_versions", _conform(art_add, schemas.DIM_ARTIST), commit_id)
     wh.write_batch("dim_album", _conform(alb_add, schemas.DIM_ALBUM), commit_id)
     wh.write_batch("dim_artist", _conform(dim_artist_add, schemas.DIM_ARTIST), commit_id)
-    wh.commit(commit_id)
+    wh.commit(commit_id, source)
     base_add.unpersist()
     art_add.unpersist()
 
 
-def lookup_stream(spark: SparkSession, sources: dict[str, str], files_per_batch: int | None = 1) -> DataFrame:
+def lookup_stream(spark: SparkSession, sources: dict[str, str], files_per_batch: int | None = None) -> DataFrame:
     streams = []
     for t in LOOKUP_TABLES:
         reader = spark.readStream.schema(schemas.LOOKUP)
@@ -109,15 +110,17 @@ def lookup_stream(spark: SparkSession, sources: dict[str, str], files_per_batch:
 
 
 def stream_lookups_into_dimensions(spark: SparkSession, sources: dict[str, str], warehouse: str,
-                                   checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                                   checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Fold the lookup streams into the dimensions; returns dim_track afterwards.
 
     ``sources`` maps each lookup table name to the folder receiving its files.
     """
     wh = Warehouse(spark, warehouse)
 
+    identity = stream_identity(spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fold_lookup_batch(wh, batch, batch_commit_id("lookups", batch_id))
+        fold_lookup_batch(wh, batch, batch_source("lookups", identity, batch_id))
 
     run_available(lookup_stream(spark, sources, files_per_batch), handle, checkpoint, "stream_lookups")
     return dim_track_view(wh)

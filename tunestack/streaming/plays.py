@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from tunestack import schemas
 from tunestack.operators import flatten, plays
 from tunestack.plans.landing import Landing
-from tunestack.plans.pipelines import INGESTED, QUARANTINE, _conform, stage_dimensions
+from tunestack.plans.pipelines import INGESTED, QUARANTINE, _conform, played_tracks, stage_dimensions
 from tunestack.sources import landed
-from tunestack.sources.warehouse import Warehouse
-from tunestack.streaming import batch_commit_id, landed_stream, run_available
+from tunestack.sources.warehouse import Warehouse, new_id
+from tunestack.streaming import batch_source, landed_stream, run_available, stream_identity
 
 
-def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, commit_id: str) -> DataFrame | None:
+def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, source: str) -> DataFrame | None:
     """Fold one batch of landed poll rows into fact_recently_played.
 
     Returns the plays the batch added (None when the batch was already committed).
     """
-    if wh.is_committed(commit_id):
+    if wh.committed_as(source):
         return None
+    commit_id = new_id()
     parsed = landed.with_entries(landed.distinct_responses(raw), "play_polls")
     bad = parsed.where(F.col("malformed")).select(
         F.lit("play_polls").alias("table"), "response_id", "listener_id", "fetched_at", "reason", "payload"
@@ -32,16 +33,16 @@ def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, commit_id
     ).cache()
     batch = plays.dedupe_plays(flatten.play_elements(polls, lookups.zone))
     add = plays.new_plays(wh.read_batches("fact_recently_played"), batch).cache()
-    stage_dimensions(wh, lookups, commit_id, add.where(F.col("track_id").isNotNull()).select("track_id"))
+    stage_dimensions(wh, lookups, commit_id, played_tracks(wh, add))
     wh.write_batch("fact_recently_played", _conform(add, schemas.FACT_PLAYS), commit_id)
     wh.write_batch("ingested_polls", polls.select("response_id"), commit_id)
-    wh.commit(commit_id)
+    wh.commit(commit_id, source)
     polls.unpersist()
     return add
 
 
 def stream_plays(spark: SparkSession, source_dir: str, lookup_root: str, warehouse: str,
-                 checkpoint: str, files_per_batch: int | None = 1) -> DataFrame:
+                 checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
     """Run the play stream over every file now in ``source_dir``; returns the play log.
 
     ``lookup_root`` holds the catalogue lookups the dimensions load from.
@@ -49,8 +50,10 @@ def stream_plays(spark: SparkSession, source_dir: str, lookup_root: str, warehou
     wh = Warehouse(spark, warehouse)
     lookups = Landing(spark, lookup_root).pin("dim_track", "dim_album", "artist_versions")
 
+    identity = stream_identity(spark, checkpoint)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = ingest_poll_batch(wh, lookups, batch, batch_commit_id("plays", batch_id))
+        added = ingest_poll_batch(wh, lookups, batch, batch_source("plays", identity, batch_id))
         if added is not None:
             added.unpersist()
 
