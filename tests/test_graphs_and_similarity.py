@@ -60,7 +60,7 @@ def test_similar_listeners_match_brute_force_across_blocks(spark):
     sets[99] = {"only-mine"}
     rows = [(lid, t) for lid, s in sets.items() for t in s]
     df = spark.createDataFrame(rows, "listener_id long, track_id string")
-    for block in (7, 1000):
+    for block in (2, 7, 1000):  # blocks of two leave some blocks empty
         got = sorted((r.listener_id, r.position, r.other_listener_id, round(r.jaccard, 12))
                      for r in similar_listeners(df, k=10, block_size=block).collect())
         assert got == _brute_similar(sets, 10)

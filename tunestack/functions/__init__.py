@@ -4,6 +4,7 @@ from tunestack.functions.dates import parse_release_date
 from tunestack.functions.time import (
     DEFAULT_ZONE,
     OPEN_END_TEXT,
+    hour_number,
     instant_seconds,
     open_end,
     utc_wall_clock,
@@ -13,6 +14,7 @@ from tunestack.functions.time import (
 __all__ = [
     "DEFAULT_ZONE",
     "OPEN_END_TEXT",
+    "hour_number",
     "instant_seconds",
     "open_end",
     "parse_release_date",

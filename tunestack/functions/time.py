@@ -43,3 +43,8 @@ def utc_wall_clock(seconds: Column) -> Column:
 def wall_clock(seconds: Column, zone: str = DEFAULT_ZONE) -> Column:
     """Epoch seconds as wall-clock time in ``zone``, without a zone."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(seconds))
+
+
+def hour_number(wall_clock: Column) -> Column:
+    """Hours since 1970 on the same wall clock: a key that splits long histories."""
+    return F.unix_date(F.to_date(wall_clock)) * 24 + F.hour(wall_clock)

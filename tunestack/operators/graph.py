@@ -61,8 +61,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
 
 def artist_collaboration_components(dim_track: DataFrame) -> DataFrame:
     """(artist_id, component_id, component_size) for every credited artist."""
-    nodes = dim_track.select(F.explode("artist_ids").alias("id")).where(F.col("id").isNotNull()).distinct()
-    labels = connected_components(nodes, collaboration_edges(dim_track))
+    # Every round reads the edges, so they and the credits they come from are computed once.
+    credits = dim_track.select("artist_ids").checkpoint()
+    nodes = credits.select(F.explode("artist_ids").alias("id")).where(F.col("id").isNotNull()).distinct()
+    labels = connected_components(nodes, collaboration_edges(credits).checkpoint())
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).cast("int").alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("id").alias("artist_id"), F.col("component").alias("component_id"), "component_size"

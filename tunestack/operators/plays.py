@@ -7,8 +7,8 @@ per element of every distinct response.
 
 Windows over one listener's whole history would put a shared account (which
 can hold a large share of all plays) into a single task.  Ordered work here is
-therefore partitioned by (listener, local day), whose size a day of listening
-bounds, and days are stitched together with a small per-day table.
+therefore partitioned by (listener, local hour), and the hours are stitched
+together with a small table of one row per listener and active hour.
 """
 
 from __future__ import annotations
@@ -16,7 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunestack.functions import hour_number
+
 PLAY_KEY = ["listener_id", "track_id", "played_at"]
+RANGES = ("short_term", "medium_term", "long_term")
 
 
 def dedupe_plays(elements: DataFrame) -> DataFrame:
@@ -61,48 +64,42 @@ def top_tracks(plays: DataFrame, as_of: str, n: int = 50, offset: int = 0) -> Da
     """Each listener's top tracks of the three ranges, counted from the play log.
 
     Look-backs end just before ``as_of``: 28 days, 6 calendar months and all
-    time.  Ties go to the smaller track id.  One conditional aggregation
-    counts all three ranges, so the plays are scanned and shuffled once.
+    time.  Ties go to the smaller track id.
     """
-    t = F.lit(as_of).cast("timestamp_ntz")
-    p = plays.where(
-        F.col("track_id").isNotNull() & F.col("played_at").isNotNull() & (F.col("played_at") < t)
-    )
-    counts = p.groupBy("listener_id", "track_id").agg(
-        F.count(F.when(F.col("played_at") >= t - F.expr("INTERVAL 28 DAYS"), True)).alias("short_term"),
-        F.count(F.when(F.col("played_at") >= _minus_months(t, 6), True)).alias("medium_term"),
-        F.count(F.lit(1)).alias("long_term"),
-    )
-    stacked = counts.select(
-        "listener_id",
-        "track_id",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(r).alias("time_range"), F.col(r).alias("plays"))
-                for r in ("short_term", "medium_term", "long_term")
-            ])
-        ).alias("r"),
-    ).select("listener_id", "track_id", "r.time_range", "r.plays").where(F.col("plays") > 0)
-    return _rank_top(stacked, n, offset)
+    end = F.lit(as_of).cast("timestamp_ntz")
+    before = plays.where(F.col("played_at") < end)
+    return _rank_top(_range_counts(before, dict.fromkeys(RANGES, end)), n, offset)
 
 
 def top_tracks_for_windows(plays: DataFrame, windows: DataFrame, n: int = 50) -> DataFrame:
     """Top tracks per (listener_id, time_range) for a per-pair ``as_of``.
 
-    ``windows`` holds (listener_id, time_range, as_of), one row per pair.
+    ``windows`` holds (listener_id, time_range, as_of), one row per pair.  The
+    pairs of a listener become one row, so the join copies no play.
     """
-    p = plays.where(F.col("track_id").isNotNull() & F.col("played_at").isNotNull())
-    w = windows.select("listener_id", "time_range", F.col("as_of").cast("timestamp_ntz"))
-    start = (
-        F.when(F.col("time_range") == "short_term", F.col("as_of") - F.expr("INTERVAL 28 DAYS"))
-        .when(F.col("time_range") == "medium_term", _minus_months(F.col("as_of"), 6))
-    )
-    in_range = (F.col("time_range") == "long_term") | (F.col("played_at") >= start)
-    joined = p.join(w, "listener_id").where((F.col("played_at") < F.col("as_of")) & in_range)
-    counts = joined.groupBy("listener_id", "time_range", "track_id").agg(
-        F.count(F.lit(1)).alias("plays")
+    ends = windows.groupBy("listener_id").agg(*[
+        F.max(F.when(F.col("time_range") == r, F.col("as_of").cast("timestamp_ntz"))).alias(f"_{r}") for r in RANGES
+    ])
+    return _rank_top(_range_counts(plays.join(ends, "listener_id"), {r: F.col(f"_{r}") for r in RANGES}), n, 0)
+
+
+def _range_counts(plays: DataFrame, ends: dict[str, Column]) -> DataFrame:
+    """Plays per (listener_id, time_range, track_id) before each range's end.
+
+    One conditional aggregation counts all ranges, so the plays are scanned
+    and shuffled once.  A range whose end is NULL has no plays.
+    """
+    at = F.col("played_at")
+    inside = {r: at < end for r, end in ends.items()}
+    inside["short_term"] &= at >= ends["short_term"] - F.expr("INTERVAL 28 DAYS")
+    inside["medium_term"] &= at >= _minus_months(ends["medium_term"], 6)
+    counts = plays.where(F.col("track_id").isNotNull() & at.isNotNull()).groupBy("listener_id", "track_id").agg(
+        *[F.count(F.when(inside[r], True)).alias(r) for r in RANGES]
     )
-    return _rank_top(counts, n, 0)
+    by_range = F.explode(F.array(*[F.struct(F.lit(r).alias("time_range"), F.col(r).alias("plays")) for r in RANGES]))
+    return counts.select("listener_id", "track_id", by_range.alias("r")).select(
+        "listener_id", "track_id", "r.time_range", "r.plays"
+    ).where(F.col("plays") > 0)
 
 
 def _rank_top(counts: DataFrame, n: int, offset: int) -> DataFrame:
@@ -137,12 +134,12 @@ def _within(later: Column, earlier: Column, gap_minutes: int) -> Column:
     return later <= earlier + F.make_dt_interval(mins=F.lit(gap_minutes))
 
 
-def _day_order(plays: DataFrame, gap_minutes: int) -> DataFrame:
-    """Plays with their local day, in-day predecessor and in-day session starts."""
+def _hour_order(plays: DataFrame, gap_minutes: int) -> DataFrame:
+    """Plays with their local hour, predecessor and session starts within it."""
     p = plays.where(F.col("played_at").isNotNull()).select(
-        "listener_id", "track_id", "played_at", F.to_date("played_at").alias("day")
+        "listener_id", "track_id", "played_at", hour_number(F.col("played_at")).alias("hour")
     )
-    w = Window.partitionBy("listener_id", "day").orderBy(
+    w = Window.partitionBy("listener_id", "hour").orderBy(
         F.col("played_at"), F.col("track_id").asc_nulls_last()
     )
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -159,9 +156,9 @@ def _day_order(plays: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _day_links(ordered: DataFrame, gap_minutes: int) -> DataFrame:
-    """Per (listener, day): how its first play links to the previous active day."""
-    days = ordered.groupBy("listener_id", "day").agg(
+def _hour_links(ordered: DataFrame, gap_minutes: int) -> DataFrame:
+    """Per (listener, hour): how its first play links to the previous active hour."""
+    hours = ordered.groupBy("listener_id", "hour").agg(
         F.min("played_at").alias("first_at"),
         F.max("_sub").alias("subs"),
         F.max(F.when(F.col("_starts"), F.col("played_at"))).alias("last_sub_start"),
@@ -169,34 +166,34 @@ def _day_links(ordered: DataFrame, gap_minutes: int) -> DataFrame:
             F.struct(F.col("played_at"), F.col("track_id").isNull(), F.col("track_id"))
         ).alias("_last"),
     )
-    by_day = Window.partitionBy("listener_id").orderBy("day")
-    before = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last_at = F.lag(F.col("_last.played_at")).over(by_day)
+    by_hour = Window.partitionBy("listener_id").orderBy("hour")
+    before = by_hour.rowsBetween(Window.unboundedPreceding, -1)
+    prev_last_at = F.lag(F.col("_last.played_at")).over(by_hour)
     cont = prev_last_at.isNotNull() & _within(F.col("first_at"), prev_last_at, gap_minutes)
-    days = days.withColumn("_cont", cont).withColumn(
-        "_prev_last_track", F.lag(F.col("_last.track_id")).over(by_day)
+    hours = hours.withColumn("_cont", cont).withColumn(
+        "_prev_last_track", F.lag(F.col("_last.track_id")).over(by_hour)
     )
-    # Start of the session still open at the end of each day.
+    # Start of the session still open at the end of each hour.
     tail = F.when((F.col("subs") > 1) | ~F.col("_cont"), F.col("last_sub_start"))
-    days = days.withColumn("_tail", tail)
+    hours = hours.withColumn("_tail", tail)
     head = F.when(F.col("_cont"), F.last("_tail", ignorenulls=True).over(before)).otherwise(
         F.col("first_at")
     )
-    days = days.withColumn("head_start", head)
-    return days.select(
-        "listener_id", "day", "head_start", "_cont",
+    hours = hours.withColumn("head_start", head)
+    return hours.select(
+        "listener_id", "hour", "head_start", "_cont",
         F.when(F.col("_cont"), F.col("_prev_last_track")).alias("carry_track"),
     )
 
 
 def session_rows(plays: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Plays with non-null played_at and the start of the session each belongs to."""
-    # The ordered plays feed both the per-day links and the rows themselves;
+    # The ordered plays feed both the per-hour links and the rows themselves;
     # a reliable checkpoint computes them once (the two branches prune
     # different columns, so Spark could not share the work by itself).
-    ordered = _day_order(plays, gap_minutes).checkpoint()
-    links = _day_links(ordered, gap_minutes)
-    joined = ordered.join(links, ["listener_id", "day"])
+    ordered = _hour_order(plays, gap_minutes).checkpoint()
+    links = _hour_links(ordered, gap_minutes)
+    joined = ordered.join(links, ["listener_id", "hour"])
     start = F.when(F.col("_sub") == 1, F.col("head_start")).otherwise(F.col("_sub_start"))
     prev_track = F.when(F.col("_prev_at").isNull(), F.col("carry_track")).when(
         ~F.col("_starts"), F.col("_prev_track")

@@ -25,10 +25,10 @@ def _block_pair_topk(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
     out = []
     sides = {s: g for s, g in pdf.groupby("side")}
     a = sides.get(0)
-    b = sides.get(1, a)
+    same = pdf["_lo"].iat[0] == pdf["_hi"].iat[0]
+    b = a if same else sides.get(1)
     if a is None or b is None:
         return pd.DataFrame({"listener_id": [], "other_listener_id": [], "jaccard": []})
-    same = 1 not in sides
     tracks = pd.Index(pd.unique(pd.concat([a["track_id"], b["track_id"]])))
     la = np.sort(a["listener_id"].unique())
     lb = np.sort(b["listener_id"].unique())

@@ -75,11 +75,15 @@ class Landing:
         """Elements of distinct well-formed polls."""
         return flatten.play_elements(self.parsed("play_polls"), self.zone)
 
+    @cached_property
+    def play_copies(self) -> DataFrame:
+        """Elements of all well-formed polls, plays repeated as often as they were reported."""
+        return flatten.play_elements(self.parsed("play_polls", distinct=False), self.zone)
+
     @cached_property
     def plays(self) -> DataFrame:
         """The deduplicated play log (listener_id, track_id, played_at)."""
-        copies = flatten.play_elements(self.parsed("play_polls", distinct=False), self.zone)
-        return plays.dedupe_plays(copies)
+        return plays.dedupe_plays(self.play_copies)
 
     # ------------------------------------------------------------ catalogue
     @cached_property

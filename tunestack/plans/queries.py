@@ -402,7 +402,7 @@ def listener_activity(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate
 
 def approx_listeners_per_track(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_listeners_per_track(Landing(spark, root).plays)
+    return sketches.approx_listeners_per_track(Landing(spark, root).play_copies)
 
 
 def approx_distinct_tracks_per_listener(spark: SparkSession, root: str) -> DataFrame:
@@ -415,12 +415,9 @@ def approx_heavy_hitter_tracks(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     lnd = Landing(spark, root)
-    # One value per play, repeats counted; the join's hot tracks are split by
-    # adaptive skew handling.
-    values = lnd.plays.where(F.col("track_id").isNotNull()).join(
-        lnd.dim_track.select("track_id", "duration_ms").where(F.col("duration_ms").isNotNull()), "track_id"
-    )
-    return sketches.approx_duration_quantiles(values.select("duration_ms"))
+    counts = lnd.plays.where(F.col("track_id").isNotNull()).groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
+    lengths = lnd.dim_track.select("track_id", "duration_ms").where(F.col("duration_ms").isNotNull())
+    return sketches.duration_quantiles(counts.join(lengths, "track_id"))
 
 
 def approx_daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
