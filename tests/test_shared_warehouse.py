@@ -16,7 +16,7 @@ from tunestack.functions.dates import parse_release_date
 from tunestack.plans import pipelines
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse
-from tunestack.streaming import charts, daily, plays
+from tunestack.streaming import charts, daily, lookups, plays
 
 DAY = dt.datetime(2025, 1, 6, 12)
 
@@ -108,3 +108,20 @@ def test_report_outlives_its_session(spark, tmp_path):
     report = pipelines.nightly_refresh(spark, root, str(tmp_path / "wh"))
     kept = Warehouse(spark.newSession(), str(tmp_path / "wh")).read_latest("top_50", report.schema)
     assert kept.count() == report.count() == 1
+
+
+def test_late_features_fill_a_streamed_track_once(spark, tmp_path):
+    def features(response, tempo):
+        return response, DAY, json.dumps([{"id": "T", "tempo": tempo}])
+
+    arrivals = [{"track_lookups": [lookup("T", popularity=5)]}, {"feature_lookups": [features(60, 90.0)]},
+                {"feature_lookups": [features(61, 120.0)], "track_lookups": [lookup("T", popularity=9)]}]
+    seen, wh = [], str(tmp_path / "wh")
+    for tables in arrivals:
+        for name in lookups.LOOKUP_TABLES:
+            spark.createDataFrame(tables.get(name, []), schemas.LOOKUP).write.mode("append").parquet(f"{tmp_path}/in/{name}")
+        out = lookups.stream_lookups_into_dimensions(
+            spark, {name: f"{tmp_path}/in/{name}" for name in lookups.LOOKUP_TABLES}, wh, str(tmp_path / "chk"))
+        seen.append([(r.track_id, r.popularity, r.tempo) for r in out.collect()])
+    assert seen == [[("T", 5, None)], [("T", 5, 90.0)], [("T", 5, 90.0)]]
+    assert Warehouse(spark, wh).read_batches("dim_track").count() == 1

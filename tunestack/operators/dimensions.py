@@ -42,6 +42,14 @@ def build_dim_track(tracks: DataFrame, features: DataFrame) -> DataFrame:
     return t.join(f, "track_id", "left").select(*DIM_TRACK.fieldNames())
 
 
+def fill_features(dim_track: DataFrame, features: DataFrame) -> DataFrame:
+    """Tracks without any feature take their record of ``features``, which has one row per track."""
+    late = features.select("track_id", F.struct(*FEATURE_NAMES).alias("_late"))
+    empty = F.coalesce(*[F.col(c).cast("string") for c in FEATURE_NAMES]).isNull()
+    filled = [F.when(empty, F.col("_late")[c]).otherwise(F.col(c)).alias(c) if c in FEATURE_NAMES else c for c in DIM_TRACK.fieldNames()]
+    return dim_track.join(late, "track_id", "left").select(*filled)
+
+
 def primary_artist_ids(dim_track: DataFrame) -> DataFrame:
     return dim_track.select("artist_id").where(F.col("artist_id").isNotNull()).distinct()
 

@@ -113,6 +113,11 @@ def stage_dimensions(wh: Warehouse, lnd: Landing, commit_id: str,
         raise KeyCheckFailed(f"{bad[0]['table']}: duplicate or null key")
 
 
+def read_dim_track(wh: Warehouse) -> DataFrame:
+    """The track dimension with the features that arrived after their track."""
+    return dimensions.fill_features(wh.read_batches("dim_track"), wh.read_batches("track_features"))
+
+
 def played_tracks(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Tracks of the play log and of a new batch; a lookup may land long after its play."""
     every = wh.read_batches("fact_recently_played").select("track_id").unionByName(batch.select("track_id"))
@@ -208,7 +213,7 @@ def publish_report(spark: SparkSession, landing: str, wh: Warehouse, view: str =
         hist = spark.createDataFrame([], schemas.FACT_CHART)
     song_keys = landed.read_landed(spark, landing, "song_keys")
     out = report.top_50_report(
-        hist, wh.read_batches("dim_track"), wh.read_batches("dim_artist"), wh.read_batches("dim_album"), song_keys
+        hist, read_dim_track(wh), wh.read_batches("dim_artist"), wh.read_batches("dim_album"), song_keys
     )
     cid = new_id()
     wh.write_version(view, out, cid)

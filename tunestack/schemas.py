@@ -113,8 +113,12 @@ FACT_CHART = _struct(
     ("is_current", B), ("valid_from", NTZ), ("valid_to", NTZ),
 )
 
+# The first feature record of each track, kept for tracks that were written before it came.
+TRACK_FEATURES = T.StructType([f for f in DIM_TRACK.fields if f.name == "track_id" or f.name in FEATURE_NAMES])
+
 WAREHOUSE = {
     "dim_track": DIM_TRACK,
+    "track_features": TRACK_FEATURES,
     "dim_artist": DIM_ARTIST,
     "dim_album": DIM_ALBUM,
     "fact_recently_played": FACT_PLAYS,

@@ -5,15 +5,14 @@ single writer folds every micro-batch.  Insert-only tables hold the first
 version of each entity in arrival order, which within each lookup stream is
 fetch order:
 
-* ``dim_track_base`` - track base columns, written once per track;
-* ``track_features`` - the first feature record of each track, so a record
-  arriving after its track fills that track's empty features exactly once;
+* ``dim_track`` - every track once, with its features if they are known by then;
+* ``track_features`` - the first feature record of each track; readers of
+  ``dim_track`` fill features that were empty when the track was written;
 * ``artist_versions`` - the first version of every looked-up artist;
 * ``dim_album`` - the first version of every album.
 
-``dim_track`` is base joined with features, and ``dim_artist`` the artist
-versions of primary artists; both are written alongside as insert-only
-batches of the keys they gain.
+``dim_artist`` holds the artist versions of primary artists and gains them as
+tracks name them.
 """
 
 from __future__ import annotations
@@ -25,17 +24,13 @@ from pyspark.sql import functions as F
 
 from tunestack import schemas
 from tunestack.operators import dimensions, flatten
-from tunestack.plans.pipelines import QUARANTINE, _conform
+from tunestack.plans.pipelines import QUARANTINE, _conform, read_dim_track
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse, new_id
 from tunestack.streaming import batch_source, run_available, stream_identity
 
 LOOKUP_TABLES = ["track_lookups", "feature_lookups", "artist_lookups", "album_lookups"]
 BASE = [c for c in schemas.DIM_TRACK.fieldNames() if c not in schemas.FEATURE_NAMES]
-FEATURES = schemas.T.StructType(
-    [f for f in schemas.DIM_TRACK.fields if f.name == "track_id" or f.name in schemas.FEATURE_NAMES]
-)
-BASE_SCHEMA = schemas.T.StructType([f for f in schemas.DIM_TRACK.fields if f.name in BASE])
 
 
 def _well_formed(batch: DataFrame, table: str) -> DataFrame:
@@ -43,12 +38,6 @@ def _well_formed(batch: DataFrame, table: str) -> DataFrame:
     return landed.with_entries(part, table)
 
 
-def dim_track_view(wh: Warehouse) -> DataFrame:
-    base = wh.read_batches("dim_track_base", BASE_SCHEMA)
-    feats = wh.read_batches("track_features", FEATURES)
-    return base.join(feats, "track_id", "left").select(*schemas.DIM_TRACK.fieldNames())
-
-
 def fold_lookup_batch(wh: Warehouse, batch: DataFrame, source: str) -> None:
     if wh.committed_as(source):
         return
@@ -64,14 +53,16 @@ def fold_lookup_batch(wh: Warehouse, batch: DataFrame, source: str) -> None:
     wh.write_batch("quarantine", _conform(bad.join(have_bad, ["table", "response_id"], "left_anti"), QUARANTINE), commit_id)
     ok = {t: p.where(~F.col("malformed")).drop("malformed", "reason", "payload") for t, p in parsed.items()}
 
-    base_new = dimensions.first_per_key(flatten.flatten_tracks(ok["track_lookups"]), "track_id", BASE[1:])
-    base_have = wh.read_batches("dim_track_base", BASE_SCHEMA)
-    base_add = dimensions.insert_if_absent(base_have, base_new, ["track_id"]).cache()
-
     feat_new = dimensions.first_per_key(
         flatten.flatten_audio_features(ok["feature_lookups"]), "track_id", schemas.FEATURE_NAMES
     )
-    feat_add = dimensions.insert_if_absent(wh.read_batches("track_features", FEATURES), feat_new, ["track_id"])
+    feat_have = wh.read_batches("track_features")
+    feat_add = dimensions.insert_if_absent(feat_have, feat_new, ["track_id"]).cache()
+
+    new = dimensions.first_per_key(flatten.flatten_tracks(ok["track_lookups"]), "track_id", BASE[1:])
+    track_have = wh.read_batches("dim_track")
+    track_add = dimensions.insert_if_absent(track_have, new, ["track_id"]).join(
+        feat_have.unionByName(feat_add), "track_id", "left").cache()
 
     art_new = dimensions.first_per_key(
         flatten.flatten_artists(ok["artist_lookups"]), "artist_id", schemas.DIM_ARTIST.fieldNames()[1:]
@@ -82,20 +73,21 @@ def fold_lookup_batch(wh: Warehouse, batch: DataFrame, source: str) -> None:
     alb_new = dimensions.build_dim_album(flatten.flatten_albums(ok["album_lookups"]))
     alb_add = dimensions.insert_if_absent(wh.read_batches("dim_album"), alb_new, ["album_id"])
 
-    primaries = base_have.unionByName(base_add.select(*BASE)).select("artist_id").where(
+    primaries = track_have.select("artist_id").unionByName(track_add.select("artist_id")).where(
         F.col("artist_id").isNotNull()
     ).distinct()
     versions = art_have.unionByName(art_add)
     dim_artist_add = dimensions.insert_if_absent(
         wh.read_batches("dim_artist"), versions.join(primaries, "artist_id", "left_semi"), ["artist_id"]
     )
-    wh.write_batch("dim_track_base", _conform(base_add, BASE_SCHEMA), commit_id)
-    wh.write_batch("track_features", _conform(feat_add, FEATURES), commit_id)
+    wh.write_batch("dim_track", _conform(track_add, schemas.DIM_TRACK), commit_id)
+    wh.write_batch("track_features", _conform(feat_add, schemas.TRACK_FEATURES), commit_id)
     wh.write_batch("artist_versions", _conform(art_add, schemas.DIM_ARTIST), commit_id)
     wh.write_batch("dim_album", _conform(alb_add, schemas.DIM_ALBUM), commit_id)
     wh.write_batch("dim_artist", _conform(dim_artist_add, schemas.DIM_ARTIST), commit_id)
     wh.commit(commit_id, source)
-    base_add.unpersist()
+    track_add.unpersist()
+    feat_add.unpersist()
     art_add.unpersist()
 
 
@@ -123,4 +115,4 @@ def stream_lookups_into_dimensions(spark: SparkSession, sources: dict[str, str],
         fold_lookup_batch(wh, batch, batch_source("lookups", identity, batch_id))
 
     run_available(lookup_stream(spark, sources, files_per_batch), handle, checkpoint, "stream_lookups")
-    return dim_track_view(wh)
+    return read_dim_track(wh)
