@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunestack.operators.dimensions import VERSION_ORDER
+from tunestack.operators.dimensions import VERSION_ORDER, first_and_latest, first_per_key, primary_artist_ids
 from tunestack.operators.ordinal import global_ordinal
+from tunestack.schemas import DIM_ALBUM, DIM_ARTIST, DIM_TRACK, FEATURE_NAMES
 
 # Request sizes of the catalogue endpoints: ids per lookup request.
 BATCH_SIZES = {"track": 50, "features": 100, "artist": 50, "album": 20}
@@ -156,3 +157,56 @@ def song_key_distribution(dim_track: DataFrame, song_keys: DataFrame) -> DataFra
         F.count(F.lit(1)).alias("tracks"),
         F.count(F.when(F.col("explicit"), True)).alias("explicit_tracks"),
     )
+
+
+def album_artist_agreement(dim_album: DataFrame, album_credits: DataFrame, dim_track: DataFrame) -> DataFrame:
+    """Per album, how many of its known tracks share its first credited artist."""
+    credited = first_per_key(album_credits, "album_id", ["album_artist_id"])
+    tracks = dim_track.groupBy("album_id", "artist_id").agg(F.count(F.lit(1)).alias("_n"))
+    rows = dim_album.select("album_id").join(credited, "album_id", "left").join(tracks, "album_id", "left")
+    same = F.col("artist_id") == F.col("album_artist_id")
+
+    def total(n):
+        return F.coalesce(F.sum(n), F.lit(0)).cast("long")
+
+    return rows.groupBy("album_id", "album_artist_id").agg(
+        total(F.col("_n")).alias("tracks"),
+        total(F.when(same, F.col("_n"))).alias("same_artist"),
+        total(F.when(~same, F.col("_n"))).alias("other_artist"),
+    )
+
+
+def _stale(versions: DataFrame, table: str, columns: dict[str, str]) -> DataFrame:
+    """One row per column with the rows whose first value is not the latest one.
+
+    ``columns`` maps each column to the prefix of its two version structs.
+    """
+    counts = versions.agg(F.count(F.lit(1)).alias("rows"), *[
+        F.count(F.when(~F.col(f"{p}first.{c}").eqNullSafe(F.col(f"{p}latest.{c}")), True)).alias(f"_{c}")
+        for c, p in columns.items()
+    ])
+    per_column = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_{c}").alias("stale")) for c in columns]))
+    return counts.select(F.lit(table).alias("table"), "rows", per_column.alias("c")).select(
+        "table", "c.column", "rows", "c.stale")
+
+
+def stale_dimension_values(tracks: DataFrame, features: DataFrame, artists: DataFrame, albums: DataFrame) -> DataFrame:
+    """Per column of the insert-only dimensions, rows that differ from what the catalogue last returned.
+
+    A track without a feature record is not stale in its feature columns.
+    """
+    base = [c for c in DIM_TRACK.fieldNames()[1:] if c not in FEATURE_NAMES]
+    track_versions = first_and_latest(tracks, "track_id", base)
+    feature_versions = first_and_latest(features, "track_id", FEATURE_NAMES).select(
+        "track_id", F.col("first").alias("feature_first"), F.col("latest").alias("feature_latest"))
+    primary = primary_artist_ids(track_versions.select("first.artist_id"))
+    artist_columns, album_columns = DIM_ARTIST.fieldNames()[1:], DIM_ALBUM.fieldNames()[1:]
+    artist_versions = first_and_latest(artists, "artist_id", artist_columns).join(primary, "artist_id", "left_semi")
+    return _stale(
+        track_versions.join(feature_versions, "track_id", "left"), "dim_track",
+        dict.fromkeys(base, "") | dict.fromkeys(FEATURE_NAMES, "feature_"),
+    ).unionByName(
+        _stale(artist_versions, "dim_artist", dict.fromkeys(artist_columns, ""))
+    ).unionByName(
+        _stale(first_and_latest(albums, "album_id", album_columns), "dim_album", dict.fromkeys(album_columns, ""))
+    )

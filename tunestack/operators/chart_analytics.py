@@ -298,3 +298,20 @@ def listener_chart_diversity(history: DataFrame, dim_track: DataFrame, dim_artis
         F.size(F.array_distinct(F.flatten(F.collect_list(F.coalesce("genres", F.array().cast("array<string>"))))))
         .cast("int").alias("distinct_genres"),
     )
+
+
+def chart_stability(versions: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per time range, the number of stays of tracks in chart slots and their mean length in days.
+
+    ``versions`` is the history in which a returning track starts a new stay.  A
+    stay that is still open counts up to the newest accepted snapshot of its chart.
+    """
+    newest = accepted.groupBy("listener_id", "time_range").agg(F.max("snapshot_at").alias("_newest"))
+    end = F.when(F.col("is_current"), F.col("_newest")).otherwise(F.col("valid_to"))
+    stays = versions.join(newest, ["listener_id", "time_range"]).withColumn("_end", end)
+    days = F.expr("timestampdiff(MICROSECOND, valid_from, _end)") / F.lit(86_400_000_000)
+    return stays.groupBy("time_range").agg(
+        F.count(F.lit(1)).alias("stays"),
+        F.count(F.when(F.col("is_current"), True)).alias("open_stays"),
+        F.avg(days).alias("mean_days"),
+    )

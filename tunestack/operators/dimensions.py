@@ -34,6 +34,14 @@ def first_per_key(df: DataFrame, key: str | list[str], values: list[str],
     return first.select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
 
 
+def first_and_latest(df: DataFrame, key: str, values: list[str], order: list[str] = VERSION_ORDER) -> DataFrame:
+    """Per ``key``, its first and its latest version as the structs ``first`` and ``latest``, in one pass."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.min_by(F.struct(*values), F.struct(*order)).alias("first"),
+        F.max_by(F.struct(*values), F.struct(*order)).alias("latest"),
+    )
+
+
 def build_dim_track(tracks: DataFrame, features: DataFrame) -> DataFrame:
     """One row per track from its first version, with its first feature record."""
     base = [c for c in DIM_TRACK.fieldNames()[1:] if c not in FEATURE_NAMES]

@@ -131,6 +131,18 @@ def flatten_albums(responses: DataFrame) -> DataFrame:
     )
 
 
+def album_credits(responses: DataFrame) -> DataFrame:
+    """Album lookups to the first credited artist of each returned album version."""
+    rows = _explode(responses, ["response_id", "fetched_at"]).where(F.col("e").isNotNull())
+    return rows.select(
+        "response_id",
+        "position",
+        "fetched_at",
+        F.col("e.id").alias("album_id"),
+        F.get(F.col("e.artists.id"), 0).alias("album_artist_id"),
+    )
+
+
 def release_date_texts(responses: DataFrame) -> DataFrame:
     """Every distinct release-date text of the album lookups, with its parsed date."""
     rows = _explode(responses, ["response_id"]).where(F.col("e").isNotNull())

@@ -85,3 +85,23 @@ def similar_listeners(sets: DataFrame, k: int = 10, block_size: int = 256) -> Da
     return cand.withColumn("position", F.row_number().over(w)).where(F.col("position") <= k).select(
         "listener_id", F.col("position").cast("int").alias("position"), "other_listener_id", "jaccard"
     )
+
+
+def recommend_tracks(sets: DataFrame, similar: DataFrame, plays: DataFrame, n: int = 50) -> DataFrame:
+    """Per listener, up to n tracks of similar listeners that they neither charted nor ever played.
+
+    ``sets`` holds (listener_id, track_id) memberships and ``similar`` the rows of
+    :func:`similar_listeners`.  A track scores the summed similarity of the
+    neighbours that have it; ties go to the track more listeners have, then to
+    the smaller id.
+    """
+    theirs = sets.withColumnRenamed("listener_id", "other_listener_id")
+    offers = similar.join(theirs, "other_listener_id").groupBy("listener_id", "track_id").agg(
+        F.round(F.sum("jaccard"), 9).alias("score"), F.count(F.lit(1)).cast("int").alias("neighbours"))
+    had = sets.select("listener_id", "track_id").unionByName(plays.select("listener_id", "track_id"))
+    popularity = sets.groupBy("track_id").agg(F.count(F.lit(1)).alias("_listeners"))
+    order = Window.partitionBy("listener_id").orderBy(
+        F.col("score").desc(), F.col("_listeners").desc(), F.col("track_id"))
+    fresh = offers.join(had, ["listener_id", "track_id"], "left_anti").join(popularity, "track_id")
+    return fresh.withColumn("position", F.row_number().over(order)).where(F.col("position") <= n).select(
+        "listener_id", "position", "track_id", "score", "neighbours")

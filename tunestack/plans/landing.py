@@ -65,6 +65,12 @@ class Landing:
     def history_drop(self) -> DataFrame:
         return self.history("drop")
 
+    @cached_property
+    def all_time_tracks(self) -> DataFrame:
+        """Distinct (listener_id, track_id) of the current all-time charts."""
+        current = self.history_drop.where(F.col("is_current") & (F.col("time_range") == "long_term"))
+        return current.select("listener_id", "track_id").distinct()
+
     # ------------------------------------------------------------ plays
     @cached_property
     def polls(self) -> DataFrame:
@@ -102,6 +108,10 @@ class Landing:
     def albums(self) -> DataFrame:
         return flatten.flatten_albums(self.parsed("album_lookups"))
 
+    @cached_property
+    def album_credits(self) -> DataFrame:
+        return flatten.album_credits(self.parsed("album_lookups"))
+
     @cached_property
     def dim_track(self) -> DataFrame:
         return dimensions.build_dim_track(self.tracks, self.features)

@@ -14,6 +14,7 @@ from tunestack.operators import (
     catalogue,
     chart_analytics,
     clustering,
+    engagement,
     flatten,
     graph,
     history,
@@ -149,6 +150,18 @@ def album_artists(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.album_artists(lnd.dim_album, lnd.dim_track)
 
 
+def album_artist_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the first artist of an album's tracks is the album's own first artist."""
+    lnd = Landing(spark, root)
+    return catalogue.album_artist_agreement(lnd.dim_album, lnd.album_credits, lnd.dim_track)
+
+
+def stale_dimension_values(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per dimension column that no longer match the catalogue."""
+    lnd = Landing(spark, root)
+    return catalogue.stale_dimension_values(lnd.tracks, lnd.features, lnd.artists, lnd.albums)
+
+
 def artist_track_bridge(spark: SparkSession, root: str) -> DataFrame:
     return catalogue.artist_track_bridge(Landing(spark, root).dim_track)
 
@@ -310,11 +323,20 @@ def listener_chart_diversity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_listeners(spark: SparkSession, root: str) -> DataFrame:
-    h = Landing(spark, root).history_drop
-    sets = h.where(F.col("is_current") & (F.col("time_range") == "long_term")).select(
-        "listener_id", "track_id"
-    ).distinct()
-    return similarity.similar_listeners(sets)
+    return similarity.similar_listeners(Landing(spark, root).all_time_tracks)
+
+
+def recommend_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 50 tracks per listener that similar listeners chart and they never played."""
+    lnd = Landing(spark, root).pin("all_time_tracks")
+    sets = lnd.all_time_tracks
+    return similarity.recommend_tracks(sets, similarity.similar_listeners(sets), lnd.plays)
+
+
+def chart_stability_by_range(spark: SparkSession, root: str) -> DataFrame:
+    """How long tracks stay in a chart slot, per time range."""
+    lnd = Landing(spark, root)
+    return chart_analytics.chart_stability(lnd.history("version"), lnd.accepted)
 
 
 # ---------------------------------------------------------------- plays
@@ -399,6 +421,35 @@ def listener_activity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- engagement
+
+def listener_year_review(spark: SparkSession, root: str) -> DataFrame:
+    """Every listener's year: plays, discoveries, favourites and longest streak of days."""
+    lnd = Landing(spark, root)
+    return engagement.year_review(lnd.plays, lnd.dim_track, lnd.dim_artist)
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's new listeners who still listen in later months."""
+    return engagement.retention(Landing(spark, root).plays)
+
+
+def skipped_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """Plays followed by another play of the listener within 30 seconds."""
+    return engagement.skipped_tracks(Landing(spark, root).plays)
+
+
+def plays_with_chart_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Every play with the rank its track then had in the listener's own charts."""
+    lnd = Landing(spark, root)
+    return engagement.plays_with_chart_rank(lnd.play_copies, lnd.history("version"))
+
+
+def weekly_top_50(spark: SparkSession, root: str) -> DataFrame:
+    """The weekly top 50 over all listeners, with each track's past on the chart."""
+    return engagement.weekly_chart(Landing(spark, root).plays)
+
+
 # ---------------------------------------------------------------- approximate
 
 def approx_listeners_per_track(spark: SparkSession, root: str) -> DataFrame:
@@ -422,4 +473,3 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
     return sketches.approx_daily_active_listeners(Landing(spark, root).plays)
-

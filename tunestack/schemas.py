@@ -68,7 +68,7 @@ FEATURE = _struct(("id", S), *[(n, FEATURE_TYPES.get(n, D)) for n in FEATURE_NAM
 ARTIST = _struct(("id", S), ("name", S), ("genres", T.ArrayType(S)), ("popularity", I))
 ALBUM = _struct(
     ("id", S), ("name", S), ("popularity", I), ("release_date", S), ("total_tracks", I),
-    ("tracks", _struct(("items", T.ArrayType(ID_ONLY)))),
+    ("tracks", _struct(("items", T.ArrayType(ID_ONLY)))), ("artists", T.ArrayType(ID_ONLY)),
 )
 
 ELEMENT = {
@@ -98,9 +98,7 @@ def payload_schema(table: str) -> T.DataType:
 DIM_TRACK = _struct(
     ("track_id", S), ("artist_id", S), ("artist_ids", T.ArrayType(S)), ("name", S),
     ("duration_ms", I), ("explicit", B), ("popularity", I), ("album_id", S),
-    *[(n, FEATURE_TYPES.get(n, D)) for n in [
-        "danceability", "energy", "key", "loudness", "mode", "speechiness", "acousticness",
-        "instrumentalness", "liveness", "valence", "tempo", "time_signature"]],
+    *[(n, FEATURE_TYPES.get(n, D)) for n in FEATURE_NAMES],
 )
 DIM_ARTIST = _struct(("artist_id", S), ("name", S), ("genres", T.ArrayType(S)), ("popularity", I))
 DIM_ALBUM = _struct(
