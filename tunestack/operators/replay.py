@@ -1,58 +1,40 @@
 """Replaying accepted snapshots one merge at a time, as repeated runs do.
 
-The merge step only ever touches one slot, so the replay is folded per
-(listener, time range): the pair's rows, bounded by its chart length times
-its snapshot count, are ordered by snapshot time and merged step by step in
-a small pandas helper.  Pairs are spread over tasks by Spark.
+The merge step only ever looks at one slot, so the replay folds each slot's
+entries in time order, with the same rules as :func:`history.merge`: close a
+current version that another track displaces, open the new track unless the
+slot has it (or, under ``"drop"``, ever had it).
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
-
-from tunestack.operators.history import HISTORY_COLUMNS
-
-OPEN = pd.Timestamp("2099-12-31 00:00:00")
-SCHEMA = (
-    "listener_id long, track_id string, rank int, time_range string, is_current boolean, "
-    "valid_from timestamp_ntz, valid_to timestamp_ntz"
-)
-
-
-def _fold(pdf: pd.DataFrame, reentry: str) -> pd.DataFrame:
-    listener, time_range = pdf["listener_id"].iloc[0], pdf["time_range"].iloc[0]
-    rows: list[dict] = []
-    current: dict[int, int] = {}          # rank -> index of its current row
-    held: set[tuple[int, str]] = set()    # (rank, track) ever opened
-    for snapshot_at, snap in pdf.sort_values("snapshot_at").groupby("snapshot_at", sort=True):
-        staged = dict(zip(snap["rank"].tolist(), snap["track_id"].tolist()))
-        closes, opens = [], []
-        for rank, track in staged.items():
-            cur = current.get(rank)
-            if cur is not None and rows[cur]["track_id"] != track:
-                closes.append(cur)
-            if cur is not None and rows[cur]["track_id"] == track:
-                continue
-            if reentry == "drop" and (rank, track) in held:
-                continue
-            opens.append((rank, track))
-        for i in closes:
-            rows[i]["is_current"] = False
-            rows[i]["valid_to"] = snapshot_at
-            current.pop(rows[i]["rank"], None)
-        for rank, track in opens:
-            rows.append({"rank": rank, "track_id": track, "is_current": True,
-                         "valid_from": snapshot_at, "valid_to": OPEN})
-            current[rank] = len(rows) - 1
-            held.add((rank, track))
-    out = pd.DataFrame(rows, columns=["rank", "track_id", "is_current", "valid_from", "valid_to"])
-    out["listener_id"] = listener
-    out["time_range"] = time_range
-    return out[HISTORY_COLUMNS]
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tunestack.functions import open_end
+from tunestack.operators.history import HISTORY_COLUMNS, SLOT
+
+VERSIONS = "array<struct<track_id:string,is_current:boolean,valid_from:timestamp_ntz,valid_to:timestamp_ntz>>"
+
+
+def _merge_step(versions: Column, entry: Column, reentry: str) -> Column:
+    """The versions of a slot after one more snapshot, of which ``entry`` is the slot's row."""
+    track, at = entry["track_id"], entry["snapshot_at"]
+
+    def close_if_displaced(v: Column) -> Column:
+        displaced = v["is_current"] & (v["track_id"] != track)
+        return F.struct(v["track_id"], v["is_current"] & ~displaced, v["valid_from"],
+                        F.when(displaced, at).otherwise(v["valid_to"]))
+
+    held = F.exists(versions, lambda v: (v["track_id"] == track) & (F.lit(reentry == "drop") | v["is_current"]))
+    closed = F.transform(versions, close_if_displaced).cast(VERSIONS)
+    opened = F.array(F.struct(track, F.lit(True), at, open_end())).cast(VERSIONS)
+    return F.when(held, closed).otherwise(F.concat(closed, opened))
 
 
 def replay_in_order(accepted: DataFrame, reentry: str = "drop") -> DataFrame:
     """History after merging every accepted snapshot in time order into an empty one."""
-    rows = accepted.select("listener_id", "time_range", "snapshot_at", "rank", "track_id")
-    return rows.groupBy("listener_id", "time_range").applyInPandas(lambda p: _fold(p, reentry), SCHEMA)
+    entries = F.sort_array(F.collect_list(F.struct("snapshot_at", "track_id")))
+    versions = F.aggregate("entries", F.array().cast(VERSIONS), lambda versions, entry: _merge_step(versions, entry, reentry))
+    slots = accepted.groupBy(*SLOT).agg(entries.alias("entries"))
+    return slots.select(*SLOT, F.inline(versions)).select(*HISTORY_COLUMNS)

@@ -24,7 +24,6 @@ SHARED_ACCOUNT = 999_999_001
 
 # Warehouse tables that hold rows of listeners; each is an append table or a versioned one.
 LISTENER_BATCHES = {
-    "fact_recently_played": schemas.FACT_PLAYS,
     "quarantine": pipelines.QUARANTINE,
     "rejected_snapshots": pipelines.REJECTED,
     "landed_chart_pages": schemas.CHART_PAGES,
@@ -75,6 +74,7 @@ def _copy_warehouse(old: Warehouse, new: Warehouse, their_polls: DataFrame, thei
     cid = new_id()
     for table, schema in LISTENER_BATCHES.items():
         new.write_batch(table, old.read_batches(table, schema).where(~theirs), cid)
+    pipelines.write_plays(new, old.read_batches("fact_recently_played").where(~theirs), cid)
     for table, schema in CATALOGUE.items():
         new.write_batch(table, old.read_batches(table, schema), cid)
     ingested = old.read_batches("ingested_polls", pipelines.INGESTED)

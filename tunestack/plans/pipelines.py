@@ -118,6 +118,21 @@ def read_dim_track(wh: Warehouse) -> DataFrame:
     return dimensions.fill_features(wh.read_batches("dim_track"), wh.read_batches("track_features"))
 
 
+def write_plays(wh: Warehouse, plays_: DataFrame, commit_id: str) -> None:
+    """Append plays to the log, in time order within each file so that :func:`plays_since` can skip most of it."""
+    wh.write_batch("fact_recently_played", _conform(plays_, schemas.FACT_PLAYS).sortWithinPartitions("played_at"), commit_id)
+
+
+def plays_since(wh: Warehouse, times: DataFrame, column: str = "played_at") -> DataFrame:
+    """The timed part of the play log from the earliest of ``times`` on.
+
+    The bound is a constant, so the Parquet scan skips older files and pages.
+    """
+    start = times.agg(F.min(column).cast("string")).first()[0]
+    log = wh.read_batches("fact_recently_played")
+    return log.where(F.col("played_at") >= F.lit(start).cast("timestamp_ntz"))
+
+
 def played_tracks(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Tracks of the play log and of a new batch; a lookup may land long after its play."""
     every = wh.read_batches("fact_recently_played").select("track_id").unionByName(batch.select("track_id"))
@@ -191,10 +206,11 @@ def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = Non
     write_quarantine(wh, spark, landing, ["play_polls"], cid)
     ingested = wh.read_batches("ingested_polls", INGESTED)
     polls = lnd.polls.join(ingested, "response_id", "left_anti").checkpoint()
-    batch = plays.dedupe_plays(flatten.play_elements(polls, lnd.zone))
-    add = plays.new_plays(wh.read_batches("fact_recently_played"), batch)
+    elements = flatten.play_elements(polls, lnd.zone)
+    batch = plays.dedupe_plays(elements)
+    add = plays.new_plays(plays_since(wh, elements), batch)
     stage_dimensions(wh, lnd, cid, played_tracks(wh, batch))
-    wh.write_batch("fact_recently_played", _conform(add, schemas.FACT_PLAYS), cid)
+    write_plays(wh, add, cid)
     wh.write_batch("ingested_polls", polls.select("response_id"), cid)
     wh.commit(cid)
     return wh.read_batches("fact_recently_played")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack import schemas
 from tunestack.operators import flatten, plays
 from tunestack.plans.landing import Landing
-from tunestack.plans.pipelines import INGESTED, QUARANTINE, _conform, played_tracks, stage_dimensions
+from tunestack.plans.pipelines import (
+    INGESTED, QUARANTINE, _conform, played_tracks, plays_since, stage_dimensions, write_plays,
+)
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse, new_id
 from tunestack.streaming import batch_source, landed_stream, run_available, stream_identity
@@ -31,10 +32,10 @@ def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, source: s
     polls = parsed.where(~F.col("malformed")).join(
         wh.read_batches("ingested_polls", INGESTED), "response_id", "left_anti"
     ).cache()
-    batch = plays.dedupe_plays(flatten.play_elements(polls, lookups.zone))
-    add = plays.new_plays(wh.read_batches("fact_recently_played"), batch).cache()
+    elements = flatten.play_elements(polls, lookups.zone)
+    add = plays.new_plays(plays_since(wh, elements), plays.dedupe_plays(elements)).cache()
     stage_dimensions(wh, lookups, commit_id, played_tracks(wh, add))
-    wh.write_batch("fact_recently_played", _conform(add, schemas.FACT_PLAYS), commit_id)
+    write_plays(wh, add, commit_id)
     wh.write_batch("ingested_polls", polls.select("response_id"), commit_id)
     wh.commit(commit_id, source)
     polls.unpersist()
