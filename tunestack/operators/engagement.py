@@ -28,12 +28,13 @@ def _most_played(name: str, plays: str = "plays") -> Column:
 
 def year_review(plays: DataFrame, dim_track: DataFrame, dim_artist: DataFrame) -> DataFrame:
     """Per listener and calendar year: how much they played, what was new, and their favourites."""
-    known = _known(plays)
+    # Totals, genres and streaks all start from these counts, so the play log is built once.
+    daily = _known(plays).groupBy("listener_id", "track_id", F.to_date("played_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("plays")).checkpoint()
     first_year = F.min("year").over(Window.partitionBy("listener_id", "track_id"))
-    tracks = known.groupBy("listener_id", "track_id", F.year("played_at").alias("year")).agg(
-        F.count(F.lit(1)).alias("plays")
+    tracks = daily.groupBy("listener_id", "track_id", F.year("day").alias("year")).agg(
+        F.sum("plays").alias("plays")
     ).withColumn("new", (F.col("year") == first_year).cast("long"))
-    # One row per listener, year and artist serves both the totals and the genres.
     artists = tracks.join(dim_track.select("track_id", "artist_id", "duration_ms"), "track_id", "left").groupBy(
         *YEAR, "artist_id"
     ).agg(
@@ -42,7 +43,7 @@ def year_review(plays: DataFrame, dim_track: DataFrame, dim_artist: DataFrame) -
         F.sum("new").alias("new_tracks"),
         F.coalesce(F.sum(F.col("plays") * F.col("duration_ms")), F.lit(0)).alias("listened_ms"),
         F.min(F.struct((-F.col("plays")).alias("n"), "track_id")).alias("top_track"),
-    ).checkpoint()
+    )
     totals = artists.groupBy(*YEAR).agg(
         *[F.sum(c).cast("long").alias(c) for c in ("plays", "tracks", "new_tracks", "listened_ms")],
         F.count("artist_id").alias("artists"),
@@ -53,15 +54,15 @@ def year_review(plays: DataFrame, dim_track: DataFrame, dim_artist: DataFrame) -
         F.col("genre").isNotNull())
     top_genre = artists.join(genres, "artist_id").groupBy(*YEAR, "genre").agg(F.sum("plays").alias("plays")).groupBy(
         *YEAR).agg(_most_played("genre").alias("top_genre"))
-    return totals.join(top_genre, YEAR, "left").join(_longest_streaks(known), YEAR).select(
+    return totals.join(top_genre, YEAR, "left").join(_longest_streaks(daily), YEAR).select(
         *YEAR, "plays", "tracks", "new_tracks", "artists", "listened_ms",
         "top_track_id", "top_artist_id", "top_genre", "longest_streak",
     )
 
 
-def _longest_streaks(known: DataFrame) -> DataFrame:
+def _longest_streaks(daily: DataFrame) -> DataFrame:
     """Per listener and year, the most consecutive dates that all have a play."""
-    days = known.select("listener_id", F.to_date("played_at").alias("day")).distinct().withColumn("year", F.year("day"))
+    days = daily.select("listener_id", "day").distinct().withColumn("year", F.year("day"))
     # Consecutive dates share their distance to their own position among the year's dates.
     position = F.row_number().over(Window.partitionBy(*YEAR).orderBy("day"))
     streaks = days.withColumn("start", F.date_sub("day", position)).groupBy(*YEAR, "start").agg(
