@@ -97,6 +97,45 @@ def test_near_duplicates_equal_brute_force(texts):
     assert len(set(got.values())) < len(got)
 
 
+def edited(draw, words, edits):
+    words = list(words)
+    for at in draw.sample(range(len(words)), edits):
+        words[at] = f"new{draw.random()}"
+    return words
+
+
+def test_copies_edited_on_their_own_join_their_original(spark):
+    # Made-up texts: each copy is 0.85 like the original, but only 0.73 like the other copies.
+    draw = random.Random(4)
+    original = [f"w{i}" for i in range(600)]
+    rows = [(0, " ".join(original))] + [(i, " ".join(edited(draw, original, 9))) for i in range(1, 200)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.class_id, r.class_size) for r in got} == {(0, 200)}
+
+
+@pytest.mark.parametrize("block_texts", [256, 7])
+def test_families_that_share_buckets_equal_brute_force(spark, monkeypatch, block_texts):
+    # Made-up texts: originals that are too different to join, each with its own copies.
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", block_texts)
+    draw = random.Random(6)
+    template = [f"w{i}" for i in range(600)]
+    texts = []
+    for _ in range(8):
+        family = edited(draw, template, 12)
+        texts += [family] + [edited(draw, family, 9) for _ in range(12)]
+    sets = [{tuple(t[k: k + 5]) for k in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if (n := len(sets[a] & sets[b])) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = sorted((group[a], group[b]), reverse=True)
+                group = [new if g == old else g for g in group]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_duplicates.near_duplicate_classes(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert [r.class_id for r in sorted(got)] == group
+    assert len(set(group)) == 8
+
+
 def test_line_chunks_equal_brute_force(texts):
     docs, own = texts
     seen, want = set(), {}

@@ -7,9 +7,12 @@ register with the probability Jaccard similarity of their weighted shingles.
 Arrivals later than every register's first cannot change it, so the process
 stops early.
 
-Bands of registers propose candidates.  A bucket links its members to two of
-them only, so a bucket of n texts costs 2n pairs, never n^2; groups come from
-the links' connected components.  Links are verified on the whole sets of shingles.
+Bands of registers propose candidates: texts that share a bucket.  Each bucket first
+compares its members with one head, the member that shares most buckets; an original
+with many edited copies is such a head, so one pass joins them at the cost of a pair
+for each copy.  Members that are still in different groups are then compared with each
+other in bounded blocks.  So every pair of candidates is either compared on the whole
+sets of shingles or already in one group.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +33,9 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 25
 ROWS = 5
+# Open members of a bucket are compared in blocks of about so many texts and shingles.
+BLOCK_TEXTS = 256
+BLOCK_SHINGLES = 1 << 20
 
 
 class Shingles:
@@ -128,6 +135,61 @@ def shingle_sets(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(collect, "key binary, shingles array<bigint>")
 
 
+def common_shingles(hashes: np.ndarray, owner: np.ndarray, n_texts: int, columns: int = 4096) -> np.ndarray:
+    """How many distinct shingles each pair of texts shares."""
+    _, number, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    several = times > 1
+    kept = several[number]
+    number, owner = (np.cumsum(several) - 1)[number[kept]], owner[kept]
+    order = np.argsort(number, kind="stable")
+    number, owner = number[order], owner[order]
+    common = np.zeros((n_texts, n_texts), np.float32)
+    for start in range(0, int(several.sum()), columns):
+        low, high = np.searchsorted(number, [start, start + columns])
+        holds = np.zeros((n_texts, columns), np.float32)
+        holds[owner[low:high], number[low:high] - start] = 1
+        common += holds @ holds.T
+    return common.astype(np.int64)
+
+
+def compare_open(members: DataFrame, similarity: float) -> DataFrame:
+    """(src, dst): groups that similar members of one bucket join.
+
+    ``members`` has ``band``, ``i`` and ``j`` (the two blocks to compare), ``block``, ``grp``,
+    ``bands`` and ``shingles``.  A pair is compared in the first bucket that it shares.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        n, none = table.num_rows, pa.table({"src": pa.array([], pa.binary()), "dst": pa.array([], pa.binary())})
+        bands = pc.list_flatten(table["bands"]).to_numpy().reshape(n, -1)
+        _, group = np.unique(np.array([g.hex() for g in table["grp"].to_pylist()]), return_inverse=True)
+        block = table["block"].to_numpy()
+        sizes = pc.list_value_length(table["shingles"]).to_numpy().astype(np.int64)
+        pairs = group[:, None] != group
+        if table["i"][0] != table["j"][0]:
+            pairs &= block[:, None] != block
+        pairs &= np.minimum(sizes[:, None], sizes) >= similarity * np.maximum(sizes[:, None], sizes)
+        for k in range(int(np.argmax(bands[0] == table["band"][0].as_py()))):
+            pairs &= bands[:, k][:, None] != bands[:, k]
+        if not pairs.any():
+            return none
+        common = common_shingles(pc.list_flatten(table["shingles"]).to_numpy(), np.repeat(np.arange(n), sizes), n)
+        alike = pairs & (common >= similarity * (sizes[:, None] + sizes - common))
+        # Each text names the first one that it is joined with, so n texts give fewer than n rows.
+        first, last = np.arange(n), None
+        while last is None or (first != last).any():
+            last, first = first, np.minimum(first, np.where(alike, first, n).min(axis=1))
+        joined = np.flatnonzero(first != np.arange(n))
+        return pa.table({"src": table["grp"].take(pa.array(joined)), "dst": table["grp"].take(pa.array(first[joined]))})
+
+    return members.groupBy("band", "i", "j").applyInArrow(compare, "src binary, dst binary")
+
+
+def both_ways(links: DataFrame, a: str, b: str) -> DataFrame:
+    ways = F.array(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")), F.struct(F.col(b).alias("src"), F.col(a).alias("dst")))
+    return links.select(F.inline(ways))
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY,
                            bands: int = BANDS, rows: int = ROWS, length: int = SHINGLE_WORDS) -> DataFrame:
     """Group documents whose sets of ``length``-word shingles are at least ``similarity`` alike.
@@ -146,11 +208,15 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     path = scratch_dir(spark, "near-duplicates")
     band_keys(texts, bands, rows, length).write.parquet(f"{path}/bands")
-    members = spark.read.parquet(f"{path}/bands").select("key", F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    pairs = members.join(heads, "band").select("key", F.explode(F.array("low", "high")).alias("head"))
-    pairs = pairs.where("key != head").select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct()
-    pairs.write.parquet(f"{path}/pairs")
+    signed = spark.read.parquet(f"{path}/bands")
+    members = signed.select("key", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members.join(shared, "band").write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
+    reach = members.groupBy("key").agg(F.sum("n").alias("reach"))
+    members.join(reach, "key").groupBy("band").agg(F.max(F.struct("reach", "key"))["key"].alias("head")).write.parquet(f"{path}/heads")
+    others = members.join(spark.read.parquet(f"{path}/heads"), "band").where("key != head")
+    others.select(F.least("key", "head").alias("a"), F.greatest("key", "head").alias("b")).distinct().write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
@@ -160,12 +226,26 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = pairs.join(sets.select(F.col("key").alias("a"), F.col("shingles").alias("x")), "a").join(
         sets.select(F.col("key").alias("b"), F.col("shingles").alias("y")), "b").where(
         common >= similarity * (F.size("x") + F.size("y") - common))
-    ways = F.array(F.struct(F.col("a").alias("src"), F.col("b").alias("dst")), F.struct(F.col("b").alias("src"), F.col("a").alias("dst")))
-    links.select(F.inline(ways)).write.parquet(f"{path}/links")
+    both_ways(links, "a", "b").write.parquet(f"{path}/links")
     links = spark.read.parquet(f"{path}/links")
-
     groups = connected_components(links.select(F.col("src").alias("id")), links).select(F.col("id").alias("key"), F.col("component"))
-    group = F.coalesce("component", "key").alias("group")
-    own = own.select("id", "key").join(groups, "key", "left").select("id", group)
+
+    # What the heads left open: members of one bucket in different groups.
+    sizes = sets.select("key", F.size("shingles").alias("size"))
+    rest = others.join(groups, "key", "left").join(sizes, "key").select("band", "key", "size", F.coalesce("component", "key").alias("grp"))
+    rest.write.parquet(f"{path}/rest")
+    rest = spark.read.parquet(f"{path}/rest")
+    blocks = F.ceil(F.greatest(F.count(F.lit(1)) / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).cast("int")
+    still = rest.groupBy("band").agg(F.min("grp").alias("low"), F.max("grp").alias("high"), blocks.alias("blocks")).where("low < high")
+    block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
+    rest = rest.join(still.select("band", "blocks"), "band").withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    rest = rest.select("band", "key", "grp", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    compare_open(rest.join(signed, "key").join(sets, "key"), similarity).distinct().write.parquet(f"{path}/joins")
+    joins = both_ways(spark.read.parquet(f"{path}/joins"), "src", "dst")
+    merged = connected_components(joins.select(F.col("src").alias("id")), joins).select(F.col("id").alias("grp"), F.col("component").alias("merged"))
+
+    own = own.select("id", "key").join(groups, "key", "left").withColumn("grp", F.coalesce("component", "key"))
+    own = own.join(merged, "grp", "left").select("id", F.coalesce("merged", "grp").alias("group"))
     sizes = own.groupBy("group").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return own.join(sizes, "group").select(F.col("id").alias(id_col), "class_id", "class_size")
