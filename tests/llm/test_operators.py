@@ -138,16 +138,23 @@ def test_families_that_share_buckets_equal_brute_force(spark, monkeypatch, block
 
 def test_line_chunks_equal_brute_force(texts):
     docs, own = texts
-    seen, want = set(), {}
+    first, want = {}, {}
     for i in sorted(own):
-        lines, kept = own[i].encode().split(b"\n"), []
-        for start, n in line_chunks.chunk_ranges(lines, line_chunks.MEAN_LINES):
-            chunk = tuple(lines[start: start + n])
-            if n == 1 or chunk not in seen:
-                kept += chunk
-            seen.add(chunk)
-        want[i] = b"\n".join(kept).decode()
-    assert {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(docs).select("doc.doc_id", "text").collect()} == want
+        lines, gone = own[i].split("\n"), set()
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            doc, at = first.setdefault(pair, (i, k))
+            if doc != i or k >= at + 2:
+                gone |= {k, k + 1}
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    got = line_chunks.remove_repeated_chunks(docs).select("doc.doc_id", "text", "n_removed").collect()
+    assert {r.doc_id: (r.text, r.n_removed) for r in got} == want
+
+
+def test_short_and_periodic_runs_are_removed(spark):
+    rows = [(0, "\n".join(f"{k} a\n{k} b\nonly {k}" for k in range(30)))]
+    rows += [(k + 1, f"before {k}\n{k} a\n{k} b\nafter {k}") for k in range(30)] + [(40, "same\n" * 9 + "end")]
+    got = {r.doc_id: r.text for r in line_chunks.remove_repeated_chunks(spark.createDataFrame(rows, "doc_id int, text string")).select("doc.doc_id", "text").collect()}
+    assert got == {0: rows[0][1], 40: "same\nsame\nend"} | {k + 1: f"before {k}\nafter {k}" for k in range(30)}
 
 
 def test_chunk_borders_survive_inserted_lines():

@@ -3,8 +3,10 @@
 Lines are grouped into chunks where a rolling hash over the last lines' hashes
 meets a fixed pattern.  Chunk borders therefore follow the content: a run that
 two documents share is cut alike in both, however many lines come before it.
-Chunks of two or more lines meet by digest; only those that repeat are read
-again and compared byte by byte with their first occurrence.
+Every two adjacent lines are offered as a short chunk too, so a repeated run is
+found to its last line even where no border falls on its ends.  Chunks meet by
+digest; only those that repeat are read again and compared byte by byte with
+their first occurrence.
 """
 
 from __future__ import annotations
@@ -36,20 +38,33 @@ def chunk_ranges(lines: list[bytes], mean_lines: int) -> Iterator[tuple[int, int
             start = i + 1
 
 
+def offered_ranges(lines: list[bytes], mean_lines: int) -> Iterator[tuple[int, int]]:
+    """(first line, line count) of every two adjacent lines and of each longer chunk."""
+    yield from ((i, 2) for i in range(len(lines) - 1))
+    yield from ((start, n) for start, n in chunk_ranges(lines, mean_lines) if n > 2)
+
+
+# Sorted ranges, with those that touch or overlap made one.
+MERGED = """aggregate(array_sort(collect_list(struct(start, n))), cast(array() as array<struct<start: int, n: int>>), (done, r) ->
+    if(r.start <= try_element_at(done, -1).start + try_element_at(done, -1).n,
+       concat(slice(done, 1, size(done) - 1), array(named_struct('start', try_element_at(done, -1).start,
+              'n', greatest(try_element_at(done, -1).n, r.start + r.n - try_element_at(done, -1).start)))),
+       concat(done, array(r))))"""
+
+
 def repeated_chunks(docs: DataFrame, id_col: str, text_col: str, mean_lines: int) -> DataFrame:
-    """(key, ranges): line ranges of each document that equal an earlier chunk of the corpus."""
+    """(key, ranges): separate line ranges of each document that stand earlier in the corpus."""
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, starts, counts, found = [], [], [], []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 lines = text.encode().split(b"\n")
-                for start, n in chunk_ranges(lines, mean_lines):
-                    if n > 1:
-                        keys.append(key)
-                        starts.append(start)
-                        counts.append(n)
-                        found.append(blake2b(b"\n".join(lines[start: start + n]), digest_size=16).digest())
+                for start, n in offered_ranges(lines, mean_lines):
+                    keys.append(key)
+                    starts.append(start)
+                    counts.append(n)
+                    found.append(blake2b(b"\n".join(lines[start: start + n]), digest_size=16).digest())
             yield pa.RecordBatch.from_pydict({
                 "key": pa.array(keys, pa.binary()), "start": pa.array(starts, pa.int32()),
                 "n": pa.array(counts, pa.int32()), "digest": pa.array(found, pa.binary())})
@@ -64,8 +79,10 @@ def repeated_chunks(docs: DataFrame, id_col: str, text_col: str, mean_lines: int
         "key", "r.*", F.struct("id", "key", "r.start").alias("place"),
         F.array_join(F.slice("lines", F.col("r.start") + 1, F.col("r.n")), "\n").alias("chunk"))
     first = texts.groupBy("digest").agg(F.min_by(F.struct("place", "chunk"), "place").alias("first"))
-    later = texts.join(first, "digest").where((F.col("place") != F.col("first.place")) & (F.col("chunk") == F.col("first.chunk")))
-    return later.groupBy("key").agg(F.collect_list(F.struct("start", "n")).alias("ranges"))
+    # A line that repeats back to back overlaps its own first occurrence, which stays.
+    apart = (F.col("key") != F.col("first.place.key")) | (F.col("start") >= F.col("first.place.start") + F.col("n"))
+    later = texts.join(first, "digest").where(apart & (F.col("chunk") == F.col("first.chunk")))
+    return later.groupBy("key").agg(F.expr(MERGED).alias("ranges"))
 
 
 def document_key(id_col: str, text_col: str):
@@ -76,7 +93,7 @@ def document_key(id_col: str, text_col: str):
 
 def remove_repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            mean_lines: int = MEAN_LINES) -> DataFrame:
-    """Remove every multi-line chunk that equals one earlier in the corpus.
+    """Remove every run of two or more lines that stands earlier in the corpus.
 
     "Earlier" goes by id, then by place in the document; the first occurrence stays,
     as do single repeated lines.  Returns one row per row of ``docs``: ``doc`` (the
