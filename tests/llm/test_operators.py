@@ -254,6 +254,16 @@ def test_secrets_are_told_from_other_long_tokens(spark):
     assert {r.secret: r["count"] for r in out} == {True: 60, False: 120}
 
 
+def test_every_long_token_of_a_word_is_a_candidate(spark):
+    # Made-up credentials.
+    one, two = "a1b2c3d4e5f6a7b8c9d0", "Zx9Yw8Vu7Ts6Rq5Po4Nm"
+    rows = [(1, f"export aws_secret_access_key={one}"), (2, f'DATABASE_PASSWORD="{one}"'), (3, f'{{"api_key":"{one}","id":"{two}"}}')]
+    got = secrets.candidates(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {(r.id, r.value, r.before) for r in got} == {
+        (1, one, "export aws_secret_access_key="), (2, one, ' DATABASE_PASSWORD="'),
+        (3, one, ' {"api_key":"'), (3, two, f' {one}","id":"')}
+
+
 def test_odd_rows_keep_their_place(odd_docs, no_docs, labels, spark):
     items = spark.createDataFrame([(None, "no id here"), (1, None)], "item_id int, text string")
     vocabulary = subwords.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
 TOKEN = r"[A-Za-z0-9+/_.@:~-]{16,}=*"
+# The next token of a word and what stands before it; \G keeps the search linear in long words.
+NEXT_TOKEN = rf"\G([\s\S]*?)({TOKEN})"
 CONTEXT_WORDS = 3
 
 # Names that credentials are assigned to.
@@ -35,17 +37,20 @@ FEATURES = ["length", "transitions", "distinct", "digits", "capitals", "coverage
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokens that may be credentials: id, ``word_no``, ``value``, ``before`` and ``after`` (neighbouring words).
 
-    NULL and empty texts have none; a word counts once, by its first long token.
+    NULL and empty texts have none; a word gives a row for each long token with digits.
     """
     words = docs.select(F.col(id_col).alias("id"), F.split(F.coalesce(F.col(text_col), F.lit("")), SPACE).alias("words"))
     long = F.expr("filter(transform(words, (w, i) -> if(length(w) >= 16, struct(i as i, w as w), null)), x -> x is not null)")
     found = words.select("id", "words", F.explode(long).alias("x")).select(
-        "id", F.col("x.i").alias("word_no"), F.regexp_extract("x.w", TOKEN, 0).alias("value"),
+        "id", F.col("x.i").alias("word_no"), F.regexp_extract_all("x.w", F.lit(NEXT_TOKEN), F.lit(2)).alias("value"),
         F.expr(f"array_join(slice(words, greatest(x.i - {CONTEXT_WORDS - 1}, 1), least(x.i, {CONTEXT_WORDS})), ' ')").alias("before"),
         F.expr(f"array_join(slice(words, x.i + 2, {CONTEXT_WORDS}), ' ')").alias("after"),
-        F.regexp_extract("x.w", f"^(.*?){TOKEN}", 1).alias("lead"))
-    # A name and its value may stand in one word, as in key=value.
-    return found.where(F.col("value").rlike("[0-9]")).withColumn("before", F.concat_ws(" ", "before", "lead")).drop("lead")
+        F.regexp_extract_all("x.w", F.lit(NEXT_TOKEN), F.lit(1)).alias("lead"))
+    # A name and its value may stand in one word, as in key=value; a long name is the token before the value.
+    tokens = F.arrays_zip("value", "lead", F.concat(F.array(F.lit("")), "value").alias("last"))
+    found = found.select("id", "word_no", "before", "after", F.explode(tokens).alias("t")).where(F.col("t.value").rlike("[0-9]"))
+    return found.select("id", "word_no", F.col("t.value").alias("value"),
+                        F.concat_ws(" ", "before", F.concat("t.last", "t.lead")).alias("before"), "after")
 
 
 def features(found: DataFrame) -> DataFrame:
