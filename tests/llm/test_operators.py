@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tunestack.llm import contamination, line_chunks, near_duplicates, passages, personal_data, rules, secrets, subwords, toxicity
 from tunestack.llm.co_training import classify_quality
-from tunestack.llm.queries import VOCABULARY
+from tunestack.llm.queries import VOCABULARY, benchmark_contamination
 from tunestack.llm.tagger import Tagger
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -66,6 +66,14 @@ def test_slack_finds_passages_with_an_added_word(spark):
     assert (row.n_hit, row["items"], row.near_items) == (0, [], ["1"])
 
 
+def test_contamination_query_names_near_items(spark, tmp_path):
+    words = [f"w{i}" for i in range(13)]
+    spark.createDataFrame([(7, " ".join(words))], "item_id int, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.createDataFrame([(1, " ".join([*words[:6], "new", *words[6:]]))], "doc_id int, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    row = benchmark_contamination(spark, str(tmp_path)).first()
+    assert (row.n_hit, row.n_items, row.contaminated, row.n_near_items, row.near_items) == (0, 0, False, 1, "7")
+
+
 def test_passages_equal_brute_force(texts):
     docs, own = texts
     seen, want = set(), {}

@@ -23,6 +23,8 @@ from tunestack.llm.subwords import encode_texts, read_definition
 from tunestack.llm.toxicity import learn_lexicon, score_toxicity
 
 VOCABULARY = "word_bpe_49k.json"
+# How many places the words of a benchmark passage may have moved in a near match.
+NEAR_PLACES = 2
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,10 +36,14 @@ def digest(text: Column) -> Column:
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document stand in benchmark items, and in which; over 5% is contaminated."""
-    out = contamination_report(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    """How many words of each document stand in benchmark items, and in which; over 5% is contaminated.
+
+    ``near_items`` also names items whose passages stand there with words added or moved.
+    """
+    out = contamination_report(table(spark, root, "documents"), table(spark, root, "benchmark"), slack=NEAR_PLACES)
     return out.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
-                      digest(F.array_join("items", ",")).alias("items_sha256"), "contaminated")
+                      digest(F.array_join("items", ",")).alias("items_sha256"), "contaminated",
+                      F.size("near_items").cast("bigint").alias("n_near_items"), F.array_join("near_items", ",").alias("near_items"))
 
 
 def repeated_line_chunks(spark: SparkSession, root: str) -> DataFrame:
