@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tunestack.llm.co_training import classify_quality
 from tunestack.llm.contamination import contamination_report
+from tunestack.llm.fingerprints import fingerprint_groups
 from tunestack.llm.line_chunks import remove_repeated_chunks
 from tunestack.llm.near_duplicates import near_duplicate_classes
 from tunestack.llm.passages import remove_repeated_passages
@@ -115,3 +116,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of each document by its content, by its metadata and by both."""
     out = classify_quality(table(spark, root, "documents"), table(spark, root, "labels"))
     return out.select("doc.doc_id", "content", "metadata", "score", "kept")
+
+
+def similar_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of each document and the group that steps of at most two differing bits link it to."""
+    return fingerprint_groups(table(spark, root, "documents"))
