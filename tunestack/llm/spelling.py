@@ -50,44 +50,54 @@ def word_counts(docs: DataFrame, text_col: str = "text", min_letters: int = MIN_
     return texts.mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_times)
 
 
-def node_numbers(letters: np.ndarray) -> np.ndarray:
-    """Numbers of the trie nodes on a word's way: the root and one for each letter."""
-    steps = np.full(len(letters), FACTOR, np.uint64)
-    sums = np.zeros(len(letters) + 1, np.uint64)
-    np.cumsum(mix(letters.astype(np.uint64) + np.uint64(1)) * np.cumprod(steps), out=sums[1:])
-    return mix(sums + np.arange(len(sums), dtype=np.uint64))
+def node_numbers(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Nodes of both tries on the ways of all ``words``: their words, places, and numbers forward and reversed.
 
-
-def node_pairs(words: DataFrame) -> DataFrame:
-    """(prefix, suffix, skips, first, at, id): every pair of nodes that a word (id, word) spans.
-
-    ``skips`` says whether the letter at ``at`` is left out between them, ``first`` that the letter before is
-    another one: of equal letters in a row, each can be replaced, but leaving out any gives the same word.
+    A word has a node at each place before, between and after its letters.
     """
+    sizes = np.array([len(w) for w in words], np.int64)
+    letters = mix(np.frombuffer("".join(words).encode("utf-32-le"), "<u4").astype(np.uint64) + np.uint64(1))
+    word = np.repeat(np.arange(len(words)), sizes)
+    at = np.arange(len(letters)) - (np.cumsum(sizes) - sizes)[word]
+    steps = np.full(int(sizes.max(initial=0)) + 1, FACTOR, np.uint64)
+    steps[0] = 1
+    powers = np.cumprod(steps)
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(letters) + 1, np.uint64)
+        np.cumsum(values, out=sums[1:])
+        return sums
+
+    node_word = np.repeat(np.arange(len(words)), sizes + 1)
+    place = np.arange(len(node_word)) - (np.cumsum(sizes + 1) - sizes - 1)[node_word]
+    start, end = (np.cumsum(sizes) - sizes)[node_word], np.cumsum(sizes)[node_word]
+    forward, back = summed(letters * powers[at]), summed(letters * powers[sizes[word] - 1 - at])
+    prefix = mix(forward[start + place] - forward[start] + place.astype(np.uint64))
+    suffix = mix(back[end] - back[start + place] + (sizes[node_word] - place).astype(np.uint64))
+    return node_word, place, prefix, suffix
+
+
+def node_pairs(words: DataFrame, skips: int) -> DataFrame:
+    """(prefix, suffix, at, id): the pairs of nodes that each word (id, word) spans with ``skips`` (0 or 1) letters between them."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, word in zip(batch.column("id").to_pylist(), batch.column("word").to_pylist(), strict=True):
-                letters = np.frombuffer(word.encode("utf-32-le"), "<u4")
-                prefix, suffix = node_numbers(letters), node_numbers(letters[::-1])[::-1]
-                new = np.append(True, letters[1:] != letters[:-1])[: len(letters)]
-                at = np.concatenate([np.arange(len(letters)), np.arange(len(letters) + 1)])
-                skips = np.arange(len(at)) < len(letters)
-                yield pa.RecordBatch.from_pydict({
-                    "prefix": pa.array(prefix[at].view(np.int64)), "suffix": pa.array(suffix[at + skips].view(np.int64)), "skips": pa.array(skips),
-                    "first": pa.array(np.append(new, np.zeros(len(letters) + 1, bool))), "at": pa.array(at.astype(np.int32)),
-                    "id": pa.array(np.full(len(at), number))})
+            word, place, prefix, suffix = node_numbers(batch.column("word").to_pylist())
+            start = np.flatnonzero(word[: len(word) - skips] == word[skips:])
+            yield pa.RecordBatch.from_pydict({
+                "prefix": pa.array(prefix[start].view(np.int64)), "suffix": pa.array(suffix[start + skips].view(np.int64)),
+                "at": pa.array(place[start].astype(np.int32)), "id": batch.column("id").take(pa.array(word[start]))})
 
-    return words.select("id", "word").mapInArrow(pairs, "prefix bigint, suffix bigint, skips boolean, first boolean, at int, id bigint")
+    return words.select("id", "word").mapInArrow(pairs, "prefix bigint, suffix bigint, at int, id bigint")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
     """(id, near, near_n): all ordered pairs of ``words`` (id, word, n) that one inserted, deleted or replaced letter tells apart."""
-    pairs, nodes = node_pairs(words), ["prefix", "suffix"]
-    other = pairs.select(*nodes, "skips", F.col("id").alias("id2"))
-    skipped = pairs.where("skips").drop("skips")
-    replaced = skipped.join(other.where("skips"), nodes).where("id < id2").select("id", "id2", "at", F.lit(1).alias("more"))
-    shorter = skipped.where("first").join(other.where("not skips"), nodes).select("id", "id2", "at", F.lit(0).alias("more"))
+    nodes = ["prefix", "suffix"]
+    skipped, whole = node_pairs(words, 1), node_pairs(words, 0).select(*nodes, F.col("id").alias("id2"))
+    replaced = skipped.join(skipped.select(*nodes, F.col("id").alias("id2")), nodes).where("id < id2").select("id", "id2", "at", F.lit(1).alias("more"))
+    # Leaving out any of several equal letters in a row gives the same word; that pair counts once.
+    shorter = skipped.join(whole, nodes).groupBy("id", "id2").agg(F.min("at").alias("at"), F.lit(0).alias("more"))
     # The words themselves join only the pairs found, so long ones are not copied for each of their letters.
     found = replaced.union(shorter).join(words, "id").join(words.select(F.col("id").alias("id2"), F.col("word").alias("word2"), F.col("n").alias("n2")), "id2")
     same = F.expr("left(word, at) = left(word2, at) and substring(word, at + 2) = substring(word2, at + 1 + more)")
