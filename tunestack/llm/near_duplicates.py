@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tunestack.llm.words import WordReader, mix, non_space_bytes, run_hashes, text_slices
 from tunestack.operators.graph import connected_components
+from tunestack.operators.skew import join_to_keys
 from tunestack.session import scratch_dir
 
 SHINGLE_WORDS = 5
@@ -245,7 +246,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     joins = both_ways(spark.read.parquet(f"{path}/joins"), "src", "dst")
     merged = connected_components(joins.select(F.col("src").alias("id")), joins).select(F.col("id").alias("grp"), F.col("component").alias("merged"))
 
-    own = own.select("id", "key").join(groups, "key", "left").withColumn("grp", F.coalesce("component", "key"))
-    own = own.join(merged, "grp", "left").select("id", F.coalesce("merged", "grp").alias("group"))
-    sizes = own.groupBy("group").agg(F.min("id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return own.join(sizes, "group").select(F.col("id").alias(id_col), "class_id", "class_size")
+    # Copies of one text are counted before their groups are; hot texts and groups meet theirs without a shuffle.
+    own = own.select("id", "key").checkpoint()
+    keys = own.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    keys = keys.join(groups, "key", "left").withColumn("grp", F.coalesce("component", "key")).join(merged, "grp", "left")
+    keys = keys.select("key", "first", "n", F.coalesce("merged", "grp").alias("group")).checkpoint()
+    sizes = keys.groupBy("group").agg(F.min("first").alias("class_id"), F.sum("n").alias("class_size"))
+    classes = join_to_keys(keys, sizes, "group").select("key", "class_id", "class_size").checkpoint()
+    return join_to_keys(own, classes, "key").select(F.col("id").alias(id_col), "class_id", "class_size")
