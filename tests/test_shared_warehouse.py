@@ -7,13 +7,16 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from compare import normalise
 from tunestack import schemas
 from tunestack.functions.dates import parse_release_date
-from tunestack.plans import pipelines
+from tunestack.plans import chart_store, pipelines, queries
+from tunestack.plans.landing import Landing
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse
 from tunestack.streaming import charts, daily, lookups, plays
@@ -125,3 +128,66 @@ def test_late_features_fill_a_streamed_track_once(spark, tmp_path):
         seen.append([(r.track_id, r.popularity, r.tempo) for r in out.collect()])
     assert seen == [[("T", 5, None)], [("T", 5, 90.0)], [("T", 5, 90.0)]]
     assert Warehouse(spark, wh).read_batches("dim_track").count() == 1
+
+
+def pages_of(root, spark, condition):
+    rows = landed.read_landed(spark, root, "chart_pages").where(condition)
+    return {"chart_pages": [tuple(r) for r in rows.collect()]}
+
+
+def test_stream_continues_a_batch_load(spark, sf0001, tmp_path):
+    handover = "landed_at < timestamp_ntz'2025-01-01'"
+    old = land(spark, tmp_path / "old", **pages_of(sf0001, spark, handover))
+    new = land(spark, tmp_path / "new", **pages_of(sf0001, spark, f"not {handover}"))
+    pipelines.refresh_charts(spark, old, str(tmp_path / "wh"))
+    out = charts.stream_charts(spark, f"{new}/chart_pages.parquet", str(tmp_path / "wh"), str(tmp_path / "c"))
+    want = queries.chart_history_backfill(spark, sf0001)
+    assert normalise(out.collect()) == normalise(want.collect())
+
+
+def test_batch_for_one_listener_writes_one_slice(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    everyone = [(i, i, DAY, DAY, "short_term", 0, json.dumps({"items": [{"id": "X"}]})) for i in range(1, 60)]
+    charts.fold_page_batch(wh, spark.createDataFrame(everyone, schemas.CHART_PAGES), "charts-one-0")
+    later = DAY + dt.timedelta(days=7)
+    charts.fold_page_batch(wh, spark.createDataFrame([(99, 7, later, later, "short_term", 0, json.dumps({"items": [{"id": "Y"}]}))], schemas.CHART_PAGES), "charts-one-1")
+    last = tmp_path / "wh" / "fact_top_50" / f"version={max(wh.committed())}"
+    assert len(list(last.glob("slice=*"))) == 1
+    history = chart_store.read_history(wh)
+    assert history.count() == 60
+    assert [r.track_id for r in history.where("listener_id = 7 and is_current").collect()] == ["Y"]
+
+
+def test_charts_whose_pages_are_all_rejected_leave_no_rows(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    charts.fold_page_batch(wh, spark.createDataFrame([page(9, "X")], schemas.CHART_PAGES), "charts-one-0")
+    charts.fold_page_batch(wh, spark.createDataFrame([page(3, None)], schemas.CHART_PAGES), "charts-one-1")
+    assert chart_store.read_history(wh).count() == 0
+
+
+def test_late_play_reads_only_its_month(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    times = [dt.datetime(2023, 2, 3), dt.datetime(2024, 5, 1), dt.datetime(2025, 1, 6), None]
+    log = spark.createDataFrame([(1, "T", t) for t in times], schemas.FACT_PLAYS)
+    pipelines.write_plays(wh, log, "1")
+    wh.commit("1")
+    late = pipelines.plays_in_months_of(wh, log.where("played_at < timestamp_ntz'2024-01-01'"))
+    assert [r.played_at for r in late.collect()] == times[:1]
+    assert re.search(r"PartitionFilters: \[[^]]*month#\d+ = 202302\)\]", late._jdf.queryExecution().executedPlan().toString())
+    assert wh.read_batches("fact_recently_played").count() == 4
+
+
+def test_only_unanswered_tracks_are_awaited(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    a = land(spark, tmp_path / "a", play_polls=[poll(1, "T", 1), poll(2, "U", 2)], track_lookups=[lookup("U")])
+    pipelines.refresh_plays(spark, a, wh.root)
+    assert [r.track_id for r in wh.read_latest("awaited_tracks", pipelines.AWAITED).collect()] == ["T"]
+    # Without the log, a late lookup can only be loaded from the awaited tracks.
+    pipelines.stage_played_tracks(wh, Landing(spark, land(spark, tmp_path / "b", track_lookups=[lookup("T")])), a_play(spark), "9" * 20)
+    wh.commit("9" * 20)
+    assert sorted(r.track_id for r in wh.read_batches("dim_track").collect()) == ["T", "U"]
+    assert wh.read_latest("awaited_tracks", pipelines.AWAITED).count() == 0
+
+
+def a_play(spark):
+    return spark.createDataFrame([(1, None, DAY)], schemas.FACT_PLAYS)

@@ -1,79 +1,81 @@
-"""Advancing the stored chart history with newly accepted snapshots.
+"""The stored chart history, renewed only where new pages arrive.
 
-The stored history comes with the list of snapshots already applied (one row
-per snapshot with its row count and a digest of its ranked tracks).  For each (listener, range) pair:
+The warehouse keeps every landed chart page, whether a batch job or a stream
+brought it.  The charts (listener and range) that new pages belong to are rebuilt
+from all their pages, so late snapshots, late pages and corrected ones take
+their place in time; all other charts stay as they are.
 
-* a pair never seen before is built in one pass (:func:`history.backfill`);
-* a pair whose new snapshots are all newer than what it has applied gets
-  them merged one at a time, in time order, as repeated runs would;
-* a pair with a snapshot older than its last applied one, or with an applied
-  snapshot that changed (a late page, a newly rejected item), is rebuilt in
-  one pass from its accepted rows, so late data lands in its place in time.
-
-All three give the history that merging every accepted snapshot in time
-order gives.
+Pages and history are cut into slices by a hash of the listener.  A load reads and
+writes the slices of its own listeners; the others keep the files they have.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunestack.operators import history
+from tunestack import schemas
+from tunestack.operators import flatten, history
 from tunestack.operators.history import PAIR, SNAPSHOT
+from tunestack.sources import landed
+from tunestack.sources.warehouse import Warehouse
 
-APPLIED = T.StructType([
-    T.StructField("listener_id", T.LongType()),
-    T.StructField("time_range", T.StringType()),
-    T.StructField("snapshot_at", T.TimestampNTZType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("digest", T.LongType()),
+HISTORY, PAGES = "fact_top_50", "landed_chart_pages"
+# Slices of a new warehouse; a warehouse keeps the number that it was made with.
+SLICES = 32
+REJECTED = T.StructType([
+    T.StructField("listener_id", T.LongType()), T.StructField("time_range", T.StringType()),
+    T.StructField("snapshot_at", T.TimestampNTZType()), T.StructField("items", T.IntegerType()),
+    T.StructField("null_ids", T.IntegerType()),
 ])
+SLICED_PAGES = T.StructType([*schemas.CHART_PAGES.fields, T.StructField("slice", T.IntegerType())])
+
+
+class BrokenHistory(RuntimeError):
+    """A slot has two current rows; nothing was committed."""
+
+
+def slice_of(n: int) -> Column:
+    return F.pmod(F.xxhash64("listener_id"), F.lit(n)).cast("int")
+
+
+def write_history(wh: Warehouse, rows: DataFrame, commit_id: str, renewed: list[int] | None = None, slices: int = SLICES) -> None:
+    """Write history rows as the new content of the slices ``renewed`` (all by default) and check them."""
+    n = wh.slice_count(HISTORY) or slices
+    renewed = list(range(n)) if renewed is None else renewed
+    wh.write_slices(HISTORY, rows.select(*history.HISTORY_COLUMNS, slice_of(n).alias("slice")), commit_id, renewed, n)
+    written = wh.spark.read.schema(schemas.FACT_CHART).parquet(wh.path(HISTORY, f"version={commit_id}"))
+    if not history.current_violations(written).isEmpty():
+        raise BrokenHistory(f"{HISTORY}: a slot has two current rows")
+
+
+def write_pages(wh: Warehouse, pages: DataFrame, commit_id: str, slices: int = SLICES) -> DataFrame:
+    """Keep landed pages; returns them as written, each with its ``slice``."""
+    n = wh.slice_count(HISTORY) or slices
+    own = pages.select(*schemas.CHART_PAGES.fieldNames()).withColumn("slice", slice_of(n))
+    wh.write_batch(PAGES, own, commit_id, by="slice")
+    return wh.spark.read.schema(SLICED_PAGES).parquet(wh.path(PAGES, f"batch={commit_id}"))
+
+
+def fold_pages(wh: Warehouse, pages: DataFrame, commit_id: str, reentry: str = "drop", slices: int = SLICES) -> None:
+    """Write landed pages and the history of the charts they belong to under ``commit_id`` (not committed)."""
+    batch = write_pages(wh, pages, commit_id, slices)
+    touched = sorted(r["slice"] for r in batch.select("slice").distinct().collect())
+    pairs = batch.select(*PAIR).distinct()
+    before = wh.read_batches(PAGES, SLICED_PAGES).where(F.col("slice").isin(touched)).join(pairs, PAIR, "left_semi")
+    parsed = landed.with_entries(before.unionByName(batch).drop("slice"), "chart_pages")
+    rows = flatten.flatten_top_tracks(parsed.drop("malformed", "reason", "payload")).checkpoint()
+
+    known = wh.read_batches("rejected_snapshots", REJECTED).select(*SNAPSHOT)
+    rejected = history.rejected_snapshots(rows).join(known, SNAPSHOT, "left_anti")
+    wh.write_batch("rejected_snapshots", rejected.select(*REJECTED.fieldNames()), commit_id)
+
+    renewed = history.backfill(history.accepted_rows(rows), reentry)
+    others = wh.read_slices(HISTORY, touched).join(pairs, PAIR, "left_anti")
+    write_history(wh, renewed.unionByName(others), commit_id, touched, slices)
 
 
-def snapshot_list(accepted: DataFrame) -> DataFrame:
-    return accepted.groupBy(*SNAPSHOT).agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), F.bit_xor(F.xxhash64("rank", "track_id")).alias("digest"))
-
-
-def advance(prior: DataFrame | None, applied: DataFrame | None, accepted: DataFrame,
-            reentry: str = "drop", checkpoint_every: int = 4) -> tuple[DataFrame, DataFrame, bool]:
-    """(new history, new applied list, whether anything changed)."""
-    snaps = snapshot_list(accepted)
-    if prior is None or applied is None:
-        return history.backfill(accepted, reentry), snaps, True
-
-    cmp = snaps.alias("s").join(applied.alias("a"), SNAPSHOT, "full").select(
-        *SNAPSHOT, *[F.when(F.col(f"{t}.rows").isNotNull(), F.struct(f"{t}.rows", f"{t}.digest")).alias(n) for t, n in (("s", "now"), ("a", "was"))]
-    )
-    last = applied.groupBy(*PAIR).agg(F.max("snapshot_at").alias("_last"))
-    cmp = cmp.join(last, PAIR, "left")
-    is_new = F.col("was").isNull() & F.col("now").isNotNull()
-    changed = F.col("was").isNotNull() & (F.col("now").isNull() | (F.col("now") != F.col("was")))
-    late = is_new & F.col("_last").isNotNull() & (F.col("snapshot_at") <= F.col("_last"))
-    unseen_pair = is_new & F.col("_last").isNull()
-    per_pair = cmp.groupBy(*PAIR).agg(
-        F.max(changed | late | unseen_pair).alias("_rebuild"),
-        F.max(is_new).alias("_new"),
-    ).where(F.col("_rebuild") | F.col("_new")).checkpoint()
-    if per_pair.limit(1).count() == 0:
-        return prior, applied, False
-
-    rebuild = per_pair.where("_rebuild").select(*PAIR)
-    fold = per_pair.where(~F.col("_rebuild")).select(*PAIR)
-    untouched = prior.join(per_pair.select(*PAIR), PAIR, "left_anti")
-    rebuilt = history.backfill(accepted.join(rebuild, PAIR, "left_semi"), reentry)
-
-    fresh = accepted.join(fold, PAIR, "left_semi").join(applied.select(*SNAPSHOT), SNAPSHOT, "left_anti")
-    fresh = fresh.withColumn(
-        "_k", F.dense_rank().over(Window.partitionBy(*PAIR).orderBy("snapshot_at"))
-    ).checkpoint()
-    steps = fresh.agg(F.max("_k")).first()[0] or 0
-    folded = prior.join(fold, PAIR, "left_semi")
-    for k in range(1, steps + 1):
-        folded = history.merge(folded, history.stage(fresh.where(F.col("_k") == k)), reentry)
-        if k % checkpoint_every == 0:
-            folded = folded.checkpoint()
-    out = untouched.unionByName(rebuilt).unionByName(folded)
-    return out, snaps, True
+def read_history(wh: Warehouse) -> DataFrame:
+    """The chart history as last committed; empty before the first load."""
+    return wh.read_slices(HISTORY)

@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunestack import schemas
-from tunestack.plans import pipelines
-from tunestack.plans.chart_store import APPLIED
+from tunestack.plans import chart_store, pipelines
 from tunestack.session import scratch_dir
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse, new_id
@@ -25,14 +24,9 @@ SHARED_ACCOUNT = 999_999_001
 # Warehouse tables that hold rows of listeners; each is an append table or a versioned one.
 LISTENER_BATCHES = {
     "quarantine": pipelines.QUARANTINE,
-    "rejected_snapshots": pipelines.REJECTED,
-    "landed_chart_pages": schemas.CHART_PAGES,
-}
-LISTENER_VERSIONS = {
-    "fact_top_50": schemas.FACT_CHART,
-    "fact_top_50_stage": schemas.FACT_CHART,
-    "applied_snapshots": APPLIED,
+    "rejected_snapshots": chart_store.REJECTED,
 }
+LISTENER_VERSIONS = {"fact_top_50_stage": schemas.FACT_CHART}
 # Catalogue tables hold no listener and are copied as they are.
 CATALOGUE = {t: schemas.WAREHOUSE[t] for t in ("dim_track", "dim_artist", "dim_album", "track_features")} | {
     "artist_versions": schemas.DIM_ARTIST}
@@ -64,7 +58,8 @@ def erase_listener(spark: SparkSession, landing: str, warehouse: str | None = No
     return _counts({
         "chart_pages": landed.read_landed(spark, landing, "chart_pages"),
         "play_polls": landed.read_landed(spark, landing, "play_polls"),
-        **{t: old.read_latest(t) for t in ("fact_top_50", "fact_top_50_stage")},
+        "fact_top_50": chart_store.read_history(old),
+        "fact_top_50_stage": old.read_latest("fact_top_50_stage"),
         "fact_recently_played": old.read_batches("fact_recently_played"),
     }, theirs)
 
@@ -79,6 +74,8 @@ def _copy_warehouse(old: Warehouse, new: Warehouse, their_polls: DataFrame, thei
         new.write_batch(table, old.read_batches(table, schema), cid)
     ingested = old.read_batches("ingested_polls", pipelines.INGESTED)
     new.write_batch("ingested_polls", ingested.join(their_polls, "response_id", "left_anti"), cid)
+    chart_store.write_pages(new, old.read_batches("landed_chart_pages", schemas.CHART_PAGES).where(~theirs), cid)
+    chart_store.write_history(new, chart_store.read_history(old).where(~theirs), cid)
     for table, schema in LISTENER_VERSIONS.items():
         latest = old.read_latest(table, schema)
         if latest is not None:

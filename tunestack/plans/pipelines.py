@@ -10,13 +10,13 @@ made under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestack import schemas
 from tunestack.operators import dimensions, flatten, history, plays, report
-from tunestack.plans.chart_store import APPLIED, advance
+from tunestack.plans import chart_store
 from tunestack.plans.landing import Landing
 from tunestack.session import scratch_dir
 from tunestack.sources import landed
@@ -30,14 +30,9 @@ QUARANTINE = T.StructType([
     T.StructField("reason", T.StringType()),
     T.StructField("payload", T.StringType()),
 ])
-REJECTED = T.StructType([
-    T.StructField("listener_id", T.LongType()),
-    T.StructField("time_range", T.StringType()),
-    T.StructField("snapshot_at", T.TimestampNTZType()),
-    T.StructField("items", T.IntegerType()),
-    T.StructField("null_ids", T.IntegerType()),
-])
 INGESTED = T.StructType([T.StructField("response_id", T.LongType())])
+AWAITED = T.StructType([T.StructField("track_id", T.StringType())])
+MONTHLY_PLAYS = T.StructType([*schemas.FACT_PLAYS.fields, T.StructField("month", T.IntegerType())])
 VALIDATION = T.StructType([
     T.StructField("table", T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("responses", T.LongType()), T.StructField("duplicate_rows", T.LongType()),
@@ -118,25 +113,37 @@ def read_dim_track(wh: Warehouse) -> DataFrame:
     return dimensions.fill_features(wh.read_batches("dim_track"), wh.read_batches("track_features"))
 
 
+def month_of(time: str) -> Column:
+    """The month of a time or day as a number such as 202503."""
+    return F.year(time) * 100 + F.month(time)
+
+
 def write_plays(wh: Warehouse, plays_: DataFrame, commit_id: str) -> None:
-    """Append plays to the log, in time order within each file so that :func:`plays_since` can skip most of it."""
-    wh.write_batch("fact_recently_played", _conform(plays_, schemas.FACT_PLAYS).sortWithinPartitions("played_at"), commit_id)
+    """Append plays to the log, in a folder for each month of play."""
+    rows = _conform(plays_, schemas.FACT_PLAYS).withColumn("month", month_of("played_at"))
+    wh.write_batch("fact_recently_played", rows.sortWithinPartitions("month", "played_at"), commit_id, by="month")
 
 
-def plays_since(wh: Warehouse, times: DataFrame, column: str = "played_at") -> DataFrame:
-    """The timed part of the play log from the earliest of ``times`` on.
+def plays_in_months_of(wh: Warehouse, times: DataFrame, column: str = "played_at") -> DataFrame:
+    """The play log in the months that ``times`` has; no other month's files are read."""
+    months = [r["month"] for r in times.select(month_of(column).alias("month")).distinct().collect() if r["month"]]
+    log = wh.read_batches("fact_recently_played", MONTHLY_PLAYS)
+    return log.where(F.col("month").isin(months)).drop("month")
 
-    The bound is a constant, so the Parquet scan skips older files and pages.
-    """
-    start = times.agg(F.min(column).cast("string")).first()[0]
-    log = wh.read_batches("fact_recently_played")
-    return log.where(F.col("played_at") >= F.lit(start).cast("timestamp_ntz"))
 
+def stage_played_tracks(wh: Warehouse, lnd: Landing, batch: DataFrame, commit_id: str) -> None:
+    """Load dimensions for the tracks of new plays and for those still without a lookup.
 
-def played_tracks(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Tracks of the play log and of a new batch; a lookup may land long after its play."""
-    every = wh.read_batches("fact_recently_played").select("track_id").unionByName(batch.select("track_id"))
-    return every.where(F.col("track_id").isNotNull()).distinct()
+    A lookup may land long after its play.  Tracks that none has answered are kept
+    as the small table ``awaited_tracks``, so the play log itself is not read for them.
+    """
+    awaited = wh.read_latest("awaited_tracks", AWAITED)
+    if awaited is None:
+        awaited = wh.read_batches("fact_recently_played").select("track_id")
+    wanted = awaited.unionByName(batch.select("track_id")).where(F.col("track_id").isNotNull()).distinct().checkpoint()
+    stage_dimensions(wh, lnd, commit_id, wanted)
+    have = wh.read_batches("dim_track").unionByName(_written_batch(wh, "dim_track", commit_id, schemas.DIM_TRACK))
+    wh.write_version("awaited_tracks", wanted.join(have, "track_id", "left_anti"), commit_id)
 
 
 def dimension_sizes(wh: Warehouse) -> DataFrame:
@@ -160,35 +167,20 @@ def load_dimensions(spark: SparkSession, landing: str, warehouse: str | None = N
 
 def refresh_charts(spark: SparkSession, landing: str, warehouse: str | None = None,
                    reentry: str = "drop", source: Landing | None = None) -> DataFrame:
-    """Chart job: quarantine, stage the latest snapshots, reject null-id ones, load dimensions, advance fact_top_50.
+    """Chart job: quarantine, stage the latest snapshots, reject null-id ones, load dimensions, renew fact_top_50.
 
-    Returns the history as written.
+    Only pages that the warehouse has not seen change the history.  Returns the history as written.
     """
     wh = _warehouse(spark, warehouse)
     lnd = (source or Landing(spark, landing)).pin("chart_rows")
     cid = new_id()
     write_quarantine(wh, spark, landing, ["chart_pages"], cid)
     wh.write_version("fact_top_50_stage", _conform(history.stage(history.latest_snapshots(lnd.accepted)), schemas.FACT_CHART), cid)
-    rejected = history.rejected_snapshots(lnd.chart_rows)
-    seen = wh.read_batches("rejected_snapshots", REJECTED).select(*history.SNAPSHOT)
-    wh.write_batch("rejected_snapshots", _conform(rejected.join(seen, history.SNAPSHOT, "left_anti"), REJECTED), cid)
     stage_dimensions(wh, lnd, cid, lnd.accepted.select("track_id"))
-
-    prior = wh.read_latest("fact_top_50")
-    applied = wh.read_latest("applied_snapshots", APPLIED)
-    hist, snaps, changed = advance(prior, applied, lnd.accepted, reentry)
-    if changed:
-        write_history(wh, hist, snaps, cid)
+    kept = wh.read_batches("landed_chart_pages", schemas.CHART_PAGES).select("response_id")
+    chart_store.fold_pages(wh, lnd.raw("chart_pages").join(kept, "response_id", "left_anti"), cid, reentry)
     wh.commit(cid)
-    return wh.read_latest("fact_top_50")
-
-
-def write_history(wh: Warehouse, hist: DataFrame, snaps: DataFrame, commit_id: str) -> None:
-    """Write a new history version and its applied-snapshot list; check it before commit."""
-    wh.write_version("fact_top_50", _conform(hist, schemas.FACT_CHART), commit_id)
-    wh.write_version("applied_snapshots", _conform(snaps, APPLIED), commit_id)
-    written = wh.spark.read.schema(schemas.FACT_CHART).parquet(wh.path("fact_top_50", f"version={commit_id}"))
-    _fail_on(history.current_violations(written), "fact_top_50: a slot has two current rows")
+    return chart_store.read_history(wh)
 
 
 # ---------------------------------------------------------------- plays
@@ -208,8 +200,8 @@ def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = Non
     polls = lnd.polls.join(ingested, "response_id", "left_anti").checkpoint()
     elements = flatten.play_elements(polls, lnd.zone)
     batch = plays.dedupe_plays(elements)
-    add = plays.new_plays(plays_since(wh, elements), batch)
-    stage_dimensions(wh, lnd, cid, played_tracks(wh, batch))
+    add = plays.new_plays(plays_in_months_of(wh, elements), batch)
+    stage_played_tracks(wh, lnd, batch, cid)
     write_plays(wh, add, cid)
     wh.write_batch("ingested_polls", polls.select("response_id"), cid)
     wh.commit(cid)
@@ -224,9 +216,7 @@ def publish_report(spark: SparkSession, landing: str, wh: Warehouse, view: str =
     It is kept as the warehouse table ``view``, which any session can read, and
     registered in this session under the same name.
     """
-    hist = wh.read_latest("fact_top_50")
-    if hist is None:
-        hist = spark.createDataFrame([], schemas.FACT_CHART)
+    hist = chart_store.read_history(wh)
     song_keys = landed.read_landed(spark, landing, "song_keys")
     out = report.top_50_report(
         hist, read_dim_track(wh), wh.read_batches("dim_artist"), wh.read_batches("dim_album"), song_keys

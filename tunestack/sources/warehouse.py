@@ -4,7 +4,9 @@ Parquet folders have no transactions, and overwriting a folder that the same
 plan reads empties it.  The warehouse therefore never rewrites data in place:
 
 * an *append* table is a set of batch folders ``<table>/batch=<id>``;
-* a *versioned* table is a set of full versions ``<table>/version=<id>``.
+* a *versioned* table is a set of full versions ``<table>/version=<id>``;
+* a *sliced* table is a versioned one whose versions hold only the slices that
+  changed; a small versioned table beside it names the version of every slice.
 
 Several tables are written under one id and become visible together only when
 the commit marker ``_commits/<id>`` exists, written after all their data.  A
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from tunestack import schemas
@@ -29,6 +31,10 @@ def new_id() -> str:
     return f"{time.time_ns():020d}"
 
 
+# Which version holds the rows of each slice; none for an empty one.
+SLICES = T.StructType([T.StructField("slice", T.IntegerType()), T.StructField("slices", T.IntegerType()), T.StructField("version", T.StringType())])
+
+
 class Warehouse:
     """Tables under one warehouse root; single writer assumed."""
 
@@ -67,14 +73,30 @@ class Warehouse:
         return self._ids(table, "batch=")
 
     # ------------------------------------------------------------ writing
-    def write_batch(self, table: str, df: DataFrame, commit_id: str) -> None:
-        """Write (or rewrite, before commit) one batch of an append table."""
-        df.write.mode("overwrite").parquet(self.path(table, f"batch={commit_id}"))
+    def write_batch(self, table: str, df: DataFrame, commit_id: str, by: str | None = None) -> None:
+        """Write (or rewrite, before commit) one batch of an append table, in folders for each value of ``by``."""
+        out = df.write.mode("overwrite")
+        (out.partitionBy(by) if by else out).parquet(self.path(table, f"batch={commit_id}"))
 
     def write_version(self, table: str, df: DataFrame, commit_id: str) -> None:
         """Write (or rewrite, before commit) one full version of a versioned table."""
         df.write.mode("overwrite").parquet(self.path(table, f"version={commit_id}"))
 
+    def write_slices(self, table: str, df: DataFrame, commit_id: str, renewed: list[int], slices: int) -> None:
+        """Write the whole new content of the slices ``renewed``; ``df`` names each row's in ``slice``.
+
+        ``slices`` is their number, at most a few thousand.
+        """
+        folder = self.path(table, f"version={commit_id}")
+        df.hint("rebalance", "slice").write.mode("overwrite").partitionBy("slice").parquet(folder)
+        filled = {int(c.removeprefix("slice=")) for c in self._children(folder) if c.startswith("slice=")}
+        if not filled <= set(renewed):
+            raise ValueError(f"{table}: rows outside the slices to renew")
+        held = {r["slice"]: r["version"] for r in self._slices(table) if r["slice"] not in renewed and r["version"]}
+        held |= dict.fromkeys(filled, commit_id)
+        rows = [(s, slices, held.get(s)) for s in range(slices)]
+        self.write_version(f"{table}_slices", self.spark.createDataFrame(rows, SLICES).coalesce(1), commit_id)
+
     # ------------------------------------------------------------ reading
     def _ids(self, table: str, prefix: str) -> list[str]:
         done = self.committed()
@@ -90,7 +112,9 @@ class Warehouse:
         ids = self.batch_ids(table) if ids is None else ids
         if not ids:
             return self._empty(schema)
-        return self.spark.read.schema(schema).parquet(*[self.path(table, f"batch={i}") for i in ids])
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+        rows = reader.parquet(*[self.path(table, f"batch={i}") for i in ids])
+        return rows.select(*schema.fieldNames())
 
     def latest_version_id(self, table: str) -> str | None:
         ids = self._ids(table, "version=")
@@ -103,3 +127,19 @@ class Warehouse:
         if vid is None:
             return None
         return self.spark.read.schema(schema).parquet(self.path(table, f"version={vid}"))
+
+    def _slices(self, table: str) -> list[Row]:
+        latest = self.read_latest(f"{table}_slices", SLICES)
+        return [] if latest is None else latest.collect()
+
+    def slice_count(self, table: str) -> int | None:
+        """The number of slices that a sliced table was made with, or None before its first write."""
+        return next((r["slices"] for r in self._slices(table)), None)
+
+    def read_slices(self, table: str, only: list[int] | None = None, schema: T.StructType | None = None) -> DataFrame:
+        """The newest committed rows of a sliced table, or of some of its slices."""
+        schema = schema or schemas.WAREHOUSE[table]
+        held = [r for r in self._slices(table) if r["version"] and (only is None or r["slice"] in only)]
+        if not held:
+            return self._empty(schema)
+        return self.spark.read.schema(schema).parquet(*[self.path(table, f"version={r['version']}", f"slice={r['slice']}") for r in held])

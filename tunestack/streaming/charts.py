@@ -1,10 +1,8 @@
 """Streaming chart history: each micro-batch of pages advances fact_top_50.
 
-Pages are kept as they arrive (the landed pages table of the warehouse), so
-the (listener, range) pairs a batch touches are rebuilt in one pass from all
-their pages: a snapshot that lands after newer ones, or whose pages land in
-different batches, ends up in its place in time.  Work per batch follows the
-touched pairs' own history; the rest of the history is carried over.
+A micro-batch goes through the same store as the batch job
+(:mod:`tunestack.plans.chart_store`), so a stream continues a warehouse that was
+loaded in batch, and writes only the slices of the listeners it brings.
 """
 
 from __future__ import annotations
@@ -12,56 +10,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunestack import schemas
-from tunestack.operators import flatten, history
-from tunestack.operators.history import PAIR
-from tunestack.plans.chart_store import APPLIED, snapshot_list
-from tunestack.plans.pipelines import QUARANTINE, REJECTED, _conform, write_history
+from tunestack.plans.chart_store import fold_pages, read_history
+from tunestack.plans.pipelines import QUARANTINE, _conform
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse, new_id
 from tunestack.streaming import batch_source, landed_stream, run_available, stream_identity
 
 
 def fold_page_batch(wh: Warehouse, raw: DataFrame, source: str, reentry: str = "drop") -> None:
-    """Fold one batch of landed pages into a new version of fact_top_50.
-
-    The (listener, range) pairs the batch touches are rebuilt in one pass from
-    all their pages so far, which puts late snapshots and late pages in their
-    place in time; every other pair's history is carried over unchanged.
-    """
+    """Fold one batch of landed pages into fact_top_50, once for each ``source``; malformed ones go to quarantine."""
     if wh.committed_as(source):
         return
     commit_id = new_id()
-    wh.write_batch("landed_chart_pages", raw, commit_id)
-    batch = wh.spark.read.schema(schemas.CHART_PAGES).parquet(wh.path("landed_chart_pages", f"batch={commit_id}"))
-    pairs = batch.select(*PAIR).distinct().cache()
-    seen = wh.read_batches("landed_chart_pages", schemas.CHART_PAGES).join(pairs, PAIR, "left_semi")
-    # the batch itself is not committed yet: add it explicitly
-    parsed = landed.with_entries(seen.unionByName(batch), "chart_pages")
-
     have_bad = wh.read_batches("quarantine", QUARANTINE).select("table", "response_id")
-    bad = landed.with_entries(batch, "chart_pages").where(F.col("malformed")).select(
+    bad = landed.with_entries(raw, "chart_pages").where(F.col("malformed")).select(
         F.lit("chart_pages").alias("table"), "response_id", "listener_id", "fetched_at", "reason", "payload"
     ).distinct()
     wh.write_batch("quarantine", _conform(bad.join(have_bad, ["table", "response_id"], "left_anti"), QUARANTINE), commit_id)
-
-    rows = flatten.flatten_top_tracks(parsed.drop("malformed", "reason", "payload")).cache()
-    have_rej = wh.read_batches("rejected_snapshots", REJECTED).select(*history.SNAPSHOT)
-    rejected = history.rejected_snapshots(rows).join(have_rej, history.SNAPSHOT, "left_anti")
-    wh.write_batch("rejected_snapshots", _conform(rejected, REJECTED), commit_id)
-
-    accepted = history.accepted_rows(rows)
-    hist = history.backfill(accepted, reentry)
-    snaps = snapshot_list(accepted)
-    prior = wh.read_latest("fact_top_50")
-    applied = wh.read_latest("applied_snapshots", APPLIED)
-    if prior is not None:
-        hist = hist.unionByName(prior.join(pairs, PAIR, "left_anti"))
-        snaps = snaps.unionByName(applied.join(pairs, PAIR, "left_anti"))
-    write_history(wh, hist, snaps, commit_id)
+    fold_pages(wh, raw, commit_id, reentry)
     wh.commit(commit_id, source)
-    rows.unpersist()
-    pairs.unpersist()
 
 
 def stream_charts(spark: SparkSession, source_dir: str, warehouse: str, checkpoint: str,
@@ -75,5 +42,4 @@ def stream_charts(spark: SparkSession, source_dir: str, warehouse: str, checkpoi
         fold_page_batch(wh, batch, batch_source("charts", identity, batch_id), reentry)
 
     run_available(landed_stream(spark, source_dir, "chart_pages", files_per_batch), handle, checkpoint, "stream_charts")
-    out = wh.read_latest("fact_top_50")
-    return out if out is not None else spark.createDataFrame([], schemas.FACT_CHART)
+    return read_history(wh)

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tunestack.operators import play_analytics
 from tunestack.plans.landing import Landing
-from tunestack.plans.pipelines import plays_since
+from tunestack.plans.pipelines import plays_in_months_of
 from tunestack.sources.warehouse import Warehouse, new_id
 from tunestack.streaming import batch_source, landed_stream, run_available, stream_identity
 from tunestack.streaming.plays import ingest_poll_batch
@@ -63,7 +63,7 @@ def stream_daily_listening(spark: SparkSession, source_dir: str, lookup_root: st
         touched = added.where(F.col("played_at").isNotNull()).select(
             "listener_id", F.to_date("played_at").alias("play_date")
         ).distinct().cache()
-        log = plays_since(wh, touched, "play_date")
+        log = plays_in_months_of(wh, touched, "play_date")
         log = log.withColumn("play_date", F.to_date("played_at")).join(touched, DAY, "left_semi")
         fresh = play_analytics.daily_listening(log.drop("play_date"), dim_track)
         wh.write_batch("daily_updates", fresh.withColumn("commit_id", F.lit(cid)).select(*UPDATES.fieldNames()), cid)

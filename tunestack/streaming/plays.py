@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunestack.operators import flatten, plays
 from tunestack.plans.landing import Landing
 from tunestack.plans.pipelines import (
-    INGESTED, QUARANTINE, _conform, played_tracks, plays_since, stage_dimensions, write_plays,
+    INGESTED, QUARANTINE, _conform, plays_in_months_of, stage_played_tracks, write_plays,
 )
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse, new_id
@@ -33,8 +33,8 @@ def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, source: s
         wh.read_batches("ingested_polls", INGESTED), "response_id", "left_anti"
     ).cache()
     elements = flatten.play_elements(polls, lookups.zone)
-    add = plays.new_plays(plays_since(wh, elements), plays.dedupe_plays(elements)).cache()
-    stage_dimensions(wh, lookups, commit_id, played_tracks(wh, add))
+    add = plays.new_plays(plays_in_months_of(wh, elements), plays.dedupe_plays(elements)).cache()
+    stage_played_tracks(wh, lookups, add, commit_id)
     write_plays(wh, add, commit_id)
     wh.write_batch("ingested_polls", polls.select("response_id"), commit_id)
     wh.commit(commit_id, source)
