@@ -16,8 +16,9 @@ from pyspark.sql import types as T
 
 from tunestack import schemas
 from tunestack.operators import dimensions, flatten, history, plays, report
-from tunestack.plans import chart_store
+from tunestack.plans import chart_store, maintenance
 from tunestack.plans.landing import Landing
+from tunestack.plans.maintenance import KeyCheckFailed
 from tunestack.session import scratch_dir
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse, new_id
@@ -32,7 +33,6 @@ QUARANTINE = T.StructType([
 ])
 INGESTED = T.StructType([T.StructField("response_id", T.LongType())])
 AWAITED = T.StructType([T.StructField("track_id", T.StringType())])
-MONTHLY_PLAYS = T.StructType([*schemas.FACT_PLAYS.fields, T.StructField("month", T.IntegerType())])
 VALIDATION = T.StructType([
     T.StructField("table", T.StringType()), T.StructField("rows", T.LongType()),
     T.StructField("responses", T.LongType()), T.StructField("duplicate_rows", T.LongType()),
@@ -41,19 +41,10 @@ VALIDATION = T.StructType([
 DIMENSIONS = {"dim_track": "track_id", "dim_artist": "artist_id", "dim_album": "album_id"}
 
 
-class KeyCheckFailed(RuntimeError):
-    """A write would break a table's key; nothing was committed."""
-
-
 def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
     return Warehouse(spark, root or scratch_dir(spark, "warehouse"))
 
 
-def _fail_on(df: DataFrame, what: str) -> None:
-    if df.limit(1).count() > 0:
-        raise KeyCheckFailed(what)
-
-
 def _written_batch(wh: Warehouse, table: str, commit_id: str, schema: T.StructType) -> DataFrame:
     return wh.spark.read.schema(schema).parquet(wh.path(table, f"batch={commit_id}"))
 
@@ -127,7 +118,7 @@ def write_plays(wh: Warehouse, plays_: DataFrame, commit_id: str) -> None:
 def plays_in_months_of(wh: Warehouse, times: DataFrame, column: str = "played_at") -> DataFrame:
     """The play log in the months that ``times`` has; no other month's files are read."""
     months = [r["month"] for r in times.select(month_of(column).alias("month")).distinct().collect() if r["month"]]
-    log = wh.read_batches("fact_recently_played", MONTHLY_PLAYS)
+    log = wh.read_batches("fact_recently_played", maintenance.MONTHLY_PLAYS)
     return log.where(F.col("month").isin(months)).drop("month")
 
 
@@ -245,4 +236,15 @@ def nightly_refresh(spark: SparkSession, landing: str, warehouse: str | None = N
     wh.commit(cid)
     refresh_charts(spark, landing, wh.root, source=lnd)
     refresh_plays(spark, landing, wh.root, source=lnd)
+    maintenance.require_keys(wh)
     return publish_report(spark, landing, wh)
+
+
+def audit_warehouse_keys(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
+    """Check the declared key of every table of a warehouse; without one, one is first built from ``landing``."""
+    wh = _warehouse(spark, warehouse)
+    if warehouse is None:
+        load_dimensions(spark, landing, wh.root)
+        refresh_charts(spark, landing, wh.root)
+        refresh_plays(spark, landing, wh.root)
+    return maintenance.audit_keys(wh)

@@ -69,8 +69,19 @@ class Warehouse:
         self._fs.create(self._Path(self.path("_commits", name)), True).close()
 
     def batch_ids(self, table: str) -> list[str]:
-        """Ids of the committed batches of an append table, oldest first."""
-        return self._ids(table, "batch=")
+        """Ids of the committed batches of an append table, oldest first, without those that others have replaced."""
+        done = self.committed()
+        marks = (name.split(".", 1) for name in self._children(self.path(table, "_replaced")))
+        gone = {old for old, new in marks if new in done}
+        return [i for i in self._ids(table, "batch=") if i not in gone]
+
+    def replace_batches(self, table: str, ids: list[str], commit_id: str) -> None:
+        """Hide the batches ``ids`` as soon as ``commit_id``, which holds their rows, is committed.
+
+        Their files stay, for readers that have already listed them.
+        """
+        for i in ids:
+            self._fs.create(self._Path(self.path(table, "_replaced", f"{i}.{commit_id}")), True).close()
 
     # ------------------------------------------------------------ writing
     def write_batch(self, table: str, df: DataFrame, commit_id: str, by: str | None = None) -> None:
