@@ -1,7 +1,8 @@
 """Personal data in texts: exact patterns, and a trained tagger for what they miss.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-The tagger learns their shapes from the patterns' spans and adds spans of unusual forms.
+The tagger learns their shapes from the patterns' spans, written as they are and in other ways, and adds
+spans of unusual forms.  An added span must still hold what its kind needs, such as a card's check digit.
 Each of these kinds holds a digit or an at sign, so only windows with one
 are tagged; a text without any costs one pass over its bytes.
 """
@@ -84,11 +85,36 @@ def windows_of(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first * STEP, np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[first * STEP]
 
 
-def train_tagger(docs: DataFrame, text_col: str = "text", sample: int = 500, longest: int = 20_000, steps: int = 200) -> Tagger:
-    """Learn from the patterns' spans in at most ``sample`` texts of up to ``longest`` bytes each.
-
-    The sample is fixed by a hash of the text.  Without any span the tagger stays
-    untrained and ``find_personal_data`` should go without it.
+def respelt(text: str, spans: list[list[Span]]) -> tuple[str, list[list[Span]]]:
+    """The text with its personal data written in ways that the patterns miss, and where it stands then."""
+    ways = [lambda s: s.replace("@", " @ "), lambda s: s.replace(".", " . "), lambda s: re.sub("[ -]|(?<=[0-9]{4})(?=[0-9])", ".", s, count=3),
+            lambda s: s.replace("+", "00")]
+    out, done, moved = "", 0, [[] for _ in KINDS]
+    for a, b, kind in sorted((a, b, k) for k, own in enumerate(spans) for a, b in own):
+        if a >= done:
+            out += text[done:a]
+            new = ways[kind](text[a:b])
+            moved[kind].append((len(out), len(out) + len(new)))
+            out, done = out + new, b
+    return out + text[done:], moved
+
+
+def plausible(kind: int, text: str) -> bool:
+    """Whether a tagged span holds what its kind must, however it is written."""
+    numbers = re.findall("[0-9]+", text)
+    digits = "".join(numbers)
+    return (
+        re.search(r"[A-Za-z0-9] ?@ ?[A-Za-z0-9-]+ ?\.", text) is not None,
+        len(numbers) == 4 and all(len(n) < 4 and int(n) <= 255 for n in numbers),
+        16 <= len(digits) <= 19 and luhn(digits),
+        8 <= len(digits) <= 15 and text[0] in "+(0",
+    )[kind]
+
+
+def train_tagger(docs: DataFrame, text_col: str = "text", sample: int = 500, longest: int = 20_000, steps: int = 200) -> Tagger | None:
+    """Learn from the patterns' spans in at most ``sample`` texts of up to ``longest`` bytes each, as they are and respelt.
+
+    The sample is fixed by a hash of the text.  Without any span there is nothing to learn, and no tagger.
     """
     text = F.col(text_col)
     rows = docs.select(text.alias("text")).where(text.rlike("[0-9@]") & (F.octet_length(text) <= longest))
@@ -97,40 +123,56 @@ def train_tagger(docs: DataFrame, text_col: str = "text", sample: int = 500, lon
     place = F.xxhash64("text")
     last = rows.select(place.alias("place")).distinct().orderBy("place").limit(sample).agg(F.max("place")).first()[0]
     for (text,) in rows.where(place <= F.lit(last)).distinct().collect() if last is not None else ():
-        own = np.zeros(len(text) + WINDOW + STEP, np.int64)
-        for kind, spans in enumerate(pattern_spans(text), 1):
-            for a, b in spans:
-                own[EDGE + a: EDGE + b] = kind
-        starts, windows = windows_of(character_classes(text))
-        chars.append(windows)
-        tags.append(np.lib.stride_tricks.sliding_window_view(own, WINDOW)[starts])
-    tagger = Tagger(len(KINDS) + 1)
-    return tagger.fit(np.concatenate(chars), np.concatenate(tags), steps) if chars else tagger
+        found = pattern_spans(text)
+        for own_text, own_spans in ((text, found), respelt(text, found)) if any(found) else ((text, found),):
+            own = np.zeros(len(own_text) + WINDOW + STEP, np.int64)
+            for kind, spans in enumerate(own_spans, 1):
+                for a, b in spans:
+                    own[EDGE + a: EDGE + b] = kind
+            starts, windows = windows_of(character_classes(own_text))
+            chars.append(windows)
+            tags.append(np.lib.stride_tricks.sliding_window_view(own, WINDOW)[starts])
+    if not any(t.any() for t in tags):
+        return None
+    return Tagger(len(KINDS) + 1).fit(np.concatenate(chars), np.concatenate(tags), steps)
 
 
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[list[Span]]]:
     """The tagger's spans of every kind in each text.
 
-    Each character takes its tag from the window that has it in the middle, so
-    spans that cross windows come out whole.
+    Where windows overlap, each character takes the mean of their scores; windows that follow each
+    other are then decoded as one sequence, so a span is judged whole however many windows it crosses.
     """
     found = [windows_of(character_classes(t)) for t in texts]
     chars = np.concatenate([w for _, w in found])
-    tags = np.concatenate([tagger.decode(part) for part in np.array_split(chars, len(chars) // 2048 + 1)]) if len(chars) else chars
-    out, row = [], 0
-    for text, (starts, _) in zip(texts, found, strict=True):
-        own = np.zeros(len(text) + WINDOW + 1, np.int64)
-        for start, tag in zip(starts.tolist(), tags[row: row + len(starts)], strict=True):
-            own[start + 1: start + 1 + STEP] = tag[EDGE: EDGE + STEP]
-        row += len(starts)
-        own[len(text) + 1:] = 0
-        edges = np.flatnonzero(own[1:] != own[:-1])
-        spans: list[list[Span]] = [[] for _ in KINDS]
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+    out = [[[] for _ in KINDS] for _ in texts]
+    if not len(chars):
+        return out
+    scores = np.concatenate([tagger.scores(part.T).transpose(1, 0, 2) for part in np.array_split(chars, len(chars) // 2048 + 1)])
+    text = np.repeat(np.arange(len(texts)), [len(s) for s, _ in found])
+    starts = np.concatenate([s for s, _ in found])
+    new = np.append(True, (text[1:] != text[:-1]) | (starts[1:] != starts[:-1] + STEP))
+    # Each window ends where the one after the next begins, so a run of n windows has n + 1 blocks.
+    first = np.flatnonzero(new)
+    counts = np.diff(np.append(first, len(new)))
+    block = np.arange(len(new)) + np.cumsum(new) - 1
+    sums = np.zeros((len(new) + len(first), STEP, scores.shape[2]), np.float32)
+    sums[block] += scores[:, :STEP]
+    sums[block + 1] += scores[:, STEP:]
+    inner = np.ones(len(sums), bool)
+    inner[block[first]] = inner[block[first] + counts] = False
+    sums[inner] /= 2
+    tags = tagger.decode(sums.reshape(-1, scores.shape[2]), (counts + 1) * STEP)
+    ends = np.cumsum((counts + 1) * STEP)
+    for i, begin, end in zip(first.tolist(), (ends - (counts + 1) * STEP).tolist(), ends.tolist(), strict=True):
+        own, at, whole = np.concatenate([[0], tags[begin:end], [0]]), int(starts[i]) - EDGE, texts[text[i]]
+        edges = np.flatnonzero(own[1:] != own[:-1]).tolist()
+        for a, b in zip(edges[:-1], edges[1:], strict=True):
             if own[a + 1]:
-                part = text[a:b]
-                spans[own[a + 1] - 1].append((b - len(part.lstrip()), a + len(part.rstrip())))
-        out.append(spans)
+                a, b, kind = max(a + at, 0), min(b + at, len(whole)), own[a + 1] - 1
+                part = whole[a:b]
+                if part.strip():
+                    out[text[i]][kind].append((b - len(part.lstrip()), a + len(part.rstrip())))
     return out
 
 
@@ -139,7 +181,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, id_col: str = "do
 
     Returns one row per document row: ``id_col``, ``base`` and ``added``, arrays of
     (kind, start, end) in code points, ordered by kind and start.  ``base`` holds the
-    patterns' spans, ``added`` the tagger's that touch none of them.  NULL and empty
+    patterns' spans, ``added`` the tagger's that touch none of them (none without a tagger).  NULL and empty
     texts have no spans.
     """
     own = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -163,7 +205,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None, id_col: str = "do
                     spans = pattern_spans(text)
                     taken = [s for own in spans for s in own]
                     base[i] = packed(spans)
-                    added[i] = packed([[(a, b) for a, b in own if b - a >= LEAST_ADDED and all(b <= x or y <= a for x, y in taken)] for own in more])
+                    added[i] = packed([
+                        [(a, b) for a, b in own if b - a >= LEAST_ADDED and plausible(k, text[a:b]) and all(b <= x or y <= a for x, y in taken)]
+                        for k, own in enumerate(more)])
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column("id").slice(row, len(texts)), "base": pa.array(base, pa.list_(span)), "added": pa.array(added, pa.list_(span))})
 

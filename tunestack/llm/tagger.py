@@ -122,15 +122,20 @@ class Tagger:
                 self.weights[k] = (self.weights[k] - change).astype(np.float32)
         return self
 
-    def decode(self, chars: np.ndarray) -> np.ndarray:
-        """The best tag sequence of every window; ``chars`` and the result are [window, place]."""
-        scores, step = self.scores(chars.T), self.weights["next"]
-        best, came = scores[0], []
-        for t in range(1, len(scores)):
-            offers = best[:, :, None] + step
-            came.append(offers.argmax(axis=1))
-            best = offers.max(axis=1) + scores[t]
-        tags, rows = [best.argmax(axis=1)], np.arange(len(chars))
-        for origin in reversed(came):
-            tags.append(origin[rows, tags[-1]])
-        return np.stack(tags[::-1], axis=1)
+    def decode(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The best tags of sequences that lie end to end in ``scores`` [place, tag]."""
+        order = np.argsort(-lengths, kind="stable")
+        starts, lengths = (np.cumsum(lengths) - lengths)[order], lengths[order]
+        going = [int(np.searchsorted(-lengths, -t)) for t in range(int(lengths.max(initial=0)))]
+        best, came = scores[starts], [np.zeros(0, np.uint8)]
+        for t, n in enumerate(going[1:], 1):
+            offers = best[:n, :, None] + self.weights["next"]
+            came.append(offers.argmax(axis=1).astype(np.uint8))
+            best[:n] = offers.max(axis=1) + scores[starts[:n] + t]
+        tags, last = np.zeros(len(scores), np.int64), best.argmax(axis=1)
+        for t in range(len(going) - 1, -1, -1):
+            n = going[t]
+            tags[starts[:n] + t] = last[:n]
+            if t:
+                last[:n] = came[t][np.arange(n), last[:n]]
+        return tags
