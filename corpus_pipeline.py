@@ -3,7 +3,8 @@
 Each stage takes (spark, docs, root), where ``root`` holds the tables ``labels`` and
 ``benchmark``, and works on all documents that the stage before it kept.  ``run``
 writes every stage's result as Parquet in the shared scratch folder, so a lost
-executor or a restarted stage never repeats the stages before it.
+executor or a restarted stage never repeats the stages before it.  All stages but the last
+return the columns of their input, whatever their names; an empty table passes as one.
 """
 
 from __future__ import annotations
@@ -22,30 +23,41 @@ from tunestack.llm.subwords import encode_texts, read_definition
 from tunestack.session import scratch_dir
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key, id, text, doc): every row whole beside a key that rows share only if they repeat id and text."""
+    key = document_key("doc_id", "text")
+    return docs.select(key, F.struct(F.col("doc_id").alias("id"), key).alias("id"), "text", F.struct(*docs.columns).alias("doc"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; NULL and empty texts are judged like any other."""
     return classify_quality(docs, table(spark, root, "labels")).where("kept").select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without runs of lines that stand earlier in the corpus; ``n_chars`` follows the text."""
-    out = remove_repeated_chunks(docs).select("doc.*", F.col("text").alias("_left"))
-    out = out.withColumn("text", F.col("_left")).drop("_left")
-    return out.withColumn("n_chars", F.length("text").cast("bigint"))
+    """All documents, without runs of lines that stand earlier in the corpus; ``n_chars`` follows the text.
+
+    NULL and empty texts stay as they are; rows that repeat id and text lose the same lines.
+    """
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
+    return remove_repeated_chunks(docs).select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of every group of near copies, the one with the smallest id."""
-    keyed = docs.withColumn("_id", F.struct(F.col("doc_id").alias("id"), document_key("doc_id", "text")))
-    first = near_duplicate_classes(keyed, id_col="_id").select(F.col("class_id.key").alias("_key")).distinct()
-    return docs.withColumn("_key", document_key("doc_id", "text")).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    """One document of every group of near copies, the one with the smallest id.
+
+    All NULL and empty texts are one group, so one of them stays.  Of rows that repeat id and text one stays.
+    """
+    rows = keyed(docs)
+    first = near_duplicate_classes(rows, id_col="id").select("class_id.key").distinct()
+    return rows.join(first, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold less than 5% of benchmark passages."""
-    keyed = docs.withColumn("_key", document_key("doc_id", "text"))
-    found = contamination_report(keyed, table(spark, root, "benchmark"), id_col="_key").where("contaminated").select("_key")
-    return keyed.join(found, "_key", "left_anti").select(*docs.columns)
+    """Documents that hold less than 5% of benchmark passages; NULL and empty texts hold none."""
+    rows = keyed(docs).select("key", "text", "doc")
+    found = contamination_report(rows, table(spark, root, "benchmark"), id_col="key").where("contaminated").select("key")
+    return rows.join(found, "key", "left_anti").select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
