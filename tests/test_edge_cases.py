@@ -11,7 +11,7 @@ from builders import at, chart_page, lookup, poll, track, write_landing
 from tunestack.functions import instant_seconds, parse_release_date, wall_clock
 from tunestack.operators import history
 from tunestack.operators.report import duration_seconds
-from tunestack.plans import pipelines, queries
+from tunestack.plans import loads, pipelines, queries
 
 OPEN = dt.datetime(2099, 12, 31)
 
@@ -54,7 +54,7 @@ def test_track_current_at_two_ranks(spark, slot_landing):
 def test_replay_and_merge_equal_backfill(spark, slot_landing):
     want = history_rows(queries.chart_history_backfill(spark, slot_landing))
     assert history_rows(queries.replay_snapshots_in_order(spark, slot_landing)) == want
-    assert history_rows(queries.merge_latest_snapshot(spark, slot_landing)) == want
+    assert history_rows(loads.merge_latest_snapshot(spark, slot_landing)) == want
 
 
 def test_merging_the_latest_snapshot_again_changes_nothing(spark, slot_landing):
@@ -73,7 +73,7 @@ def test_null_chart_id_rejects_the_snapshot(spark, tmp_path):
     assert history_rows(queries.chart_history_backfill(spark, root)) == [
         (1, "A", at(1), OPEN, True), (2, "B", at(1), OPEN, True)
     ]
-    rej = queries.rejected_snapshots(spark, root).collect()
+    rej = loads.rejected_snapshots(spark, root).collect()
     assert [(r.items, r.null_ids) for r in rej] == [(2, 1)]
 
 
@@ -170,7 +170,7 @@ def test_dst_merge_is_reported(spark, play_landing):
 
 
 def test_malformed_polls_are_quarantined(spark, play_landing):
-    rows = queries.quarantine_malformed_payloads(spark, play_landing).collect()
+    rows = loads.quarantine_malformed_payloads(spark, play_landing).collect()
     assert sorted((r.response_id, r.reason) for r in rows) == [(4, "null"), (5, "invalid")]
 
 

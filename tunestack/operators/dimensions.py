@@ -91,7 +91,7 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: list[str]) -> Da
     Only the key columns of the target are read.  NULL keys never match, so
     rows with a NULL key always pass through.
     """
-    return batch.join(target.select(*keys).distinct(), keys, "left_anti")
+    return batch.join(target.select(*keys), keys, "left_anti")
 
 
 def key_violations(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -97,6 +97,12 @@ def latest_snapshots(accepted: DataFrame) -> DataFrame:
     return latest.where(F.col("snapshot_at") == F.col("_latest")).drop("_latest")
 
 
+def split_latest(accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of all earlier snapshots, and rows of the newest one of every chart."""
+    latest = latest_snapshots(accepted)
+    return accepted.join(latest.select(*SNAPSHOT).distinct(), SNAPSHOT, "left_anti"), latest
+
+
 def stage(snapshot_rows: DataFrame) -> DataFrame:
     """Chart rows stamped as open versions, ready to merge."""
     return snapshot_rows.select(

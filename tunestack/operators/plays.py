@@ -13,6 +13,9 @@ together with a small table of one row per listener and active hour.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,12 +99,56 @@ def _range_counts(plays: DataFrame, ends: dict[str, Column]) -> DataFrame:
     counts = plays.where(F.col("track_id").isNotNull() & at.isNotNull()).groupBy("listener_id", "track_id").agg(
         *[F.count(F.when(inside[r], True)).alias(r) for r in RANGES]
     )
+    return _by_range(counts)
+
+
+def _by_range(counts: DataFrame) -> DataFrame:
+    """One row for each range in which a listener played a track, from a column for each range."""
     by_range = F.explode(F.array(*[F.struct(F.lit(r).alias("time_range"), F.col(r).alias("plays")) for r in RANGES]))
     return counts.select("listener_id", "track_id", by_range.alias("r")).select(
         "listener_id", "track_id", "r.time_range", "r.plays"
     ).where(F.col("plays") > 0)
 
 
+def track_days(plays: DataFrame) -> DataFrame:
+    """Plays per listener, track and local day; plays without a track or time count nowhere."""
+    known = plays.where(F.col("track_id").isNotNull() & F.col("played_at").isNotNull())
+    return known.groupBy("listener_id", "track_id", F.to_date("played_at").alias("play_date")).agg(F.count(F.lit(1)).alias("plays"))
+
+
+def _first_days(end: Column) -> dict[str, Column | None]:
+    """The first day of each range that ends before the day ``end``; all time has none."""
+    return {"short_term": F.date_sub(end, 28), "medium_term": F.add_months(end, -6), "long_term": None}
+
+
+def range_changes(days: DataFrame, end: dt.date, before: dt.date | None = None) -> DataFrame:
+    """What daily counts add to each range's plays when its end moves from the day ``before`` to ``end``.
+
+    Days that enter a range count up, days that leave it count down, and only those are read.
+    Without ``before`` nothing was counted yet.
+    """
+    day, new = F.col("play_date"), F.lit(end)
+
+    def inside(last: Column, first: Column | None) -> Column:
+        return (day < last) if first is None else (day < last) & (day >= first)
+
+    counted = {r: inside(new, first) for r, first in _first_days(new).items()}
+    change = {r: now.cast("int") for r, now in counted.items()}
+    moved = day < new
+    if before is not None:
+        old = F.lit(before)
+        for r, first in _first_days(old).items():
+            change[r] -= inside(old, first).cast("int")
+        edges = [(old, new)] + [(a, b) for a, b in zip(_first_days(old).values(), _first_days(new).values()) if a is not None]
+        moved = reduce(Column.__or__, [(day >= F.least(a, b)) & (day < F.greatest(a, b)) for a, b in edges])
+    return days.where(moved).groupBy("listener_id", "track_id").agg(*[F.sum(change[r] * F.col("plays")).alias(r) for r in RANGES])
+
+
+def top_from_totals(totals: DataFrame, n: int = 50) -> DataFrame:
+    """Each listener's top tracks from their plays in each range; ties go to the smaller track id."""
+    return _rank_top(_by_range(totals), n, 0)
+
+
 def _rank_top(counts: DataFrame, n: int, offset: int) -> DataFrame:
     # row_number with a limit filter lets Spark insert a partial group limit
     # before the shuffle, so each task ships at most n + offset rows per group.

@@ -58,6 +58,13 @@ def write_pages(wh: Warehouse, pages: DataFrame, commit_id: str, slices: int = S
     return wh.spark.read.schema(SLICED_PAGES).parquet(wh.path(PAGES, f"batch={commit_id}"))
 
 
+def write_rejected(wh: Warehouse, rows: DataFrame, commit_id: str) -> None:
+    """Append the snapshots among chart rows that break the chart key and are not yet listed."""
+    known = wh.read_batches("rejected_snapshots", REJECTED).select(*SNAPSHOT)
+    rejected = history.rejected_snapshots(rows).join(known, SNAPSHOT, "left_anti")
+    wh.write_batch("rejected_snapshots", rejected.select(*REJECTED.fieldNames()), commit_id)
+
+
 def fold_pages(wh: Warehouse, pages: DataFrame, commit_id: str, reentry: str = "drop", slices: int = SLICES) -> None:
     """Write landed pages and the history of the charts they belong to under ``commit_id`` (not committed)."""
     batch = write_pages(wh, pages, commit_id, slices)
@@ -67,10 +74,7 @@ def fold_pages(wh: Warehouse, pages: DataFrame, commit_id: str, reentry: str = "
     parsed = landed.with_entries(before.unionByName(batch).drop("slice"), "chart_pages")
     rows = flatten.flatten_top_tracks(parsed.drop("malformed", "reason", "payload")).checkpoint()
 
-    known = wh.read_batches("rejected_snapshots", REJECTED).select(*SNAPSHOT)
-    rejected = history.rejected_snapshots(rows).join(known, SNAPSHOT, "left_anti")
-    wh.write_batch("rejected_snapshots", rejected.select(*REJECTED.fieldNames()), commit_id)
-
+    write_rejected(wh, rows, commit_id)
     renewed = history.backfill(history.accepted_rows(rows), reentry)
     others = wh.read_slices(HISTORY, touched).join(pairs, PAIR, "left_anti")
     write_history(wh, renewed.unionByName(others), commit_id, touched, slices)

@@ -112,13 +112,15 @@ class Landing:
     def album_credits(self) -> DataFrame:
         return flatten.album_credits(self.parsed("album_lookups"))
 
+    # A dimension keeps the first version of each key, which re-delivered copies do not change.
     @cached_property
     def dim_track(self) -> DataFrame:
-        return dimensions.build_dim_track(self.tracks, self.features)
+        tracks = flatten.flatten_tracks(self.parsed("track_lookups", distinct=False))
+        return dimensions.build_dim_track(tracks, flatten.flatten_audio_features(self.parsed("feature_lookups", distinct=False)))
 
     @cached_property
     def artist_versions(self) -> DataFrame:
-        return dimensions.artist_versions(self.artists)
+        return dimensions.artist_versions(flatten.flatten_artists(self.parsed("artist_lookups", distinct=False)))
 
     @cached_property
     def dim_artist(self) -> DataFrame:
@@ -126,7 +128,7 @@ class Landing:
 
     @cached_property
     def dim_album(self) -> DataFrame:
-        return dimensions.build_dim_album(self.albums)
+        return dimensions.build_dim_album(flatten.flatten_albums(self.parsed("album_lookups", distinct=False)))
 
     @cached_property
     def song_keys(self) -> DataFrame:

@@ -41,7 +41,8 @@ VALIDATION = T.StructType([
 DIMENSIONS = {"dim_track": "track_id", "dim_artist": "artist_id", "dim_album": "album_id"}
 
 
-def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+def open_warehouse(spark: SparkSession, root: str | None) -> Warehouse:
+    """The warehouse at ``root``, or a fresh one under the session's checkpoint folder."""
     return Warehouse(spark, root or scratch_dir(spark, "warehouse"))
 
 
@@ -87,12 +88,13 @@ def stage_dimensions(wh: Warehouse, lnd: Landing, commit_id: str,
     add_al = dimensions.insert_if_absent(have_al, albums, ["album_id"])
     wh.write_batch("dim_artist", _conform(add_ar, schemas.DIM_ARTIST), commit_id)
     wh.write_batch("dim_album", _conform(add_al, schemas.DIM_ALBUM), commit_id)
-    # Keys are checked on what was written, before anything is committed.
+    # Keys are checked on what was written, before anything is committed.  Of the rows
+    # that were there, only those with a new row's key can break it.
     checks = []
     for name, have in (("dim_track", have_t), ("dim_artist", have_ar), ("dim_album", have_al)):
         key = DIMENSIONS[name]
-        added = _written_batch(wh, name, commit_id, schemas.WAREHOUSE[name])
-        bad = dimensions.key_violations(have.select(key).unionByName(added.select(key)), [key])
+        added = _written_batch(wh, name, commit_id, schemas.WAREHOUSE[name]).select(key)
+        bad = dimensions.key_violations(have.select(key).join(added, key, "left_semi").unionByName(added), [key])
         checks.append(bad.select(F.lit(name).alias("table")))
     bad = checks[0].unionByName(checks[1]).unionByName(checks[2]).limit(1).collect()
     if bad:
@@ -110,9 +112,21 @@ def month_of(time: str) -> Column:
 
 
 def write_plays(wh: Warehouse, plays_: DataFrame, commit_id: str) -> None:
-    """Append plays to the log, in a folder for each month of play."""
+    """Append plays to the log, in a folder for each month of play, and their daily counts to ``play_days``."""
     rows = _conform(plays_, schemas.FACT_PLAYS).withColumn("month", month_of("played_at"))
     wh.write_batch("fact_recently_played", rows.sortWithinPartitions("month", "played_at"), commit_id, by="month")
+    written = _written_batch(wh, "fact_recently_played", commit_id, schemas.FACT_PLAYS)
+    wh.write_batch("play_days", plays.track_days(written), commit_id)
+
+
+def stage_plays(wh: Warehouse, polls: DataFrame, zone: str, commit_id: str) -> DataFrame:
+    """Write what unseen polls add to the play log under ``commit_id`` (not committed); returns all their plays."""
+    fresh = polls.join(wh.read_batches("ingested_polls", INGESTED), "response_id", "left_anti").checkpoint()
+    elements = flatten.play_elements(fresh, zone)
+    batch = plays.dedupe_plays(elements)
+    write_plays(wh, plays.new_plays(plays_in_months_of(wh, elements), batch), commit_id)
+    wh.write_batch("ingested_polls", fresh.select("response_id"), commit_id)
+    return batch
 
 
 def plays_in_months_of(wh: Warehouse, times: DataFrame, column: str = "played_at") -> DataFrame:
@@ -147,7 +161,7 @@ def dimension_sizes(wh: Warehouse) -> DataFrame:
 
 def load_dimensions(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Insert unseen keys of the three dimensions; returns (table, rows) after the load."""
-    wh = _warehouse(spark, warehouse)
+    wh = open_warehouse(spark, warehouse)
     cid = new_id()
     stage_dimensions(wh, Landing(spark, landing), cid)
     wh.commit(cid)
@@ -162,7 +176,7 @@ def refresh_charts(spark: SparkSession, landing: str, warehouse: str | None = No
 
     Only pages that the warehouse has not seen change the history.  Returns the history as written.
     """
-    wh = _warehouse(spark, warehouse)
+    wh = open_warehouse(spark, warehouse)
     lnd = (source or Landing(spark, landing)).pin("chart_rows")
     cid = new_id()
     write_quarantine(wh, spark, landing, ["chart_pages"], cid)
@@ -183,18 +197,11 @@ def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = Non
     plays without a track id or time are added once per element.  Returns the
     whole fact as written.
     """
-    wh = _warehouse(spark, warehouse)
+    wh = open_warehouse(spark, warehouse)
     lnd = source or Landing(spark, landing)
     cid = new_id()
     write_quarantine(wh, spark, landing, ["play_polls"], cid)
-    ingested = wh.read_batches("ingested_polls", INGESTED)
-    polls = lnd.polls.join(ingested, "response_id", "left_anti").checkpoint()
-    elements = flatten.play_elements(polls, lnd.zone)
-    batch = plays.dedupe_plays(elements)
-    add = plays.new_plays(plays_in_months_of(wh, elements), batch)
-    stage_played_tracks(wh, lnd, batch, cid)
-    write_plays(wh, add, cid)
-    wh.write_batch("ingested_polls", polls.select("response_id"), cid)
+    stage_played_tracks(wh, lnd, stage_plays(wh, lnd.polls, lnd.zone, cid), cid)
     wh.commit(cid)
     return wh.read_batches("fact_recently_played")
 
@@ -225,7 +232,7 @@ def nightly_refresh(spark: SparkSession, landing: str, warehouse: str | None = N
 
     Fails (raises) when a landed table is missing or a key check fails.
     """
-    wh = _warehouse(spark, warehouse)
+    wh = open_warehouse(spark, warehouse)
     cid = new_id()
     for t in landed.PAYLOAD_TABLES + ["song_keys"]:
         landed.read_landed(spark, landing, t).schema  # a missing table raises here
@@ -242,7 +249,7 @@ def nightly_refresh(spark: SparkSession, landing: str, warehouse: str | None = N
 
 def audit_warehouse_keys(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Check the declared key of every table of a warehouse; without one, one is first built from ``landing``."""
-    wh = _warehouse(spark, warehouse)
+    wh = open_warehouse(spark, warehouse)
     if warehouse is None:
         load_dimensions(spark, landing, wh.root)
         refresh_charts(spark, landing, wh.root)

@@ -38,11 +38,6 @@ def validate_landed_payloads(spark: SparkSession, root: str) -> DataFrame:
     return landed.validate(spark, root)
 
 
-def quarantine_malformed_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Every distinct malformed landed response."""
-    return landed.quarantine(spark, root)
-
-
 # ---------------------------------------------------------------- flattening
 
 def flatten_top_tracks(spark: SparkSession, root: str) -> DataFrame:
@@ -87,36 +82,6 @@ def build_dim_album(spark: SparkSession, root: str) -> DataFrame:
     return Landing(spark, root).dim_album
 
 
-CUTOFF = "2025-01-01 00:00:00"
-
-
-def insert_new_tracks(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Track rows fetched from ``cutoff`` on that an earlier-built dimension lacks."""
-    from tunestack.operators.dimensions import build_dim_track as build, insert_if_absent
-
-    lnd = Landing(spark, root)
-    t = F.lit(cutoff).cast("timestamp_ntz")
-    before, after = F.col("fetched_at") < t, F.col("fetched_at") >= t
-    target = build(lnd.tracks.where(before), lnd.features.where(before))
-    batch = build(lnd.tracks.where(after), lnd.features.where(after))
-    return insert_if_absent(target, batch, ["track_id"])
-
-
-def append_new_plays(spark: SparkSession, root: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Plays of polls landed from ``cutoff`` on that an earlier-built play log lacks."""
-    lnd = Landing(spark, root)
-    t = F.lit(cutoff).cast("timestamp_ntz")
-    polls = landed.distinct_responses(lnd.raw("play_polls"))
-    old = polls.where(F.col("landed_at") < t)
-    new = polls.where(F.col("landed_at") >= t).join(old.select("response_id"), "response_id", "left_anti")
-
-    def log(df):
-        wf = landed.with_entries(df, "play_polls").where(~F.col("malformed"))
-        return plays.dedupe_plays(flatten.play_elements(wf, lnd.zone))
-
-    return plays.new_plays(log(old), log(new))
-
-
 def _missing(lnd: Landing) -> DataFrame:
     refs = catalogue.distinct_referenced_ids(lnd.chart_rows, lnd.play_elements)
     return catalogue.missing_ids(refs, lnd.dim_track, lnd.features, lnd.dim_artist, lnd.dim_album)
@@ -189,21 +154,11 @@ def chart_history_versioned(spark: SparkSession, root: str) -> DataFrame:
     return Landing(spark, root).history("version")
 
 
-def stage_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return history.stage(history.latest_snapshots(Landing(spark, root).accepted))
-
-
 def _prior_and_stage(lnd: Landing) -> tuple[DataFrame, DataFrame]:
-    latest = history.latest_snapshots(lnd.accepted)
-    earlier = lnd.accepted.join(latest.select(*history.SNAPSHOT).distinct(), history.SNAPSHOT, "left_anti")
+    earlier, latest = history.split_latest(lnd.accepted)
     return history.backfill(earlier, "drop"), history.stage(latest)
 
 
-def merge_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    prior, staged = _prior_and_stage(Landing(spark, root))
-    return history.merge(prior, staged, "drop")
-
-
 def changed_slots(spark: SparkSession, root: str) -> DataFrame:
     prior, staged = _prior_and_stage(Landing(spark, root))
     return history.changed_slots(prior, staged)
@@ -214,10 +169,6 @@ def new_versions(spark: SparkSession, root: str) -> DataFrame:
     return history.new_versions(prior, staged)
 
 
-def rejected_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return history.rejected_snapshots(Landing(spark, root).chart_rows)
-
-
 def replay_snapshots_in_order(spark: SparkSession, root: str) -> DataFrame:
     from tunestack.operators.replay import replay_in_order
 

@@ -441,6 +441,7 @@ def _q() -> dict[str, str]:
         "FROM (SELECT DISTINCT listener_id FROM st INTERSECT SELECT DISTINCT listener_id FROM lt) l LEFT JOIN e USING (listener_id)",
         ["hist_drop", "dim_track"])
     q["top_tracks_from_plays"] = s(_top_tracks(_PLAY_WINDOWS), ["plays"])
+    q["refresh_top_tracks"] = q["top_tracks_from_plays"]
     q["latest_plays"] = s(
         "SELECT listener_id, recency::INTEGER AS recency, track_id, played_at FROM (SELECT *, row_number() OVER "
         "(PARTITION BY listener_id ORDER BY played_at DESC, track_id ASC NULLS LAST) AS recency FROM plays "

@@ -81,19 +81,6 @@ ELEMENT = {
 }
 
 
-def payload_schema(table: str) -> T.DataType:
-    """Parse schema of one landed table's payload.
-
-    Object payloads carry a corrupt-record column so that unparseable text is
-    told apart from a well-formed object that lacks a field.
-    """
-    element = T.ArrayType(ELEMENT[table])
-    name = TOP_ARRAY[table]
-    if name is None:
-        return element
-    return _struct((name, element))
-
-
 # ---------------------------------------------------------------- warehouse tables
 DIM_TRACK = _struct(
     ("track_id", S), ("artist_id", S), ("artist_ids", T.ArrayType(S)), ("name", S),
@@ -106,6 +93,7 @@ DIM_ALBUM = _struct(
     ("total_tracks", I), ("track_ids", T.ArrayType(S)),
 )
 FACT_PLAYS = _struct(("listener_id", L), ("track_id", S), ("played_at", NTZ))
+PLAY_DAYS = _struct(("listener_id", L), ("track_id", S), ("play_date", T.DateType()), ("plays", L))
 FACT_CHART = _struct(
     ("listener_id", L), ("track_id", S), ("rank", I), ("time_range", S),
     ("is_current", B), ("valid_from", NTZ), ("valid_to", NTZ),
@@ -120,6 +108,7 @@ WAREHOUSE = {
     "dim_artist": DIM_ARTIST,
     "dim_album": DIM_ALBUM,
     "fact_recently_played": FACT_PLAYS,
+    "play_days": PLAY_DAYS,
     "fact_top_50": FACT_CHART,
     "fact_top_50_stage": FACT_CHART,
 }

@@ -2,7 +2,7 @@
 
 Each landed table is one row per API response.  A re-delivered response
 repeats its whole row, so ``response_id`` identifies a response.  Payloads are
-JSON text parsed with the explicit schemas of :mod:`tunestack.schemas`; a
+JSON text, parsed once to a variant and read with the schemas of :mod:`tunestack.schemas`; a
 payload that is NULL, does not parse, or lacks its top-level array is
 *malformed* and is kept out of every load (see :func:`quarantine`).
 """
@@ -11,12 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tunestack import schemas
 
-# JSON has double quotes only.
-STRICT = {"allowSingleQuotes": "false"}
-
 PAYLOAD_TABLES = [
     "chart_pages",
     "play_polls",
@@ -44,57 +42,32 @@ def with_entries(df: DataFrame, table: str) -> DataFrame:
 
     Adds ``entries`` (array of the table's element struct, NULL when malformed),
     ``malformed`` (boolean) and ``reason`` ('null' or 'invalid', NULL when fine).
-    Only syntax and the top-level array decide: a value of an unexpected type
-    becomes NULL and leaves its entry and response in place.
+    Only syntax, repeated names in one object and the top-level array decide: a
+    value that its column's type cannot hold becomes NULL and leaves its entry in place.
     """
-    payload = F.col("payload")
+    # As the only value of an object, the payload must be one whole JSON value.
+    value = F.try_parse_json(F.concat(F.lit('{"payload":'), F.col("payload"), F.lit("}")))
     name = schemas.TOP_ARRAY[table]
-    if name is None:
-        parsed = F.from_json(payload, schemas.payload_schema(table), STRICT)
-        # A JSON object would be read as a one-element array; require a real array.
-        bad = F.json_array_length(payload).isNull() | parsed.isNull()
-        entries = parsed
-    else:
-        entries = F.from_json(payload, schemas.payload_schema(table), STRICT).getField(name)
-        # As the only element of an array, the payload must be one whole JSON value.
-        whole = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]")))
-        bad = F.coalesce(whole != 1, F.lit(True)) | entries.isNull()
-    malformed = payload.isNull() | bad
-    reason = F.when(payload.isNull(), F.lit("null")).when(bad, F.lit("invalid"))
-    return (
-        df.withColumn("_parsed_entries", entries)
-        .withColumns(
-            {
-                "malformed": malformed,
-                "reason": reason,
-                "entries": F.when(~malformed, F.col("_parsed_entries")),
-            }
-        )
-        .drop("_parsed_entries")
-    )
-
-
-def distinct_responses(df: DataFrame) -> DataFrame:
-    """One row per response.
-
-    Re-delivered copies repeat the whole row, so a distinct over all columns
-    equals one row per response_id, and runs as a hash aggregation.
-    """
-    return df.distinct()
+    path = f"$.payload.{name}" if name else "$.payload"
+    entries = F.try_variant_get(value, path, T.ArrayType(schemas.ELEMENT[table]).simpleString())
+    malformed = F.col("entries").isNull()
+    reason = F.when(F.col("payload").isNull(), F.lit("null")).when(malformed, F.lit("invalid"))
+    return df.withColumn("entries", entries).withColumns({"malformed": malformed, "reason": reason})
 
 
 def parsed(spark: SparkSession, root: str, table: str, distinct: bool = True) -> DataFrame:
     """Responses with ``entries`` parsed, NULL for malformed ones; not filtered.
 
+    Re-delivered copies repeat the whole row, so a distinct over the parsed columns
+    leaves one row per response, and payload texts never cross the network.
+
     Exploding ``entries`` with an outer generator and dropping the empty rows
     afterwards skips malformed responses while the JSON is parsed once per
     row (a filter on the parse, or the filter Spark infers for an inner
     generator, would repeat it).
     """
-    df = read_landed(spark, root, table)
-    if distinct:
-        df = distinct_responses(df)
-    return with_entries(df, table).drop("malformed", "reason", "payload")
+    df = with_entries(read_landed(spark, root, table), table).drop("malformed", "reason", "payload")
+    return df.distinct() if distinct else df
 
 
 def well_formed(spark: SparkSession, root: str, table: str, distinct: bool = True) -> DataFrame:
@@ -142,7 +115,7 @@ def quarantine(spark: SparkSession, root: str, tables: list[str] | None = None,
     """Every distinct malformed response, one row per (table, response_id)."""
     parts = []
     for table in tables or PAYLOAD_TABLES:
-        df = distinct_responses(read_landed(spark, root, table))
+        df = read_landed(spark, root, table)
         listener = F.col("listener_id") if "listener_id" in df.columns else F.lit(None).cast("long")
         cols = [
             F.lit(table).alias("table"),
@@ -153,7 +126,7 @@ def quarantine(spark: SparkSession, root: str, tables: list[str] | None = None,
         ]
         if with_payload:
             cols.append("payload")
-        parts.append(with_entries(df, table).where(F.col("malformed")).select(*cols))
+        parts.append(with_entries(df, table).where(F.col("malformed")).select(*cols).distinct())
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

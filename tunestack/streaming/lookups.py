@@ -33,20 +33,19 @@ LOOKUP_TABLES = ["track_lookups", "feature_lookups", "artist_lookups", "album_lo
 BASE = [c for c in schemas.DIM_TRACK.fieldNames() if c not in schemas.FEATURE_NAMES]
 
 
-def _well_formed(batch: DataFrame, table: str) -> DataFrame:
-    part = landed.distinct_responses(batch.where(F.col("_table") == table).drop("_table"))
-    return landed.with_entries(part, table)
+def _parsed(batch: DataFrame, table: str) -> DataFrame:
+    return landed.with_entries(batch.where(F.col("_table") == table).drop("_table"), table)
 
 
 def fold_lookup_batch(wh: Warehouse, batch: DataFrame, source: str) -> None:
     if wh.committed_as(source):
         return
     commit_id = new_id()
-    parsed = {t: _well_formed(batch, t) for t in LOOKUP_TABLES}
+    parsed = {t: _parsed(batch, t) for t in LOOKUP_TABLES}
     bad = reduce(DataFrame.unionByName, [
         p.where(F.col("malformed")).select(
             F.lit(t).alias("table"), "response_id", F.lit(None).cast("long").alias("listener_id"),
-            "fetched_at", "reason", "payload")
+            "fetched_at", "reason", "payload").distinct()
         for t, p in parsed.items()
     ])
     have_bad = wh.read_batches("quarantine", QUARANTINE).select("table", "response_id")

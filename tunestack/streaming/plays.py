@@ -23,13 +23,13 @@ def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, source: s
     if wh.committed_as(source):
         return None
     commit_id = new_id()
-    parsed = landed.with_entries(landed.distinct_responses(raw), "play_polls")
+    parsed = landed.with_entries(raw, "play_polls")
     bad = parsed.where(F.col("malformed")).select(
         F.lit("play_polls").alias("table"), "response_id", "listener_id", "fetched_at", "reason", "payload"
-    )
+    ).distinct()
     have_bad = wh.read_batches("quarantine", QUARANTINE).select("table", "response_id")
     wh.write_batch("quarantine", _conform(bad.join(have_bad, ["table", "response_id"], "left_anti"), QUARANTINE), commit_id)
-    polls = parsed.where(~F.col("malformed")).join(
+    polls = parsed.where(~F.col("malformed")).drop("malformed", "reason", "payload").distinct().join(
         wh.read_batches("ingested_polls", INGESTED), "response_id", "left_anti"
     ).cache()
     elements = flatten.play_elements(polls, lookups.zone)
