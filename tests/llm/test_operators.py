@@ -272,6 +272,29 @@ def test_every_long_token_of_a_word_is_a_candidate(spark):
         (3, one, ' {"api_key":"'), (3, two, f' {one}","id":"')}
 
 
+def test_names_and_links_are_parted_from_their_secrets(spark):
+    # Made-up credentials.
+    one = "a1b2c3d4e5f6a7b8c9d0"
+    rows = [(1, f"api_key:{one}"), (2, f"postgres://admin:{one}@db.example.com:5432/main"), (3, f"at 2024-05-17T10:20:30.123 https://www.example.com/{one}"),
+            (4, "pass:short1")]
+    got = {(r.id, r.value, r.before.strip()) for r in secrets.candidates(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert {(1, one, "api_key="), (2, one, 'postgres://admin,password="')} <= got
+    assert {(i, v) for i, v, _ in got if i > 2} == {(3, "2024-05-17T10:20:30.123"), (3, f"https://www.example.com/{one}")}
+    short = secrets.candidates(spark.createDataFrame(rows[3:], "doc_id int, text string"), shortest=6)
+    assert [r.value for r in short.collect()] == ["short1"]
+
+
+def test_forest_beats_the_rule_on_held_out_findings(spark):
+    """The rule: a value is secret if it is assigned to a credential's name and neither a number nor a link."""
+    held_out = secrets.made_up_findings(spark, 2_000, seed=5)
+    scored = secrets.score_secrets(held_out, secrets.made_up_findings(spark))
+    named = F.col("before").rlike(secrets.CREDENTIAL) & F.col("before").rlike(r"[=:]\s*[\"']?\s*$")
+    rule = named & ~F.col("value").rlike(r"^[0-9.:-]+$|[@/]")
+    rows = scored.select("secret", rule.alias("rule"), (F.col("label") == 1).alias("truth")).collect()
+    forest, by_rule = (sum(r[c] == r.truth for r in rows) / len(rows) for c in ("secret", "rule"))
+    assert len(rows) > 1_900 and forest > 0.97 and forest > by_rule + 0.1
+
+
 def test_odd_rows_keep_their_place(odd_docs, no_docs, labels, spark):
     items = spark.createDataFrame([(None, "no id here"), (1, None)], "item_id int, text string")
     vocabulary = subwords.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
