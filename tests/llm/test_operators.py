@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +92,18 @@ def test_passages_equal_brute_force(texts):
     assert sum(n for _, n, _ in want.values()) > 0
 
 
+def test_every_copy_is_located_from_one_confirmed_window():
+    # Made-up texts: one passage of 25 words, whole, shortened and doubled.
+    passage = [f"w{i}" for i in range(25)]
+    texts = [" ".join(passage), " ".join(["new", *passage[3:], "end"]), " ".join(passage + passage)]
+    shard = passages.Shard(pd.DataFrame({"doc": [1, 2, 3], "tie": [0, 0, 0], "text": texts}))
+    confirmed = np.array([(4, True)], passages.PASSAGE)
+    assert passages.later_copies(shard, confirmed, 20).tolist() == [25 + 2, 49 + 4, 49 + 25 + 4]
+    confirmed["first"] = False  # the corpus has it earlier, in another shard
+    assert passages.later_copies(shard, confirmed, 20).tolist() == [4, 25 + 2, 49 + 4, 49 + 25 + 4]
+    assert passages.later_copies(shard, confirmed[:0], 20).tolist() == []
+
+
 def test_near_duplicates_equal_brute_force(texts):
     docs, own = texts
     sets = {i: {tuple(w[k: k + 5]) for k in range(max(1, len(w) - 4))} for i, t in own.items() if (w := spaced(t))}

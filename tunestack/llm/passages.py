@@ -3,16 +3,17 @@
 A passage of ``window`` words is removed where the same words also start
 earlier: in a document with a smaller id, or before in the same document.
 
-1. Every document shard reports fingerprints of short phrases, picked so that
-   two equal passages always share one.  Phrases seen twice anywhere recur.
-2. Each shard compiles the recurring phrases that it holds into an
-   Aho-Corasick automaton and streams all its documents through it; only
-   windows around a found phrase can repeat.
-3. Those windows meet by hash to learn where each one stands first, and each
-   shard removes the words of all later ones.
-
-Shards report each phrase and window once, so what the whole corpus repeats
-adds one entry a shard, and automata stay as small as a shard's own text.
+1. Confirm what recurs.  Every document shard reports fingerprints of short phrases,
+   picked so that two equal windows always pick the same one.  Windows whose phrase
+   was seen twice meet by hash; those that stand twice or more recur.
+2. Compile it.  Each shard learns which of its windows recur and compiles their
+   phrases into an Aho-Corasick automaton.
+3. Locate every occurrence.  The shard streams all its documents through the automaton,
+   compares the windows around each match with the confirmed ones, and removes the
+   words of all but the first in the corpus.
+
+Shards report each phrase and window once, where it first stands, so what the whole
+corpus repeats adds one entry a shard, and automata stay smaller than a shard's own text.
 """
 
 from __future__ import annotations
@@ -29,12 +30,18 @@ from pyspark.sql import functions as F
 from tunestack.llm.words import WordReader, Words, non_space_bytes, run_hashes
 
 SHARD_BYTES = 6 << 20
+SHARDS_A_TARGET = 4  # whose reports meet in one task: fewer, larger messages
 PHRASE_WORDS = 8
 SECOND_FACTOR = 0xA0761D6478BD642F
 NO_ID = -(1 << 63)
 
-# A window's two hashes, and where it starts: document, tie between texts of one id, word.
-PLACE = np.dtype([("h", "u8"), ("g", "u4"), ("doc", "i8"), ("tie", "u4"), ("at", "i4")])
+# A phrase, and whether its shard has it more than once.
+PHRASE = np.dtype([("h", "u8"), ("many", "u1")])
+# A window's two hashes, its document, the tie between texts of one id, its first word in the
+# shard, and whether the shard has it more than once.
+PLACE = np.dtype([("h", "u8"), ("g", "u4"), ("doc", "i8"), ("tie", "u4"), ("start", "i4"), ("many", "u1")])
+# A window to search for, by its first word in the shard, and whether it is the corpus' first.
+PASSAGE = np.dtype([("start", "i4"), ("first", "?")])
 BLOBS = "target int, shard int, payload binary"
 
 
@@ -54,22 +61,12 @@ class Shard:
         n = len(self.text_of) - length + 1
         return np.flatnonzero(self.text_of[:n] == self.text_of[length - 1:]) if n > 0 else np.zeros(0, np.int64)
 
-    def windows(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """The windows at ``starts`` (in corpus order), hashed and placed."""
-        out = np.zeros(len(starts), PLACE)
-        if len(starts):
-            text = self.text_of[starts]
-            out["h"] = run_hashes(self.words.hashes, length)[starts]
-            out["g"] = run_hashes(self.words.hashes, length, SECOND_FACTOR)[starts] >> np.uint64(32)
-            out["doc"], out["tie"], out["at"] = self.doc[text], self.tie[text], starts - self.first_word[text]
-        return out
 
-
-def dealt(shard: int, values: np.ndarray, keys: np.ndarray, n_shards: int) -> pd.DataFrame:
-    """``values`` packed by the task that their ``keys`` belong to."""
-    target = (keys % np.uint64(n_shards)).astype(np.int64)
+def dealt(shard: int, values: np.ndarray, n_targets: int) -> pd.DataFrame:
+    """``values`` packed by the task that their hashes ``h`` belong to."""
+    target = (values["h"] % np.uint64(n_targets)).astype(np.int64)
     order = np.argsort(target, kind="stable")
-    ends = np.searchsorted(target[order], np.arange(n_shards + 1))
+    ends = np.searchsorted(target[order], np.arange(n_targets + 1))
     rows = [(t, shard, values[order[a:b]].tobytes()) for t, (a, b) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if b > a]
     return pd.DataFrame(rows, columns=["target", "shard", "payload"])
 
@@ -89,51 +86,74 @@ def sent_back(blobs: pd.DataFrame, row: np.ndarray, values: np.ndarray) -> pd.Da
     return pd.DataFrame(rows, columns=["target", "shard", "payload"])
 
 
-def picked_phrases(shard: Shard, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the phrase with the least hash in every window.
+def picked_phrases(hashes: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """For the windows at ``starts``, where their phrase with the least of ``hashes`` starts.
 
     Equal windows pick the same phrase, so a repeated window has a repeated phrase.
     """
-    hashes = run_hashes(shard.words.hashes, PHRASE_WORDS)
-    starts = shard.runs(window)
-    span = window - PHRASE_WORDS + 1
     if not len(starts):
-        return starts, hashes[:0]
-    offers = np.lib.stride_tricks.sliding_window_view(hashes, span)
-    least = np.unique(starts + np.concatenate([offers[part].argmin(axis=1) for part in np.array_split(starts, len(starts) // 200_000 + 1)]))
-    return least, hashes[least]
+        return starts
+    offers = np.lib.stride_tricks.sliding_window_view(hashes, window - PHRASE_WORDS + 1)
+    return starts + np.concatenate([offers[part].argmin(axis=1) for part in np.array_split(starts, len(starts) // 200_000 + 1)])
 
 
-def phrase_reports(n_shards: int, window: int) -> Callable:
+def phrase_reports(n_targets: int, window: int) -> Callable:
     def report(docs: pd.DataFrame) -> pd.DataFrame:
-        _, hashes = picked_phrases(Shard(docs), window)
-        hashes, times = np.unique(hashes, return_counts=True)
-        out = np.zeros(len(hashes), [("h", "u8"), ("many", "u1")])
-        out["h"], out["many"] = hashes, times > 1
-        return dealt(int(docs["shard"].iloc[0]), out, hashes, n_shards)
+        shard = Shard(docs)
+        hashes = run_hashes(shard.words.hashes, PHRASE_WORDS)
+        found, times = np.unique(hashes[np.unique(picked_phrases(hashes, shard.runs(window), window))], return_counts=True)
+        out = np.zeros(len(found), PHRASE)
+        out["h"], out["many"] = found, times > 1
+        return dealt(int(docs["shard"].iloc[0]), out, n_targets)
 
     return report
 
 
 def recurring_phrases(blobs: pd.DataFrame) -> pd.DataFrame:
     """Sends every shard those of its phrases that occur twice or more anywhere."""
-    phrases, row = unpacked(blobs, [("h", "u8"), ("many", "u1")])
+    phrases, row = unpacked(blobs, PHRASE)
     _, which, times = np.unique(phrases["h"], return_inverse=True, return_counts=True)
     many = times + np.bincount(which, phrases["many"])
     again = many[which] > 1
     return sent_back(blobs, row[again], phrases["h"][again])
 
 
-def phrase_places(shard: Shard, wanted: np.ndarray, window: int) -> np.ndarray:
-    """Every place where a wanted phrase occurs in the shard, by an automaton over its words."""
-    starts, hashes = picked_phrases(shard, window)
-    keep = np.isin(hashes, wanted)
-    starts = starts[keep][np.unique(hashes[keep], return_index=True)[1]]
-    if not len(starts):
-        return starts
+def window_reports(n_targets: int, window: int) -> Callable:
+    def report(docs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
+        if not len(docs) or not len(phrases):
+            return pd.DataFrame({"target": [], "shard": [], "payload": []})
+        shard = Shard(docs)
+        hashes, starts = run_hashes(shard.words.hashes, PHRASE_WORDS), shard.runs(window)
+        starts = starts[np.isin(hashes[picked_phrases(hashes, starts, window)], unpacked(phrases, "u8")[0])]
+        windows, at, times = np.unique(run_hashes(shard.words.hashes, window)[starts], return_index=True, return_counts=True)
+        first = starts[at]
+        out = np.zeros(len(first), PLACE)
+        out["h"], out["start"], out["many"] = windows, first, times > 1
+        out["g"] = run_hashes(shard.words.hashes, window, SECOND_FACTOR)[first] >> np.uint64(32)
+        out["doc"], out["tie"] = shard.doc[shard.text_of[first]], shard.tie[shard.text_of[first]]
+        return dealt(int(docs["shard"].iloc[0]), out, n_targets)
+
+    return report
+
+
+def recurring_windows(blobs: pd.DataFrame) -> pd.DataFrame:
+    """Sends every shard those of its windows that have a copy to remove in it."""
+    found, row = unpacked(blobs, PLACE)
+    order = np.lexsort((found["tie"], found["doc"], found["g"], found["h"]))
+    keys = found[["h", "g"]][order]
+    first = np.ones(len(order), bool)
+    first[order[1:]] = keys[1:] != keys[:-1]
+    out = np.zeros(len(order), PASSAGE)
+    out["start"], out["first"] = found["start"], first
+    wanted = ~first | (found["many"] > 0)
+    return sent_back(blobs, row[wanted], out[wanted])
+
+
+def phrase_places(shard: Shard, phrases: np.ndarray) -> np.ndarray:
+    """Every place in the shard where one of the phrases that start at ``phrases`` stands, by an automaton."""
     words, data = shard.words, shard.words.data.tobytes().decode("latin-1")
     automaton = ahocorasick.Automaton()
-    for a, b in zip(words.starts[starts].tolist(), words.ends[starts + PHRASE_WORDS - 1].tolist(), strict=True):
+    for a, b in zip(words.starts[phrases].tolist(), words.ends[phrases + PHRASE_WORDS - 1].tolist(), strict=True):
         automaton.add_word(f" {data[a:b]} ", b - a)
     automaton.make_automaton()
     found: list[int] = []
@@ -145,47 +165,31 @@ def phrase_places(shard: Shard, wanted: np.ndarray, window: int) -> np.ndarray:
     return np.unique(np.searchsorted(words.starts, np.array(found, np.int64)))
 
 
-def window_reports(n_shards: int, window: int) -> Callable:
-    def report(docs: pd.DataFrame, phrases: pd.DataFrame) -> pd.DataFrame:
-        if not len(docs) or not len(phrases):
-            return pd.DataFrame({"target": [], "shard": [], "payload": []})
-        shard = Shard(docs)
-        places = phrase_places(shard, unpacked(phrases, "u8")[0], window)
-        near = np.zeros(len(shard.text_of) + 1, np.int64)
-        np.add.at(near, np.maximum(places - (window - PHRASE_WORDS), 0), 1)
-        np.add.at(near, places + 1, -1)
-        starts = shard.runs(window)
-        found = shard.windows(starts[np.cumsum(near)[starts] > 0], window)
-        found = found[np.unique(found[["h", "g"]], return_index=True)[1]]
-        return dealt(int(docs["shard"].iloc[0]), found, found["h"], n_shards)
-
-    return report
-
-
-def later_windows(blobs: pd.DataFrame) -> pd.DataFrame:
-    """Sends every shard those of its windows that start earlier in another shard."""
-    found, row = unpacked(blobs, PLACE)
-    order = np.lexsort((found["at"], found["tie"], found["doc"], found["g"], found["h"]))
-    keys = found[["h", "g"]][order]
-    new = np.ones(len(order), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    later = np.sort(order[~new])
-    return sent_back(blobs, row[later], found["h"][later])
+def later_copies(shard: Shard, passages: np.ndarray, window: int) -> np.ndarray:
+    """Starts of all windows in the shard that equal one of ``passages``, without the corpus' first ones."""
+    if not len(passages):
+        return np.zeros(0, np.int64)
+    hashes = run_hashes(shard.words.hashes, PHRASE_WORDS)
+    phrases = np.unique(picked_phrases(hashes, passages["start"].astype(np.int64), window))
+    places = phrase_places(shard, phrases[np.unique(hashes[phrases], return_index=True)[1]])
+    near = np.zeros(len(shard.text_of) + 1, np.int64)
+    np.add.at(near, np.maximum(places - (window - PHRASE_WORDS), 0), 1)
+    np.add.at(near, places + 1, -1)
+    starts, windows = shard.runs(window), run_hashes(shard.words.hashes, window)
+    starts = starts[np.cumsum(near)[starts] > 0]
+    copies = starts[np.isin(windows[starts], windows[passages["start"]])]
+    return np.setdiff1d(copies, passages["start"][passages["first"]], assume_unique=True)
 
 
 def removal(window: int) -> Callable:
-    def remove(docs: pd.DataFrame, later: pd.DataFrame) -> pd.DataFrame:
+    def remove(docs: pd.DataFrame, passages: pd.DataFrame) -> pd.DataFrame:
         if not len(docs):
             return pd.DataFrame({"doc": [], "n_words": [], "n_removed": [], "kept": []})
         shard = Shard(docs)
-        starts = shard.runs(window)
-        hashes = run_hashes(shard.words.hashes, window)[starts]
-        again = np.ones(len(starts), bool)
-        again[np.unique(hashes, return_index=True)[1]] = False
-        again |= np.isin(hashes, unpacked(later, "u8")[0])
+        again = later_copies(shard, unpacked(passages, PASSAGE)[0], window)
         cover = np.zeros(len(shard.text_of) + 1, np.int64)
-        cover[starts[again]] += 1
-        np.add.at(cover, starts[again] + window, -1)
+        cover[again] += 1
+        np.add.at(cover, again + window, -1)
         gone = np.cumsum(cover)[:-1] > 0
         kept = []
         for text, first, n in zip(shard.texts, shard.first_word.tolist(), shard.words.counts.tolist(), strict=True):
@@ -220,10 +224,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         text.alias("text"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(NO_ID)).alias("doc"),
         F.pmod(F.xxhash64(text), F.lit(1 << 32)).alias("tie"),
         F.pmod(F.xxhash64(F.col(id_col).cast("bigint"), text), F.lit(n_shards)).cast("int").alias("shard"))
-    by_shard = own.groupBy("shard")
-    phrases = by_shard.applyInPandas(phrase_reports(n_shards, window), BLOBS).groupBy("target").applyInPandas(recurring_phrases, BLOBS)
-    later = by_shard.cogroup(phrases.groupBy("target")).applyInPandas(window_reports(n_shards, window), BLOBS)
-    later = later.groupBy("target").applyInPandas(later_windows, BLOBS)
-    kept = by_shard.cogroup(later.groupBy("target")).applyInPandas(
+    by_shard, n_targets = own.groupBy("shard"), n_shards // SHARDS_A_TARGET + 1
+    phrases = by_shard.applyInPandas(phrase_reports(n_targets, window), BLOBS).groupBy("target").applyInPandas(recurring_phrases, BLOBS)
+    found = by_shard.cogroup(phrases.groupBy("target")).applyInPandas(window_reports(n_targets, window), BLOBS)
+    passages = found.groupBy("target").applyInPandas(recurring_windows, BLOBS)
+    kept = by_shard.cogroup(passages.groupBy("target")).applyInPandas(
         removal(window), "doc bigint, n_words bigint, n_removed bigint, kept string")
     return kept.select(F.nullif("doc", F.lit(NO_ID)).alias(id_col), "n_words", "n_removed", "kept")
