@@ -109,7 +109,7 @@ def test_release_date_with_a_trailing_newline_is_no_date(spark):
 def test_report_outlives_its_session(spark, tmp_path):
     root = land(spark, tmp_path / "a", chart_pages=[page(9, "T")], track_lookups=[lookup("T")])
     report = pipelines.nightly_refresh(spark, root, str(tmp_path / "wh"))
-    kept = Warehouse(spark.newSession(), str(tmp_path / "wh")).read_latest("top_50", report.schema)
+    kept = Warehouse(spark.newSession(), str(tmp_path / "wh")).read_slices("top_50", schema=report.schema)
     assert kept.count() == report.count() == 1
 
 

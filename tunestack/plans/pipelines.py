@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunestack import schemas
-from tunestack.operators import dimensions, flatten, history, plays, report
-from tunestack.plans import chart_store, maintenance
+from tunestack.operators import dimensions, flatten, history, plays
+from tunestack.plans import chart_store, maintenance, report_store
 from tunestack.plans.landing import Landing
 from tunestack.plans.maintenance import KeyCheckFailed
 from tunestack.session import scratch_dir
@@ -211,18 +211,11 @@ def refresh_plays(spark: SparkSession, landing: str, warehouse: str | None = Non
 def publish_report(spark: SparkSession, landing: str, wh: Warehouse, view: str = "top_50") -> DataFrame:
     """The report over the written warehouse tables.
 
-    It is kept as the warehouse table ``view``, which any session can read, and
-    registered in this session under the same name.
+    It is kept as the warehouse table ``view``, which any session can read with
+    ``Warehouse.read_slices``, and registered in this session under the same name.
+    Only the parts whose charts or dimension rows changed since the last publication are written.
     """
-    hist = chart_store.read_history(wh)
-    song_keys = landed.read_landed(spark, landing, "song_keys")
-    out = report.top_50_report(
-        hist, read_dim_track(wh), wh.read_batches("dim_artist"), wh.read_batches("dim_album"), song_keys
-    )
-    cid = new_id()
-    wh.write_version(view, out, cid)
-    wh.commit(cid)
-    out = wh.read_latest(view, out.schema)
+    out = report_store.publish(wh, view, read_dim_track(wh), landed.read_landed(spark, landing, "song_keys"))
     out.createOrReplaceTempView(view)
     return out
 

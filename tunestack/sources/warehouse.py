@@ -143,6 +143,10 @@ class Warehouse:
         latest = self.read_latest(f"{table}_slices", SLICES)
         return [] if latest is None else latest.collect()
 
+    def slice_versions(self, table: str) -> dict[int, str | None]:
+        """The version that holds each slice of a sliced table; None for an empty slice."""
+        return {r["slice"]: r["version"] for r in self._slices(table)}
+
     def slice_count(self, table: str) -> int | None:
         """The number of slices that a sliced table was made with, or None before its first write."""
         return next((r["slices"] for r in self._slices(table)), None)
