@@ -15,6 +15,10 @@ def rows(df, *columns):
     return sorted(tuple(r) for r in df.select(*columns).collect())
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def charts(spark, tmp_path_factory):
     """Listener 1: ABC, then CD.  Listener 2: A, B, A; the first chart lands last."""
@@ -32,11 +36,26 @@ def test_chart_movers(spark, charts):
         ("A", 1, None, None, "dropped"), ("B", 2, None, None, "dropped"), ("C", 3, 1, 2, "up"), ("D", None, 2, None, "new")}
 
 
+def test_tenure_orders_charts_not_their_rows(spark, tmp_path):
+    """A track on both pages of a snapshot counts once; nothing is sorted after charts became rows."""
+    pages = [
+        chart_page(1, 1, at(1), "short_term", list("AB")), chart_page(2, 1, at(1), "short_term", list("CA"), offset=50),
+        chart_page(3, 1, at(2), "short_term", list("BCB")),
+    ]
+    got = queries.chart_tenure(spark, write_landing(spark, tmp_path, chart_pages=pages))
+    assert rows(got, "track_id", "snapshots", "best_rank", "current_rank") == [("A", 1, 1, None), ("B", 2, 1, 1), ("C", 2, 2, 2)]
+    assert plan(got).index("Generate") < plan(got).index("Sort ")
+
+
 def test_chart_churn(spark, charts):
     got = rows(queries.chart_churn(spark, charts), "listener_id", "snapshot_at", "size", "entered", "left", "churn")
     assert got == [(1, at(2), 2, 1, 2, 0.5), (2, at(2), 1, 1, 1, 1.0), (2, at(3), 1, 1, 1, 1.0)]
 
 
+def test_churn_reads_pages_once(spark, charts):
+    assert plan(queries.chart_churn(spark, charts)).count("FileScan") == 1
+
+
 def test_late_snapshots(spark, charts):
     got = rows(queries.late_snapshots(spark, charts), "listener_id", "snapshot_at", "landed_at", "overtaken_by")
     assert got == [(2, at(1), at(9), at(3))]

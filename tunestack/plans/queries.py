@@ -209,7 +209,7 @@ def late_snapshots(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- chart analytics
 
 def chart_tenure(spark: SparkSession, root: str) -> DataFrame:
-    return chart_analytics.chart_tenure(Landing(spark, root).accepted)
+    return chart_analytics.chart_tenure(Landing(spark, root).accepted_snapshots)
 
 
 def chart_movers(spark: SparkSession, root: str) -> DataFrame:
