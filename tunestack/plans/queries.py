@@ -217,7 +217,7 @@ def chart_movers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chart_churn(spark: SparkSession, root: str) -> DataFrame:
-    return chart_analytics.chart_churn(Landing(spark, root).accepted)
+    return chart_analytics.chart_churn(Landing(spark, root).accepted_snapshots)
 
 
 def chart_vs_plays_agreement(spark: SparkSession, root: str) -> DataFrame:
