@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from builders import T0
 from compare import normalise
+from tunestack import schemas
 from tunestack.plans import pipelines, queries
 from tunestack.plans.landing import Landing
 from tunestack.sources import landed
@@ -50,3 +52,23 @@ def test_stopped_run_is_invisible_and_redone(spark, sf0001, tmp_path):
     plays = wh.read_batches("fact_recently_played")
     assert plays.where(F.col("track_id") == "zzz").count() == 0
     assert normalise(plays.collect()) == normalise(Landing(spark, sf0001).plays.collect())
+
+
+def test_first_load_moves_no_payloads(spark, sf0001, tmp_path):
+    """Nothing is known before the first load, so polls are not shuffled to be compared with it."""
+    wh = Warehouse(spark, str(tmp_path))
+    fresh = pipelines.unseen_polls(wh, landed.read_landed(spark, sf0001, "play_polls"))
+    assert "Exchange" not in fresh._jdf.queryExecution().executedPlan().toString()
+
+
+def test_play_step_quarantines_malformed_polls_once(spark, tmp_path):
+    # Made-up polls: one is cut off, and one holds a play without a track.
+    whole = '{"items": [{"track": {"id": null}, "played_at": "2025-01-01T05:00:00Z"}]}'
+    polls = spark.createDataFrame([(1, 7, T0, T0, whole[:30]), (2, 7, T0, T0, whole), (2, 7, T0, T0, whole)], schemas.PLAY_POLLS)
+    wh = Warehouse(spark, str(tmp_path))
+    for commit_id in ("1", "2"):
+        pipelines.stage_plays(wh, polls, "UTC", commit_id)
+        wh.commit(commit_id)
+    assert [(r.response_id, r.reason, r.payload) for r in wh.read_batches("quarantine", pipelines.QUARANTINE).collect()] == [(1, "invalid", whole[:30])]
+    assert [r.response_id for r in wh.read_batches("ingested_polls", pipelines.INGESTED).collect()] == [2]
+    assert wh.read_batches("fact_recently_played").count() == 1

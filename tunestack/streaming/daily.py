@@ -53,9 +53,7 @@ def stream_daily_listening(spark: SparkSession, source_dir: str, lookup_root: st
         if wh.committed_as(source):
             return
         cid = new_id()
-        added = ingest_poll_batch(wh, lookups, batch, batch_source("daily-log", identity, batch_id))
-        if added is not None:
-            added.unpersist()
+        ingest_poll_batch(wh, lookups, batch, batch_source("daily-log", identity, batch_id))
         # One row for each log batch ever written, so both lists stay short.
         taken = {r["log_batch"] for r in wh.read_batches("daily_updates_taken", TAKEN).collect()}
         fresh_ids = [i for i in wh.batch_ids("fact_recently_played") if i not in taken]

@@ -3,43 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tunestack.operators import flatten, plays
 from tunestack.plans.landing import Landing
-from tunestack.plans.pipelines import (
-    INGESTED, QUARANTINE, _conform, plays_in_months_of, stage_played_tracks, write_plays,
-)
-from tunestack.sources import landed
+from tunestack.plans.pipelines import stage_played_tracks, stage_plays
 from tunestack.sources.warehouse import Warehouse, new_id
 from tunestack.streaming import batch_source, landed_stream, run_available, stream_identity
 
 
-def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, source: str) -> DataFrame | None:
-    """Fold one batch of landed poll rows into fact_recently_played.
-
-    Returns the plays the batch added (None when the batch was already committed).
-    """
+def ingest_poll_batch(wh: Warehouse, lookups: Landing, raw: DataFrame, source: str) -> None:
+    """Fold one batch of landed poll rows into fact_recently_played, once for each ``source``."""
     if wh.committed_as(source):
-        return None
+        return
     commit_id = new_id()
-    parsed = landed.with_entries(raw, "play_polls")
-    bad = parsed.where(F.col("malformed")).select(
-        F.lit("play_polls").alias("table"), "response_id", "listener_id", "fetched_at", "reason", "payload"
-    ).distinct()
-    have_bad = wh.read_batches("quarantine", QUARANTINE).select("table", "response_id")
-    wh.write_batch("quarantine", _conform(bad.join(have_bad, ["table", "response_id"], "left_anti"), QUARANTINE), commit_id)
-    polls = parsed.where(~F.col("malformed")).drop("malformed", "reason", "payload").distinct().join(
-        wh.read_batches("ingested_polls", INGESTED), "response_id", "left_anti"
-    ).cache()
-    elements = flatten.play_elements(polls, lookups.zone)
-    add = plays.new_plays(plays_in_months_of(wh, elements), plays.dedupe_plays(elements)).cache()
-    stage_played_tracks(wh, lookups, add, commit_id)
-    write_plays(wh, add, commit_id)
-    wh.write_batch("ingested_polls", polls.select("response_id"), commit_id)
+    stage_played_tracks(wh, lookups, stage_plays(wh, raw, lookups.zone, commit_id), commit_id)
     wh.commit(commit_id, source)
-    polls.unpersist()
-    return add
 
 
 def stream_plays(spark: SparkSession, source_dir: str, lookup_root: str, warehouse: str,
@@ -54,9 +31,7 @@ def stream_plays(spark: SparkSession, source_dir: str, lookup_root: str, warehou
     identity = stream_identity(spark, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        added = ingest_poll_batch(wh, lookups, batch, batch_source("plays", identity, batch_id))
-        if added is not None:
-            added.unpersist()
+        ingest_poll_batch(wh, lookups, batch, batch_source("plays", identity, batch_id))
 
     run_available(landed_stream(spark, source_dir, "play_polls", files_per_batch), handle, checkpoint, "stream_plays")
     return wh.read_batches("fact_recently_played")
