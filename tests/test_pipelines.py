@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from builders import T0
+from builders import T0, poll, write_landing
 from compare import normalise
 from tunestack import schemas
 from tunestack.plans import pipelines, queries
@@ -72,3 +72,14 @@ def test_play_step_quarantines_malformed_polls_once(spark, tmp_path):
     assert [(r.response_id, r.reason, r.payload) for r in wh.read_batches("quarantine", pipelines.QUARANTINE).collect()] == [(1, "invalid", whole[:30])]
     assert [r.response_id for r in wh.read_batches("ingested_polls", pipelines.INGESTED).collect()] == [2]
     assert wh.read_batches("fact_recently_played").count() == 1
+
+
+def test_one_check_serves_validation_and_quarantine(spark, tmp_path):
+    """Neither reads the landed tables again once their responses were checked."""
+    cut_off = (2, 7, T0, T0, '{"items": [')  # made up for the test
+    root = write_landing(spark, tmp_path, play_polls=[poll(1, 7, T0, [("A", None)]), cut_off, cut_off])
+    checked = landed.responses(spark, root).checkpoint()
+    counts = landed.validate(spark, root, checked=checked)
+    bad = landed.quarantine(spark, root, with_payload=True, checked=checked)
+    assert "FileScan" not in "".join(df._jdf.queryExecution().executedPlan().toString() for df in (counts, bad))
+    assert sum(r.malformed for r in counts.collect()) == bad.count() == 1
