@@ -120,6 +120,17 @@ def test_play_times_ignore_session_zone(spark, zone):
     assert got == [w for _, w in cases]
 
 
+def test_local_times_do_not_look_up_the_zone_for_every_row(spark):
+    # Both clock changes of 2024 in Chicago, a second before and after, and a time before 1900.
+    seconds = [1710057599, 1710057600, 1730617199, 1730617200, 1730620799, 1730620800, -2_500_000_000]
+    df = spark.createDataFrame([(s,) for s in seconds], "s long")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("s").cast("decimal(18,6)"))
+    local = df.select(wall_clock(F.col("s")).alias("t"))
+    assert "convert_timezone" not in local._jdf.queryExecution().optimizedPlan().toString().lower()
+    want = df.select(F.convert_timezone(F.lit("UTC"), F.lit("America/Chicago"), utc).alias("t"))
+    assert local.collect() == want.collect()
+
+
 def test_release_dates(spark):
     texts = ["1981", "1981-12", "1981-12-15", "1981-13", "0000", "1981-02-30", "2000-02-29", "81", None]
     df = spark.createDataFrame([(t,) for t in texts], "t string")

@@ -33,6 +33,14 @@ def test_charts_prefix_then_rest_equals_one_run(spark, sf0001, tmp_path):
     assert normalise(again.collect()) == want
 
 
+def test_known_polls_read_few_columns_of_staged_plays(spark, tmp_path):
+    polls = spark.createDataFrame([poll(1, 7, T0, [("A", "2025-01-01T05:00:00Z"), (None, "2025-01-01T06:00:00Z")])], schemas.PLAY_POLLS)
+    batch = pipelines.stage_plays(Warehouse(spark, str(tmp_path)), polls, "UTC", "1")
+    plan = batch.select("track_id")._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "payload" not in plan
+    assert {r.track_id for r in batch.collect()} == {"A", None}
+
+
 def test_plays_rerun_adds_nothing(spark, sf0001, tmp_path):
     wh = str(tmp_path)
     first = pipelines.refresh_plays(spark, sf0001, wh).count()
