@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from builders import T0, poll, write_landing
+from builders import T0, at, chart_page, poll, write_landing
 from compare import normalise
 from tunestack import schemas
-from tunestack.plans import pipelines, queries
+from tunestack.plans import chart_store, pipelines, queries
 from tunestack.plans.landing import Landing
 from tunestack.sources import landed
 from tunestack.sources.warehouse import Warehouse
@@ -33,6 +33,27 @@ def test_charts_prefix_then_rest_equals_one_run(spark, sf0001, tmp_path):
     assert normalise(again.collect()) == want
 
 
+def test_chart_job_moves_chart_rows_only_for_the_history(spark, tmp_path, monkeypatch):
+    # A chart of two pages, one that lacks a track id, and a newer snapshot of the first; all made up.
+    pages = [chart_page(1, 1, at(1), "short_term", ["A", "B"]), chart_page(2, 1, at(1), "short_term", ["C"], offset=2),
+             chart_page(3, 2, at(1), "short_term", ["A", None]), chart_page(4, 1, at(2), "short_term", ["B"])]
+    root = write_landing(spark, tmp_path / "landing", chart_pages=pages)
+    staged, write_version = [], Warehouse.write_version
+
+    def noted(wh, table, df, commit_id):
+        if table == "fact_top_50_stage":
+            staged.append(df._jdf.queryExecution().executedPlan().toString())
+        write_version(wh, table, df, commit_id)
+
+    monkeypatch.setattr(Warehouse, "write_version", noted)
+    got = pipelines.refresh_charts(spark, root, str(tmp_path / "wh"))
+    assert "partial_max_by" in staged[0] and "Window" not in staged[0]
+    assert {(r.rank, r.track_id, r.is_current) for r in got.collect()} == {(1, "A", False), (1, "B", True), (2, "B", True), (3, "C", True)}
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    assert [(r.rank, r.track_id) for r in wh.read_latest("fact_top_50_stage").collect()] == [(1, "B")]
+    assert [(r.listener_id, r["items"], r.null_ids) for r in wh.read_batches("rejected_snapshots", chart_store.REJECTED).collect()] == [(2, 2, 1)]
+
+
 def test_known_polls_read_few_columns_of_staged_plays(spark, tmp_path):
     polls = spark.createDataFrame([poll(1, 7, T0, [("A", "2025-01-01T05:00:00Z"), (None, "2025-01-01T06:00:00Z")])], schemas.PLAY_POLLS)
     batch = pipelines.stage_plays(Warehouse(spark, str(tmp_path)), polls, "UTC", "1")

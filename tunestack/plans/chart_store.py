@@ -72,10 +72,12 @@ def fold_pages(wh: Warehouse, pages: DataFrame, commit_id: str, reentry: str = "
     pairs = batch.select(*PAIR).distinct()
     before = wh.read_batches(PAGES, SLICED_PAGES).where(F.col("slice").isin(touched)).join(pairs, PAIR, "left_semi")
     parsed = landed.with_entries(before.unionByName(batch).drop("slice"), "chart_pages")
-    rows = flatten.flatten_top_tracks(parsed.drop("malformed", "reason", "payload")).checkpoint()
+    # A snapshot stays one row until the slots are compared, so only the history itself moves chart rows.
+    pages = parsed.drop("malformed", "reason", "payload").repartition(*PAIR)
+    snapshots = flatten.chart_snapshots(pages).checkpoint()
 
-    write_rejected(wh, rows, commit_id)
-    renewed = history.backfill(history.accepted_rows(rows), reentry)
+    write_rejected(wh, flatten.snapshot_rows(history.refused_snapshots(snapshots)), commit_id)
+    renewed = history.backfill(flatten.snapshot_rows(history.accepted_snapshots(snapshots)), reentry)
     others = wh.read_slices(HISTORY, touched).join(pairs, PAIR, "left_anti")
     write_history(wh, renewed.unionByName(others), commit_id, touched, slices)
 
