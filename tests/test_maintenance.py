@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import normalise
 from tunestack import schemas
+from tunestack.operators import dimensions, flatten
 from tunestack.plans import maintenance, pipelines
 from tunestack.sources.warehouse import Warehouse
 
@@ -74,3 +75,22 @@ def test_audit_counts_broken_keys_and_blocks_publication(spark, tmp_path):
         maintenance.require_keys(wh)
     broken = wh.read_latest("broken_keys", maintenance.BROKEN)
     assert {(r.table, r.rows) for r in broken.where(F.col("key").isNotNull()).collect()} == {(maintenance.LOG, 2), ("dim_album", 1)}
+
+
+def test_audit_of_whole_keys_moves_no_key(spark, tmp_path):
+    wh = log(spark, tmp_path, [(1, "T", MAY), (2, "T", MAY), (1, None, MAY)])
+    audit = maintenance.audit_keys(wh)
+    assert "hashpartitioning" not in audit._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[1:] for r in audit.where(F.col("table") == maintenance.LOG).collect()} == {(3, 1, 2, 0)}
+
+
+def test_audit_without_a_warehouse_reads_lookups_and_charts_once(spark, sf0001, monkeypatch):
+    made = []
+    for module, name in ((dimensions, "build_dim_track"), (flatten, "chart_snapshots")):
+        def noted(*args, build=getattr(module, name), name=name):
+            made.append(name)
+            return build(*args)
+
+        monkeypatch.setattr(module, name, noted)
+    assert {r.violations for r in pipelines.audit_warehouse_keys(spark, sf0001).collect()} == {0}
+    assert sorted(made) == ["build_dim_track", "chart_snapshots"]

@@ -65,8 +65,11 @@ def write_rejected(wh: Warehouse, rows: DataFrame, commit_id: str) -> None:
     wh.write_batch("rejected_snapshots", rejected.select(*REJECTED.fieldNames()), commit_id)
 
 
-def fold_pages(wh: Warehouse, pages: DataFrame, commit_id: str, reentry: str = "drop", slices: int = SLICES) -> None:
-    """Write landed pages and the history of the charts they belong to under ``commit_id`` (not committed)."""
+def fold_pages(wh: Warehouse, pages: DataFrame, commit_id: str, reentry: str = "drop", slices: int = SLICES) -> DataFrame:
+    """Write landed pages and the history of the charts they belong to under ``commit_id`` (not committed).
+
+    Returns all snapshots of those charts, refused ones included.
+    """
     batch = write_pages(wh, pages, commit_id, slices)
     touched = sorted(r["slice"] for r in batch.select("slice").distinct().collect())
     pairs = batch.select(*PAIR).distinct()
@@ -80,6 +83,7 @@ def fold_pages(wh: Warehouse, pages: DataFrame, commit_id: str, reentry: str = "
     renewed = history.backfill(flatten.snapshot_rows(history.accepted_snapshots(snapshots)), reentry)
     others = wh.read_slices(HISTORY, touched).join(pairs, PAIR, "left_anti")
     write_history(wh, renewed.unionByName(others), commit_id, touched, slices)
+    return snapshots
 
 
 def read_history(wh: Warehouse) -> DataFrame:

@@ -31,24 +31,45 @@ class KeyCheckFailed(RuntimeError):
 
 # ---------------------------------------------------------------- keys
 
+def _rows(wh: Warehouse, table: str) -> tuple[DataFrame, Column]:
+    """The rows of a table, and whether a row's key has a NULL."""
+    rows = chart_store.read_history(wh) if table == chart_store.HISTORY else wh.read_batches(table)
+    return rows, reduce(Column.__or__, [F.col(c).isNull() for c in KEYS[table][0]])
+
+
 def _keys(wh: Warehouse, table: str) -> DataFrame:
     """(key, rows, has_null): every key of a table with its rows, NULL keys included."""
     columns, _ = KEYS[table]
-    rows = chart_store.read_history(wh) if table == chart_store.HISTORY else wh.read_batches(table)
-    has_null = reduce(Column.__or__, [F.col(c).isNull() for c in columns])
+    rows, has_null = _rows(wh, table)
     return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("rows")).select(
         F.to_json(F.struct(*columns)).alias("key"), "rows", has_null.alias("has_null"))
 
 
+def _hashes_repeat(wh: Warehouse) -> set[str]:
+    """Tables in which two keys without NULLs have the same hash; in all others such keys are distinct."""
+    found = []
+    for table, (columns, _) in KEYS.items():
+        rows, has_null = _rows(wh, table)
+        hashes = rows.where(~has_null).groupBy(F.xxhash64(*columns).alias("hash")).agg(F.count(F.lit(1)).alias("rows"))
+        found.append(hashes.where(F.col("rows") > 1).limit(1).select(F.lit(table).alias("table")))
+    return {r["table"] for r in reduce(DataFrame.unionByName, found).collect()}
+
+
 def audit_keys(wh: Warehouse) -> DataFrame:
-    """(table, rows, null_keys, distinct_keys, violations) of the dimensions and both facts; one row for each, empty ones too."""
+    """(table, rows, null_keys, distinct_keys, violations) of the dimensions and both facts; one row for each, empty ones too.
+
+    Only the keys' hashes are moved, and the keys themselves where hashes repeat.
+    """
+    repeat = _hashes_repeat(wh)
     audits = []
     for table, (_, primary) in KEYS.items():
         def total(value: Column | str, when: Column) -> Column:
             return F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("bigint")
 
         null = F.col("has_null")
-        found = _keys(wh, table).agg(
+        rows, has_null = _rows(wh, table)
+        keys = _keys(wh, table) if table in repeat else rows.select(F.lit(1).alias("rows"), has_null.alias("has_null"))
+        found = keys.agg(
             total(F.col("rows"), F.lit(True)).alias("rows"), total(F.col("rows"), null).alias("null_keys"), total(F.lit(1), ~null).alias("distinct_keys"))
         repeated = F.col("rows") - F.col("null_keys") - F.col("distinct_keys")
         audits.append(found.select(F.lit(table).alias("table"), "*", (repeated + F.col("null_keys") * int(primary)).alias("violations")))
