@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from builders import T0, at, chart_page, poll, write_landing
+from builders import T0, at, chart_page, lookup, poll, track, write_landing
 from compare import normalise
 from tunestack import schemas
 from tunestack.plans import chart_store, pipelines, queries
@@ -112,3 +112,15 @@ def test_one_check_serves_validation_and_quarantine(spark, tmp_path):
     bad = landed.quarantine(spark, root, with_payload=True, checked=checked)
     assert "FileScan" not in "".join(df._jdf.queryExecution().executedPlan().toString() for df in (counts, bad))
     assert sum(r.malformed for r in counts.collect()) == bad.count() == 1
+
+
+def test_one_file_of_lookups_is_parsed_by_several_tasks(spark, tmp_path):
+    # Made-up lookups in a single file.
+    found = [lookup(i, at(1), "tracks", [track(f"T{i}")]) for i in range(40)]
+    root = write_landing(spark, tmp_path / "landing", track_lookups=found)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = landed.parsed(spark, root, "track_lookups", distinct=False).select(F.spark_partition_id().alias("task"), "entries").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) == 40 and len({r.task for r in tasks}) > 4
