@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tunestack import schemas
+from tunestack.session import FILE_PARTS, file_parts, parts_to_parse
 
 
 def landed_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,14 +32,23 @@ def landed_stream(spark: SparkSession, source_dir: str, table: str, files_per_ba
 
 def run_available(df: DataFrame, handler, checkpoint: str, name: str) -> StreamingQuery:
     """Process everything available now through ``handler`` and stop."""
-    query = (
-        df.writeStream.queryName(name)
-        .foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    spark = df.sparkSession
+    usual = spark.conf.get(FILE_PARTS, None)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        # The batch's own files are dealt out by now; more parts elsewhere would only mean more small files.
+        with file_parts(spark, usual):
+            handler(batch, batch_id)
+
+    with file_parts(spark, parts_to_parse(spark)):
+        query = (
+            df.writeStream.queryName(name)
+            .foreachBatch(fold)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query
 
 
